@@ -157,3 +157,37 @@ def mint_timeuuid(epoch_us: Column, node: Column) -> Column:
         F.lit("8000"),
         node_hex,
     )
+
+
+# The same rules in DuckDB SQL, for reference queries over a view named
+# ``tracking``: a valid event time, the counted bid amount, and the events
+# each rollup starts from (each create_time once, valid ts, a job id).
+DUCKDB_VALID_TS = (
+    "(regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')"
+    " AND try_strptime(ts, '%Y-%m-%d %H:%M:%S') IS NOT NULL)"
+)
+DUCKDB_AMOUNT = (
+    "CASE WHEN regexp_full_match(trim(bid), '[+-]?[0-9]+([.][0-9]+)?')"
+    " THEN CAST(trim(bid) AS DECIMAL(24,8)) END"
+)
+DUCKDB_DISTINCT_TRACKING = "(SELECT * FROM tracking QUALIFY row_number() OVER (PARTITION BY create_time) = 1)"
+DUCKDB_TIMED_EVENTS = (
+    "SELECT create_time, substr(ts, 1, 10) AS dates, CAST(substr(ts, 12, 2) AS INTEGER) AS hours,"
+    " job_id, publisher_id, campaign_id, group_id, custom_track, bid, "
+    + DUCKDB_AMOUNT
+    + " AS amount FROM "
+    + DUCKDB_DISTINCT_TRACKING
+    + " t WHERE "
+    + DUCKDB_VALID_TS
+)
+
+
+def duckdb_mean_bid(amount: str) -> str:
+    """DuckDB SQL for the mean of ``amount`` rounded half-up to 2 places,
+    computed on exact integers (bids carry at most 8 decimals)."""
+    s = f"sum({amount})"
+    n = f"count({amount})"
+    return (
+        f"CASE WHEN {n} > 0 THEN CAST(sign({s}) * ((2 * CAST(abs({s}) * 100000000 AS HUGEINT) + {n} * 1000000)"
+        f" // (2 * {n} * 1000000)) AS DOUBLE) / 100 END"
+    )

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.events import (
+    DUCKDB_AMOUNT,
+    DUCKDB_DISTINCT_TRACKING,
+    DUCKDB_VALID_TS,
     arrival_lag_seconds,
     bid_amount,
     count_type,
@@ -299,3 +302,50 @@ def late_events_missed(tracking: DataFrame, cursor: str) -> DataFrame:
             F.sum(bid_amount("bid")).cast("double").alias("missed_spend"),
         )
     )
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# audits above return; the tests compare each audit with it.
+_DATES_OR_NULL = f"CASE WHEN {DUCKDB_VALID_TS} THEN substr(ts, 1, 10) END"
+
+DUPLICATE_EVENT_AUDIT_DUCKDB = f"""
+SELECT dates, sum(n) AS rows, count(*) AS events, count(*) FILTER (WHERE n > 1) AS repeated_events,
+       sum(n) - count(*) AS extra_rows
+FROM (SELECT {_DATES_OR_NULL} AS dates, create_time, count(*) AS n FROM tracking GROUP BY ALL) g
+GROUP BY dates
+"""
+
+TRACKING_QUALITY_PROFILE_DUCKDB = f"""
+SELECT {_DATES_OR_NULL} AS dates, count(*) AS rows,
+       count(*) FILTER (WHERE job_id IS NULL) AS null_job_id,
+       count(*) FILTER (WHERE publisher_id IS NULL) AS null_publisher_id,
+       count(*) FILTER (WHERE custom_track IS NULL
+                        OR custom_track NOT IN ('click', 'conversion', 'qualified', 'unqualified')) AS unknown_type,
+       count(*) FILTER (WHERE ({DUCKDB_AMOUNT}) IS NULL) AS bad_bid,
+       count(*) - count(DISTINCT create_time) AS repeated_rows
+FROM tracking GROUP BY 1
+"""
+
+EVENT_TYPE_MIX_DUCKDB = f"""
+SELECT dates, custom_track, events, events / sum(events) OVER (PARTITION BY dates) AS share,
+       coalesce(custom_track IN ('click', 'conversion', 'qualified', 'unqualified'), false) AS known
+FROM (SELECT {_DATES_OR_NULL} AS dates, custom_track, count(*) AS events
+      FROM {DUCKDB_DISTINCT_TRACKING} t GROUP BY ALL) g
+"""
+
+DIMENSION_INTEGRITY_DUCKDB = """
+SELECT j.id AS job_id, j.company_id,
+       CASE WHEN j.company_id IS NULL THEN 'no_company'
+            WHEN NOT EXISTS (SELECT 1 FROM company c WHERE c.id = j.company_id) THEN 'unknown_company'
+            WHEN j.group_id IS NULL THEN 'no_group' END AS problem
+FROM job j
+WHERE j.company_id IS NULL OR j.group_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM company c WHERE c.id = j.company_id)
+"""
+
+REPORT_RETRY_DUPLICATES_DUCKDB = """
+SELECT job_id, dates, hours, publisher_id, company_id, campaign_id, group_id,
+       disqualified_application, qualified_application, conversion, clicks, bid_set, spend_hour,
+       sources, updated_at, count(*) AS copies
+FROM hourly_report GROUP BY ALL HAVING count(*) > 1
+"""

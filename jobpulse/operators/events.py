@@ -92,3 +92,10 @@ def fill_null_keys(events: DataFrame, fill_click_bid: bool = True) -> DataFrame:
             ).otherwise(F.col("bid")),
         )
     return out
+
+
+# Reference SQL (DuckDB): the store with replayed copies removed.
+DEDUPE_EVENTS_DUCKDB = (
+    "SELECT create_time, bid, campaign_id, custom_track, group_id, job_id, publisher_id, ts FROM "
+    "tracking QUALIFY row_number() OVER (PARTITION BY create_time) = 1"
+)

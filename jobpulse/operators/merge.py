@@ -87,3 +87,20 @@ def write_conflicts(writes: DataFrame, tracking: DataFrame) -> DataFrame:
         (F.col("at_latest") >= 2).alias("tied"),
         F.coalesce(F.col("in_store"), F.lit(False)).alias("in_store"),
     )
+
+
+# Reference SQL (DuckDB): the store with a batch of writes merged in.
+UPSERT_EVENTS_DUCKDB = """
+SELECT create_time, bid, campaign_id, custom_track, group_id, job_id, publisher_id, ts FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY create_time
+    ORDER BY from_write DESC, write_time DESC NULLS LAST, bid DESC NULLS LAST, custom_track DESC NULLS LAST,
+             ts DESC NULLS LAST, campaign_id DESC NULLS LAST, group_id DESC NULLS LAST,
+             job_id DESC NULLS LAST, publisher_id DESC NULLS LAST) AS rn
+  FROM (SELECT 0 AS from_write, CAST(NULL AS TIMESTAMPTZ) AS write_time, create_time, bid, campaign_id,
+               custom_track, group_id, job_id, publisher_id, ts FROM tracking
+        UNION ALL
+        SELECT 1, write_time, create_time, bid, campaign_id, custom_track, group_id, job_id,
+               publisher_id, ts FROM tracking_writes) u
+) r WHERE rn = 1
+"""

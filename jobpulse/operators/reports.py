@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import count_type, utc_instant
+from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant
 from jobpulse.operators.events import dedupe_events, timed_events
 from jobpulse.schemas import CLICK, CONVERSION, GRAIN, QUALIFIED, STAMPED_REPORT_COLUMNS, UNQUALIFIED
 
@@ -341,3 +341,70 @@ def report_compaction(report: DataFrame) -> DataFrame:
         cpc.alias("cost_per_click"),
         "updated_at",
     )
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the
+# reports above return; the tests compare each report with it.
+_EV = f"({DUCKDB_TIMED_EVENTS} AND job_id IS NOT NULL)"
+_ANY_EV = f"({DUCKDB_TIMED_EVENTS})"
+
+DAILY_JOB_REPORT_DUCKDB = f"""
+SELECT e.dates, e.job_id, j.company_id, CAST(sum(amount) AS DOUBLE) AS spend,
+       count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+       count(*) FILTER (WHERE custom_track = 'conversion') AS conversion,
+       count(*) FILTER (WHERE custom_track = 'qualified') AS qualified_application,
+       count(*) FILTER (WHERE custom_track = 'unqualified') AS disqualified_application,
+       count(DISTINCT publisher_id) AS publishers
+FROM {_EV} e LEFT JOIN job j ON j.id = e.job_id
+GROUP BY e.dates, e.job_id, j.company_id
+"""
+
+TOP_JOBS_BY_SPEND_DUCKDB = f"""
+SELECT dates, CAST(rank AS INTEGER) AS rank, job_id, CAST(spend AS DOUBLE) AS spend FROM (
+  SELECT dates, job_id, spend,
+         row_number() OVER (PARTITION BY dates ORDER BY spend DESC, job_id) AS rank
+  FROM (SELECT dates, job_id, sum(amount) AS spend FROM {_EV} e GROUP BY ALL) s
+  WHERE spend IS NOT NULL
+) r WHERE rank <= 10
+"""
+
+CAMPAIGN_DAILY_SUMMARY_DUCKDB = f"""
+SELECT dates, campaign_id, count(*) AS events, count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+       CAST(sum(amount) AS DOUBLE) AS spend, count(DISTINCT job_id) AS jobs
+FROM {_ANY_EV} e GROUP BY dates, campaign_id
+"""
+
+_PER_JOB_DUCKDB = f"""
+SELECT job_id,
+       count(*) FILTER (WHERE custom_track = 'view') AS impressions,
+       count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+       count(*) FILTER (WHERE custom_track = 'conversion') AS conversions,
+       count(*) FILTER (WHERE custom_track = 'qualified') AS qualified,
+       count(*) FILTER (WHERE custom_track = 'unqualified') AS unqualified
+FROM {DUCKDB_DISTINCT_TRACKING} t WHERE job_id IS NOT NULL GROUP BY job_id
+"""
+
+ENGAGEMENT_RATES_DUCKDB = f"""
+SELECT job_id, impressions, clicks, conversions,
+       CAST(clicks AS DOUBLE) / nullif(impressions, 0) AS click_rate,
+       CAST(conversions AS DOUBLE) / nullif(clicks, 0) AS conversion_rate
+FROM ({_PER_JOB_DUCKDB}) c
+"""
+
+CONVERSION_FUNNEL_DUCKDB = f"""
+SELECT job_id, clicks, conversions, qualified, unqualified, qualified + unqualified AS applications,
+       CAST(conversions AS DOUBLE) / nullif(clicks, 0) AS click_to_conversion,
+       CAST(qualified + unqualified AS DOUBLE) / nullif(conversions, 0) AS conversion_to_application,
+       CAST(qualified AS DOUBLE) / nullif(qualified + unqualified, 0) AS qualified_share
+FROM ({_PER_JOB_DUCKDB}) c
+"""
+
+COST_EFFICIENCY_DUCKDB = """
+SELECT job_id, campaign_id, spend, qualified, unqualified,
+       spend / nullif(qualified, 0) AS cost_per_qualified,
+       CAST(qualified AS DOUBLE) / nullif(qualified + unqualified, 0) AS qualified_share
+FROM (SELECT job_id, campaign_id, CAST(sum(coalesce(spend_hour, 0)) AS DOUBLE) AS spend,
+             CAST(sum(coalesce(qualified_application, 0)) AS BIGINT) AS qualified,
+             CAST(sum(coalesce(disqualified_application, 0)) AS BIGINT) AS unqualified
+      FROM hourly_report GROUP BY job_id, campaign_id) s
+"""

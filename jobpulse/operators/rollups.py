@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import BID_TYPE, count_type, is_type
+from jobpulse.functions.events import BID_TYPE, DUCKDB_TIMED_EVENTS, count_type, duckdb_mean_bid, is_type
 from jobpulse.operators.events import ID_COLUMNS, timed_events
 from jobpulse.schemas import (
     CLICK,
@@ -274,3 +274,99 @@ def hourly_counts_sql(tracking: DataFrame) -> DataFrame:
     grain through Spark SQL."""
     events = _zero_filled_events(tracking)
     return tracking.sparkSession.sql(HOURLY_COUNTS_SPARK_SQL, events=events)
+
+
+# Reference SQL (DuckDB, over views tracking and job) stating what the
+# rollups above return; the tests compare each rollup with it.
+_EV = f"({DUCKDB_TIMED_EVENTS} AND job_id IS NOT NULL)"
+_GRAIN_SQL = "dates, hours, job_id, publisher_id, campaign_id, group_id"
+
+HOURLY_KPIS_DUCKDB = f"""
+SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
+       count(*) FILTER (WHERE custom_track = 'unqualified') AS disqualified_application,
+       count(*) FILTER (WHERE custom_track = 'qualified') AS qualified_application,
+       count(*) FILTER (WHERE custom_track = 'conversion') AS conversion,
+       count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+       {duckdb_mean_bid('amount')} AS bid_set,
+       CAST(sum(amount) AS DOUBLE) AS spend_hour
+FROM {_EV} e
+GROUP BY {_GRAIN_SQL}
+"""
+
+HOURLY_KPIS_CLICK_SPEND_DUCKDB = f"""
+SELECT job_id, dates, hours, publisher_id, campaign_id, group_id,
+       count(*) FILTER (WHERE custom_track = 'unqualified') AS disqualified_application,
+       count(*) FILTER (WHERE custom_track = 'qualified') AS qualified_application,
+       count(*) FILTER (WHERE custom_track = 'conversion') AS conversion,
+       count(*) FILTER (WHERE custom_track = 'click') AS clicks,
+       {duckdb_mean_bid("CASE WHEN custom_track = 'click' THEN amount END")} AS bid_set,
+       CAST(sum(amount) FILTER (WHERE custom_track = 'click') AS DOUBLE) AS spend_hour
+FROM {_EV} e
+GROUP BY {_GRAIN_SQL}
+"""
+
+REPORT_SINGLE_PASS_DUCKDB = f"""
+SELECT k.job_id, k.dates, k.hours, k.publisher_id, j.company_id, k.campaign_id, k.group_id,
+       k.disqualified_application, k.qualified_application, k.conversion, k.clicks,
+       k.bid_set, k.spend_hour, 'Cassandra' AS sources
+FROM ({HOURLY_KPIS_DUCKDB}) k LEFT JOIN job j ON j.id = k.job_id
+"""
+
+HOURLY_CLICKS_DUCKDB = f"""
+SELECT {_GRAIN_SQL}, {duckdb_mean_bid('amount')} AS bid_set,
+       CAST(sum(amount) AS DOUBLE) AS spend_hour, count(*) AS clicks
+FROM {_EV} e WHERE custom_track = 'click'
+GROUP BY {_GRAIN_SQL}
+"""
+
+
+def _type_count_duckdb(event_type: str, name: str) -> str:
+    return (
+        f"SELECT {_GRAIN_SQL}, count(*) AS {name} FROM {_EV} e "
+        f"WHERE custom_track = '{event_type}' GROUP BY {_GRAIN_SQL}"
+    )
+
+
+HOURLY_CONVERSIONS_DUCKDB = _type_count_duckdb("conversion", "conversions")
+HOURLY_QUALIFIED_DUCKDB = _type_count_duckdb("qualified", "qualified")
+HOURLY_UNQUALIFIED_DUCKDB = _type_count_duckdb("unqualified", "unqualified")
+
+_ZERO_FILLED_EV = f"""(
+SELECT CAST(dates AS DATE) AS dates, hours,
+       coalesce(job_id, 0) AS job_id, coalesce(publisher_id, 0) AS publisher_id,
+       coalesce(campaign_id, 0) AS campaign_id, coalesce(group_id, 0) AS group_id,
+       custom_track,
+       CASE WHEN custom_track = 'click' AND bid IS NULL THEN CAST(0 AS DECIMAL(24,8)) ELSE amount END AS amount
+FROM ({DUCKDB_TIMED_EVENTS}) x
+WHERE custom_track IN ('click', 'conversion', 'qualified', 'unqualified'))"""
+
+REPORT_ZERO_FILLED_DUCKDB = f"""
+SELECT k.job_id, k.dates, k.hours, k.publisher_id, j.company_id, k.campaign_id, k.group_id,
+       k.disqualified_application, k.qualified_application, k.conversion, k.clicks,
+       k.bid_set, k.spend_hour, 'Cassandra' AS sources
+FROM (
+  SELECT {_GRAIN_SQL},
+         nullif(count(*) FILTER (WHERE custom_track = 'unqualified'), 0) AS disqualified_application,
+         nullif(count(*) FILTER (WHERE custom_track = 'qualified'), 0) AS qualified_application,
+         nullif(count(*) FILTER (WHERE custom_track = 'conversion'), 0) AS conversion,
+         nullif(count(*) FILTER (WHERE custom_track = 'click'), 0) AS clicks,
+         CAST(sum(amount) FILTER (WHERE custom_track = 'click') AS DOUBLE)
+           / nullif(count(amount) FILTER (WHERE custom_track = 'click'), 0) AS bid_set,
+         CAST(sum(amount) FILTER (WHERE custom_track = 'click') AS DOUBLE) AS spend_hour
+  FROM {_ZERO_FILLED_EV} e GROUP BY {_GRAIN_SQL}
+) k LEFT JOIN job j ON j.id = k.job_id
+"""
+
+HOURLY_CLICKS_ZERO_FILLED_DUCKDB = f"""
+SELECT {_GRAIN_SQL},
+       CAST(sum(amount) AS DOUBLE) / nullif(count(amount), 0) AS bid_set,
+       CAST(sum(amount) AS DOUBLE) AS spend_hour, count(*) AS clicks
+FROM {_ZERO_FILLED_EV} e WHERE custom_track = 'click'
+GROUP BY {_GRAIN_SQL}
+"""
+
+HOURLY_COUNTS_ZERO_FILLED_DUCKDB = f"""
+SELECT custom_track AS event_type, {_GRAIN_SQL}, count(*) AS events
+FROM {_ZERO_FILLED_EV} e WHERE custom_track IN ('conversion', 'qualified', 'unqualified')
+GROUP BY custom_track, {_GRAIN_SQL}
+"""

@@ -112,3 +112,16 @@ def synthesize_events(
         F.col("publisher_id").cast("bigint"),
         format_ntz(F.timestamp_add("MICROSECOND", F.col("ts_us"), epoch_ntz)).alias("ts"),
     ).select(*EVENT_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the id pools above.
+DISTINCT_PUBLISHERS_DUCKDB = "SELECT DISTINCT id AS publisher_id FROM master_publisher WHERE id IS NOT NULL"
+
+JOB_KEY_POOLS_DUCKDB = """
+SELECT pool, id, count(*) AS weight FROM (
+  SELECT 'job' AS pool, CAST(id AS BIGINT) AS id FROM job
+  UNION ALL SELECT 'campaign', CAST(campaign_id AS BIGINT) FROM job
+  UNION ALL SELECT 'company', CAST(company_id AS BIGINT) FROM job
+  UNION ALL SELECT 'group', CAST(group_id AS BIGINT) FROM job
+) p WHERE id IS NOT NULL GROUP BY pool, id
+"""
