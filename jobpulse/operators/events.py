@@ -11,24 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import (
-    bid_amount,
-    event_date,
-    event_date_text,
-    event_hour,
-    valid_ts,
-)
+from jobpulse.functions.events import bid_amount, valid_ts
 from jobpulse.schemas import EVENT_COLUMNS
 
 ID_COLUMNS = ["job_id", "publisher_id", "campaign_id", "group_id"]
 
 
 def dedupe_events(tracking: DataFrame) -> DataFrame:
-    """One row per distinct ``create_time``; any copy will do because copies
-    are identical.  Nothing is parsed or dropped.  Planned as a partial plus
-    final hash aggregate on ``create_time``, which spreads evenly over the
-    cluster whatever the skew in other columns."""
-    return tracking.select(*EVENT_COLUMNS).dropDuplicates(["create_time"])
+    """One row per distinct ``create_time``; nothing is parsed or dropped.
+
+    The store guarantees that rows sharing a ``create_time`` are identical
+    copies, so de-duplicating whole rows gives exactly one row per event id.
+    Grouping on the row's own columns plans as a partial plus final hash
+    aggregate with no aggregate buffers (``dropDuplicates`` on one column
+    would need a sort-based ``first()`` per column), and the hash of the
+    unique event id spreads rows evenly whatever the skew in other columns."""
+    return tracking.select(*EVENT_COLUMNS).distinct()
 
 
 def timed_events(
@@ -45,16 +43,20 @@ def timed_events(
     df = tracking.where(valid_ts("ts"))
     if require_job:
         df = df.where(F.col("job_id").isNotNull())
-    dates = event_date("ts") if date_as == "date" else event_date_text("ts")
-    return df.select(
+    # ts is known to be valid here, so its parts are read directly.
+    day_text = F.substring("ts", 1, 10)
+    dates = F.to_date(day_text) if date_as == "date" else day_text
+    events = df.select(
         "create_time",
         dates.alias("dates"),
-        event_hour("ts").alias("hours"),
+        F.substring("ts", 12, 2).cast("int").alias("hours"),
         *ID_COLUMNS,
         "custom_track",
         "bid",
-        bid_amount("bid").alias("amount"),
-    ).dropDuplicates(["create_time"])
+    ).distinct()
+    # Copies of an event are identical rows, so whole-row distinct keeps one
+    # per create_time; the bid is parsed after the shuffle, once per event.
+    return events.withColumn("amount", bid_amount("bid"))
 
 
 def project_valid_jobs(tracking: DataFrame) -> DataFrame:
