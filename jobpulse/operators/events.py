@@ -96,6 +96,33 @@ def fill_null_keys(events: DataFrame, fill_click_bid: bool = True) -> DataFrame:
     return out
 
 
+def drop_null_date(events: DataFrame, column: str = "dates") -> DataFrame:
+    """Drop rows without a date bucket."""
+    return events.where(F.col(column).isNotNull())
+
+
+def report_projection(metrics: DataFrame) -> DataFrame:
+    """Rename per-type rollup columns to the report's names and order them."""
+    renames = {
+        "date": "dates",
+        "hour": "hours",
+        "conversions": "conversion",
+        "qualified": "qualified_application",
+        "unqualified": "disqualified_application",
+    }
+    out = metrics
+    for old, new in renames.items():
+        if old in out.columns and new not in out.columns:
+            out = out.withColumnRenamed(old, new)
+    return out
+
+
+def limit_rows(df: DataFrame, n: int, order_by: str = "create_time") -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a preview; the order makes
+    it repeatable).  Spark plans it as a per-partition top-n, then a merge."""
+    return df.orderBy(order_by).limit(n)
+
+
 # Reference SQL (DuckDB): the store with replayed copies removed.
 DEDUPE_EVENTS_DUCKDB = (
     "SELECT create_time, bid, campaign_id, custom_track, group_id, job_id, publisher_id, ts FROM "
