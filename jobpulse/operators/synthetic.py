@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import epoch_micros, format_ntz, mint_timeuuid
+from jobpulse.functions.events import epoch_micros, format_ntz, mint_timeuuid, valid_ts
 from jobpulse.schemas import CLICK, CONVERSION, EVENT_COLUMNS, QUALIFIED, UNQUALIFIED
 
 # Event type mix of generated traffic, as cumulative probabilities:
@@ -34,6 +34,20 @@ def job_key_pools(job: DataFrame) -> DataFrame:
     )
 
 
+def load_test_shape(tracking: DataFrame) -> tuple[int, str, str]:
+    """Size and window of a load-test table mirroring ``tracking``: its row
+    count and the whole days its valid event times cover, from one aggregate."""
+    vts = F.when(valid_ts("ts"), F.col("ts"))
+    row = tracking.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.substring(vts, 1, 10)).alias("first_day"),
+        F.date_add(F.to_date(F.max(F.substring(vts, 1, 10))), 1).cast("string").alias("end_day"),
+    ).first()
+    if row["first_day"] is None:
+        raise ValueError("the event table has no valid event time")
+    return int(row["n"]), f"{row['first_day']} 00:00:00", f"{row['end_day']} 00:00:00"
+
+
 def _indexed(values: DataFrame, column: str) -> DataFrame:
     """Give a pool's rows the dense positions 0..n-1 (distributed: each
     partition is numbered from the row counts of the ones before it)."""

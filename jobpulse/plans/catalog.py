@@ -24,11 +24,8 @@ from jobpulse.sources.streams import file_stream, message_stream, write_messages
 from jobpulse.sources.tables import read_table, run_dir, table_path
 from jobpulse.streaming import jobs as streams
 
-# Window and size of the generated load-test table.
-SYNTHETIC_ROWS = 100_000
+# Seed of the generated load-test table.
 SYNTHETIC_SEED = 42
-SYNTHETIC_START = "2025-06-01 00:00:00"
-SYNTHETIC_END = "2025-07-01 00:00:00"
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -95,15 +92,18 @@ def dimension_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def synthesize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A load-test table as large as the stored event table, spread over the
+    whole days its valid event times cover."""
     out = os.path.join(run_dir(spark, "synthesize_events"), "tracking")
+    n, start, end = synthetic.load_test_shape(_t(spark, tables_dir, "tracking"))
     events = synthetic.synthesize_events(
         spark,
         _t(spark, tables_dir, "job"),
         _t(spark, tables_dir, "master_publisher"),
-        SYNTHETIC_ROWS,
+        n,
         SYNTHETIC_SEED,
-        SYNTHETIC_START,
-        SYNTHETIC_END,
+        start,
+        end,
     )
     events.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
