@@ -71,3 +71,29 @@ def duck_rows(tables_dir: str, sql: str, columns: list[str]):
     con = duck(tables_dir)
     rel = con.sql(f"SELECT {', '.join(columns)} FROM ({sql}) q")
     return rel.fetchall()
+
+
+def _exact(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return _norm(v) if not isinstance(v, float) else v
+
+
+def _coarse(row):
+    return tuple((x is None, str(type(x)), round(x, 3) if isinstance(x, float) else (x if x is not None else 0)) for x in row)
+
+
+def assert_rows(got_rows, want_rows):
+    """Compare two row collections as multisets; floats within 1e-9 relative."""
+    got = sorted((tuple(_exact(v) for v in r) for r in got_rows), key=_coarse)
+    want = sorted((tuple(_exact(v) for v in r) for r in want_rows), key=_coarse)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert len(g) == len(w), (g, w)
+        for a, b in zip(g, w):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (g, w)
+            else:
+                assert a == b, (g, w)
