@@ -31,13 +31,9 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _field_type(v: Column, name: str) -> Column:
-    """JSON type of one field: NULL when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
-
-
-def _field_ok(v: Column, name: str) -> Column:
-    t = _field_type(v, name)
+def _type_ok(t: Column, name: str, v: Column) -> Column:
+    """Whether a field's JSON type ``t`` ('VOID' for null, NULL when absent)
+    is acceptable for field ``name``."""
     absent_or_null = t.isNull() | (t == F.lit("VOID"))
     if name in STRING_FIELDS:
         ok = (t == F.lit("STRING")) | t.rlike(_NUMBER_TYPES)
@@ -48,42 +44,79 @@ def _field_ok(v: Column, name: str) -> Column:
     return absent_or_null | ok
 
 
-def decode_columns(value: str | Column = "value") -> list[Column]:
-    """Columns decoding a binary message: the eight event fields, ``corrupt``
-    and ``reason``.
+def decode_messages(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """Decode the binary column ``value`` into the eight event fields plus
+    ``corrupt`` and ``reason``, keeping the columns ``keep``.
 
     corrupt: the text is not one JSON object in UTF-8, or a field has the
     wrong JSON type or range (that field becomes NULL, the others keep their
     values).  A NULL or empty payload is all-NULL and not corrupt.
     reason: 'empty', 'malformed', 'no_key' (no create_time) or NULL for a good
-    message."""
-    raw = F.col(value) if isinstance(value, str) else value
+    message.
+
+    The text is parsed once as a struct and once as a VARIANT in one
+    projection; the checks read those columns in the next projection, so no
+    parse is repeated per field."""
+    raw = F.col(value)
     text = raw.cast("string")
-    empty = raw.isNull() | (F.length(raw) == F.lit(0))
-    v = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
-    parsed = F.from_json(text, EVENT_SCHEMA)
-    checks = {name: _field_ok(v, name) for name in EVENT_COLUMNS}
-    fields_ok = checks["create_time"]
-    for name in EVENT_COLUMNS[1:]:
-        fields_ok = fields_ok & checks[name]
-    good_text = is_object & fields_ok
-    corrupt = F.when(empty, F.lit(False)).otherwise(~good_text)
-    cols = [
-        F.when(is_object & checks[name], parsed[name]).alias(name) for name in EVENT_COLUMNS
-    ]
+    parsed = messages.select(
+        *keep,
+        (raw.isNull() | (F.length(raw) == F.lit(0))).alias("_empty"),
+        F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_v"),
+        F.from_json(text, EVENT_SCHEMA).alias("_j"),
+    )
+    typed = parsed.select(
+        *keep,
+        "_empty",
+        "_j",
+        "_v",
+        F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False)).alias("_is_object"),
+        *[
+            F.schema_of_variant(F.try_variant_get("_v", f"$.{name}", "variant")).alias(f"_t_{name}")
+            for name in EVENT_COLUMNS
+        ],
+    )
+    checks = {name: _type_ok(F.col(f"_t_{name}"), name, F.col("_v")) for name in EVENT_COLUMNS}
+    checked = typed.select(
+        *keep,
+        "_empty",
+        "_j",
+        "_is_object",
+        *[checks[name].alias(f"_ok_{name}") for name in EVENT_COLUMNS],
+    )
+    fields_ok = F.col("_is_object")
+    for name in EVENT_COLUMNS:
+        fields_ok = fields_ok & F.col(f"_ok_{name}")
+    with_good = checked.withColumn("_good", fields_ok)
+    corrupt = F.when(F.col("_empty"), F.lit(False)).otherwise(~F.col("_good"))
     reason = (
-        F.when(empty, F.lit("empty"))
-        .when(~good_text, F.lit("malformed"))
-        .when(parsed["create_time"].isNull(), F.lit("no_key"))
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(~F.col("_good"), F.lit("malformed"))
+        .when(F.col("_j.create_time").isNull(), F.lit("no_key"))
+    )
+    decoded = F.struct(
+        *[
+            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), F.col(f"_j.{name}")).alias(name)
+            for name in EVENT_COLUMNS
+        ],
+        corrupt.alias("corrupt"),
+        reason.alias("reason"),
     )
-    return cols + [corrupt.alias("corrupt"), reason.alias("reason")]
+    # The decoded row leaves through a one-row generator.  A later filter on
+    # its fields (say, rejected messages only) then stays above the parse;
+    # pushed below, it would repeat every parse and check inside the filter.
+    return with_good.select(*keep, F.inline(F.array(decoded)))
+
+
+def decode_columns_of(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Only the decoded fields, ``corrupt`` and ``reason`` of each message."""
+    return decode_messages(messages, [], value)
 
 
 def decode_payload(messages: DataFrame) -> DataFrame:
     """Every message decoded into the eight event fields plus ``corrupt``,
     identified by partition and offset."""
-    return messages.select("partition", "offset", *decode_columns("value")).drop("reason")
+    return decode_messages(messages, ["partition", "offset"]).drop("reason")
 
 
 def encode_payload(tracking: DataFrame) -> DataFrame:

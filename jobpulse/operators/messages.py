@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions.events import utc_ntz
-from jobpulse.functions.payload import decode_columns, encode_payload
+from jobpulse.functions.payload import decode_messages, encode_payload
 from jobpulse.schemas import EVENT_COLUMNS
 
 # Order in which versions of one event win: latest broker time, then the
@@ -18,7 +18,7 @@ VERSION_ORDER = ["timestamp", "partition", "offset"]
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields, ``corrupt`` and ``reason`` (NULL
     for a good message), keeping partition, offset, timestamp and value."""
-    return messages.select("partition", "offset", "timestamp", "value", *decode_columns("value"))
+    return decode_messages(messages, ["partition", "offset", "timestamp", "value"])
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from jobpulse.functions import events as E
-from jobpulse.functions.payload import decode_columns, encode_payload
+from jobpulse.functions.payload import decode_messages, encode_payload
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 
@@ -81,7 +81,7 @@ def test_decode_cases(spark):
     df = spark.createDataFrame(
         [(bytearray(c[0]) if c[0] is not None else None, i) for i, c in enumerate(cases)], "value binary, i int"
     )
-    got = {r["i"]: r for r in df.select("i", *decode_columns("value")).collect()}
+    got = {r["i"]: r for r in decode_messages(df, ["i"]).collect()}
     for i, (_, ct, bid, job, corrupt, reason) in enumerate(cases):
         r = got[i]
         assert (r["create_time"], r["bid"], r["job_id"], r["corrupt"], r["reason"]) == (ct, bid, job, corrupt, reason), i
@@ -89,7 +89,7 @@ def test_decode_cases(spark):
 
 def test_encode_then_decode_gives_rows_back(spark, odd_tables):
     tracking = spark.read.parquet(f"{odd_tables}/tracking.parquet").select(*EVENT_COLUMNS)
-    back = encode_payload(tracking).select(*decode_columns("value")).select(*EVENT_COLUMNS)
+    back = decode_messages(encode_payload(tracking), []).select(*EVENT_COLUMNS)
     assert back.exceptAll(tracking).count() == 0
     assert tracking.exceptAll(back).count() == 0
     assert spark.createDataFrame([], EVENT_SCHEMA).columns == EVENT_COLUMNS
