@@ -24,7 +24,7 @@ from jobpulse.functions.events import (
     timeuuid_time,
     valid_ts,
 )
-from jobpulse.operators.events import dedupe_events, timed_events
+from jobpulse.operators.events import distinct_events, timed_events
 from jobpulse.schemas import (
     CLICK,
     CONVERSION,
@@ -75,7 +75,9 @@ def event_type_mix(tracking: DataFrame) -> DataFrame:
     """Daily mix of event types exactly as sent (NULL, case and space variants
     kept apart), each event once, with its share of the day and whether the
     type is one the funnel counts."""
-    ev = dedupe_events(tracking).select(event_date_text("ts").alias("dates"), "custom_track")
+    ev = distinct_events(tracking, ["ts", "custom_track"]).select(
+        event_date_text("ts").alias("dates"), "custom_track"
+    )
     counts = ev.groupBy("dates", "custom_track").agg(F.count(F.lit(1)).alias("events"))
     day = Window.partitionBy("dates")
     return counts.select(
@@ -89,30 +91,34 @@ def event_type_mix(tracking: DataFrame) -> DataFrame:
 
 def orphan_references(tracking: DataFrame, job: DataFrame, publisher: DataFrame) -> DataFrame:
     """Job and publisher ids that events carry but the dimensions lack, with
-    the number of events and the first and last valid event time."""
-    ev = dedupe_events(tracking).select(
+    the number of events and the first and last valid event time.
+
+    Events are reduced to one row per id before the anti-join with the
+    dimension, so a hot id costs one row in the join, not a skewed partition."""
+    ev = distinct_events(tracking, ["job_id", "publisher_id", "ts"]).select(
         "job_id", "publisher_id", F.when(valid_ts("ts"), F.col("ts")).alias("vts")
     )
 
     def orphans(kind: str, column: str, dim: DataFrame) -> DataFrame:
         ids = dim.select(F.col("id").alias(column))
-        return (
+        per_id = (
             ev.where(F.col(column).isNotNull())
-            .join(ids, column, "left_anti")
-            .groupBy(F.col(column).alias("id"))
+            .groupBy(column)
             .agg(
                 F.count(F.lit(1)).alias("events"),
                 F.min("vts").alias("first_ts"),
                 F.max("vts").alias("last_ts"),
             )
-            .select(F.lit(kind).alias("kind"), "id", "events", "first_ts", "last_ts")
+        )
+        return per_id.join(ids, column, "left_anti").select(
+            F.lit(kind).alias("kind"), F.col(column).alias("id"), "events", "first_ts", "last_ts"
         )
 
     return orphans("job", "job_id", job).unionByName(orphans("publisher", "publisher_id", publisher))
 
 
 def _lagged_events(tracking: DataFrame) -> DataFrame:
-    ev = dedupe_events(tracking.where(is_timeuuid("create_time") & valid_ts("ts")))
+    ev = distinct_events(tracking.where(is_timeuuid("create_time") & valid_ts("ts")), ["ts"])
     return ev.select(
         event_date_text("ts").alias("dates"),
         F.substring("ts", 12, 2).cast("int").alias("hours"),
@@ -154,7 +160,7 @@ def approx_lag_percentiles(tracking: DataFrame, accuracy: int = 10000) -> DataFr
 def approx_distinct_jobs_per_publisher(tracking: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Daily reach per publisher: exact distinct events and an approximate
     (HyperLogLog++) count of distinct jobs."""
-    ev = timed_events(tracking).where(F.col("publisher_id").isNotNull())
+    ev = timed_events(tracking.where(F.col("publisher_id").isNotNull()), keep=["publisher_id", "job_id"])
     return ev.groupBy("dates", "publisher_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("job_id", rsd).alias("jobs"),
@@ -193,7 +199,7 @@ def _zero_if_null(column: str):
 
 
 def _event_type_counts(tracking: DataFrame, keys: list[str]) -> DataFrame:
-    ev = timed_events(tracking)
+    ev = timed_events(tracking, keep=[*keys, "custom_track"])
     return ev.groupBy(*keys).agg(
         count_type(CLICK).alias("e_clicks"),
         count_type(CONVERSION).alias("e_conversion"),
@@ -294,7 +300,7 @@ def late_events_missed(tracking: DataFrame, cursor: str) -> DataFrame:
         & arrived_after
     )
     return (
-        dedupe_events(candidates)
+        distinct_events(candidates, ["ts", "custom_track", "bid"])
         .groupBy(event_date_text("ts").alias("dates"))
         .agg(
             F.count(F.lit(1)).alias("missed_events"),

@@ -29,17 +29,33 @@ def dedupe_events(tracking: DataFrame) -> DataFrame:
     return tracking.select(*EVENT_COLUMNS).distinct()
 
 
+def distinct_events(tracking: DataFrame, columns: list[str]) -> DataFrame:
+    """``create_time`` and ``columns``, one row per event id.
+
+    Copies of an event are identical, so the distinct rows of any set of
+    columns that includes ``create_time`` are one per event.  Carrying only
+    the columns a job needs keeps the de-duplication shuffle narrow."""
+    return tracking.select("create_time", *[c for c in columns if c != "create_time"]).distinct()
+
+
+EVENT_FIELDS = [*ID_COLUMNS, "custom_track", "bid"]
+
+
 def timed_events(
     tracking: DataFrame,
     *,
     require_job: bool = True,
     date_as: str = "text",
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Events with a valid event time, each ``create_time`` once.
 
     Columns: create_time, dates (text 'yyyy-MM-dd', or DATE when
-    ``date_as='date'``), hours, the four ids, custom_track, bid (raw text) and
-    amount (the bid as an exact decimal, NULL when unreadable)."""
+    ``date_as='date'``), hours, then ``keep`` (default: the four ids,
+    custom_track and bid) and, when bid is kept, amount (the bid as an
+    exact decimal, NULL when unreadable).  Naming only the needed fields in
+    ``keep`` narrows the de-duplication shuffle."""
+    fields = EVENT_FIELDS if keep is None else [c for c in EVENT_FIELDS if c in keep]
     df = tracking.where(valid_ts("ts"))
     if require_job:
         df = df.where(F.col("job_id").isNotNull())
@@ -50,13 +66,11 @@ def timed_events(
         "create_time",
         dates.alias("dates"),
         F.substring("ts", 12, 2).cast("int").alias("hours"),
-        *ID_COLUMNS,
-        "custom_track",
-        "bid",
+        *fields,
     ).distinct()
     # Copies of an event are identical rows, so whole-row distinct keeps one
     # per create_time; the bid is parsed after the shuffle, once per event.
-    return events.withColumn("amount", bid_amount("bid"))
+    return events.withColumn("amount", bid_amount("bid")) if "bid" in fields else events
 
 
 def project_valid_jobs(tracking: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant
-from jobpulse.operators.events import dedupe_events, timed_events
+from jobpulse.operators.events import distinct_events, timed_events
 from jobpulse.schemas import CLICK, CONVERSION, GRAIN, QUALIFIED, STAMPED_REPORT_COLUMNS, UNQUALIFIED
 
 
@@ -23,7 +23,7 @@ def _spend(amount: str | Column = "amount") -> Column:
 def _per_job_day(tracking: DataFrame) -> DataFrame:
     """Per (dates, job_id): events, the four type counts and the exact bid sum."""
     return (
-        timed_events(tracking)
+        timed_events(tracking, keep=["job_id", "custom_track", "bid"])
         .groupBy("dates", "job_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -40,7 +40,7 @@ def daily_job_report(tracking: DataFrame, job: DataFrame) -> DataFrame:
     """Daily spend and funnel totals per job, with the job's company and the
     number of distinct publishers that sent its events."""
     per_job = (
-        timed_events(tracking)
+        timed_events(tracking, keep=["job_id", "publisher_id", "custom_track", "bid"])
         .groupBy("dates", "job_id")
         .agg(
             _spend().alias("spend"),
@@ -72,7 +72,7 @@ def top_jobs_by_spend(tracking: DataFrame, k: int = 10) -> DataFrame:
     The rank filter lets Spark insert a per-partition group limit before the
     shuffle, so at most ``k`` rows per day and partition move."""
     spend = (
-        timed_events(tracking)
+        timed_events(tracking, keep=["job_id", "bid"])
         .groupBy("dates", "job_id")
         .agg(F.sum("amount").alias("spend_exact"))
         .where(F.col("spend_exact").isNotNull())
@@ -130,7 +130,7 @@ def campaign_daily_summary(tracking: DataFrame) -> DataFrame:
     """Daily events, clicks, spend and distinct jobs per campaign code sent
     with the events (events without a job count too)."""
     return (
-        timed_events(tracking, require_job=False)
+        timed_events(tracking, require_job=False, keep=["campaign_id", "job_id", "custom_track", "bid"])
         .groupBy("dates", "campaign_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -147,7 +147,7 @@ def publisher_daily_summary(tracking: DataFrame, publisher: DataFrame) -> DataFr
 
     The publisher list is a fixed, small dimension, so it is broadcast."""
     per_pub = (
-        timed_events(tracking, require_job=False)
+        timed_events(tracking, require_job=False, keep=["publisher_id", "custom_track", "bid"])
         .groupBy("dates", "publisher_id")
         .agg(
             F.count(F.lit(1)).alias("events"),
@@ -173,7 +173,7 @@ def publisher_daily_summary(tracking: DataFrame, publisher: DataFrame) -> DataFr
 
 
 def _per_job_counts(tracking: DataFrame, impression_type: str | None = None) -> DataFrame:
-    ev = dedupe_events(tracking.where(F.col("job_id").isNotNull()))
+    ev = distinct_events(tracking.where(F.col("job_id").isNotNull()), ["job_id", "custom_track"])
     aggs = [
         count_type(CLICK).alias("clicks"),
         count_type(CONVERSION).alias("conversions"),
