@@ -76,6 +76,16 @@ def event_date(ts: str | Column = "ts") -> Column:
     return F.to_date(event_time(ts))
 
 
+def ts_on_dates(dates: list[str], ts: str = "ts") -> Column:
+    """True for a valid ``ts`` on one of ``dates`` ('yyyy-MM-dd').  Written as
+    text ranges on the stored column, so the Parquet reader can skip row
+    groups whose ``ts`` statistics fall outside every range."""
+    cond = F.lit(False)
+    for d in sorted(set(dates)):
+        cond = cond | ((F.col(ts) >= F.lit(d)) & (F.col(ts) < F.lit(d + "~")))
+    return cond & valid_ts(ts)
+
+
 def epoch_micros(ntz: Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ read as UTC."""
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)

@@ -47,6 +47,7 @@ def timed_events(
     require_job: bool = True,
     date_as: str = "text",
     keep: list[str] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Events with a valid event time, each ``create_time`` once.
 
@@ -54,7 +55,9 @@ def timed_events(
     ``date_as='date'``), hours, then ``keep`` (default: the four ids,
     custom_track and bid) and, when bid is kept, amount (the bid as an
     exact decimal, NULL when unreadable).  Naming only the needed fields in
-    ``keep`` narrows the de-duplication shuffle."""
+    ``keep`` narrows the de-duplication shuffle.  ``unique=True`` states
+    that the input already holds one row per ``create_time`` (a merged or
+    ingested store), which skips the de-duplication and its shuffle."""
     fields = EVENT_FIELDS if keep is None else [c for c in EVENT_FIELDS if c in keep]
     df = tracking.where(valid_ts("ts"))
     if require_job:
@@ -67,7 +70,9 @@ def timed_events(
         dates.alias("dates"),
         F.substring("ts", 12, 2).cast("int").alias("hours"),
         *fields,
-    ).distinct()
+    )
+    if not unique:
+        events = events.distinct()
     # Copies of an event are identical rows, so whole-row distinct keeps one
     # per create_time; the bid is parsed after the shuffle, once per event.
     return events.withColumn("amount", bid_amount("bid")) if "bid" in fields else events

@@ -77,13 +77,14 @@ def _funnel_counts(absent_as_null: bool = False) -> list[Column]:
     ]
 
 
-def hourly_kpis(tracking: DataFrame, spend_scope: str = "all") -> DataFrame:
+def hourly_kpis(tracking: DataFrame, spend_scope: str = "all", unique: bool = False) -> DataFrame:
     """Per grain, in one pass over every event type: the four funnel counts
     (0 when absent) and ``bid_set``/``spend_hour`` from the counted bids.
 
     ``spend_scope='all'`` takes bids of every event type (the scheduled
-    job's meaning); ``'click'`` takes click bids only."""
-    ev = timed_events(tracking)
+    job's meaning); ``'click'`` takes click bids only.  ``unique=True`` skips
+    the de-duplication for a store that holds one row per event id."""
+    ev = timed_events(tracking, unique=unique)
     if spend_scope == "all":
         amount = F.col("amount")
     elif spend_scope == "click":
@@ -113,10 +114,13 @@ def tag_source(df: DataFrame, label: str = SOURCE_LABEL) -> DataFrame:
     return df.withColumn("sources", F.lit(label))
 
 
-def report_single_pass(tracking: DataFrame, job: DataFrame, spend_scope: str = "all") -> DataFrame:
+def report_single_pass(
+    tracking: DataFrame, job: DataFrame, spend_scope: str = "all", unique: bool = False
+) -> DataFrame:
     """The scheduled hourly report: ``hourly_kpis`` with the job's company and
     the lineage label, in report column order."""
-    return tag_source(enrich_company(hourly_kpis(tracking, spend_scope), job)).select(*REPORT_COLUMNS)
+    kpis = hourly_kpis(tracking, spend_scope, unique)
+    return tag_source(enrich_company(kpis, job)).select(*REPORT_COLUMNS)
 
 
 def hourly_clicks(tracking: DataFrame) -> DataFrame:

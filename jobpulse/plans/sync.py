@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import utc_instant
+from jobpulse.functions.events import ts_on_dates, utc_instant
 from jobpulse.operators.cursor import latest_event_time, read_cursor, events_since
 from jobpulse.operators.events import dedupe_events
 from jobpulse.operators.merge import touched_dates, upsert_events
@@ -25,7 +25,6 @@ from jobpulse.sources.tables import (
     append_table,
     materialize,
     overwrite_partitions,
-    path_exists,
     replace_table,
 )
 
@@ -153,8 +152,9 @@ def refresh_touched_dates(
     if not dates:
         return empty_report(spark, stamped=False)
     merged = spark.read.parquet(store_path)
-    in_scope = merged.where(F.substring("ts", 1, 10).isin(dates))
-    rows = report_single_pass(in_scope, job).withColumn("updated_at", stamp(now))
+    in_scope = merged.where(ts_on_dates(dates))
+    # The merged store holds one row per event id, so no de-duplication is needed.
+    rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
     overwrite_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, ["dates"])
     return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)
 
@@ -163,7 +163,3 @@ def write_deduplicated(tracking: DataFrame, out_path: str) -> DataFrame:
     """Write the event store with replayed copies removed."""
     dedupe_events(tracking).write.mode("errorifexists").parquet(out_path)
     return tracking.sparkSession.read.parquet(out_path)
-
-
-def report_exists(spark: SparkSession, report_path: str) -> bool:
-    return path_exists(spark, report_path)

@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import event_date_text, event_hour, timeuuid_time, valid_ts
+from jobpulse.functions.events import event_date_text, event_hour, timeuuid_time, ts_on_dates, valid_ts
 from jobpulse.operators.messages import VERSION_ORDER, classify_messages, latest_versions
 from jobpulse.operators.rollups import report_single_pass
 from jobpulse.plans.sync import read_report, stamp, utc_now
@@ -81,16 +81,6 @@ def replicate_events(
     return _await(query, wait)
 
 
-def _date_ranges(dates: list[str]):
-    """A filter on ``ts`` text selecting the given event dates.  Range
-    predicates on the stored column reach the Parquet reader, which skips row
-    groups whose ``ts`` statistics fall outside every range."""
-    cond = F.lit(False)
-    for d in sorted(set(dates)):
-        cond = cond | ((F.col("ts") >= F.lit(d)) & (F.col("ts") < F.lit(d + "~")))
-    return cond & valid_ts("ts")
-
-
 def _scratch(base: str, batch_id: int, name: str) -> str:
     return os.path.join(base, f"batch={batch_id}-{uuid.uuid4().hex[:8]}", name)
 
@@ -185,11 +175,13 @@ def refresh_report_dates(
     report_path: str,
     dates: list[str],
     now: str | None = None,
+    unique: bool = False,
 ) -> None:
     """Recompute the report for ``dates`` from ``events`` (all stored
-    events) and replace those date partitions of the report."""
-    scoped = events.where(_date_ranges(dates))
-    rows = report_single_pass(scoped, job).withColumn("updated_at", stamp(now or utc_now()))
+    events) and replace those date partitions of the report.  ``unique``
+    says the events hold one row per event id already."""
+    scoped = events.where(ts_on_dates(dates))
+    rows = report_single_pass(scoped, job, unique=unique).withColumn("updated_at", stamp(now or utc_now()))
     overwrite_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, ["dates"])
 
 
@@ -207,7 +199,8 @@ def stream_report_from_messages(
     current: every batch recomputes the event dates it changed."""
 
     def on_dates(spark: SparkSession, dates: list[str], batch_id: int) -> None:
-        refresh_report_dates(spark, read_store(spark, store_path), job, report_path, dates)
+        # The ingested store keeps one row per event id.
+        refresh_report_dates(spark, read_store(spark, store_path), job, report_path, dates, unique=True)
 
     return ingest_messages(messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait)
 
@@ -235,7 +228,7 @@ def stream_hourly_type_counts(
     resent messages count once and late ones in their event hour."""
 
     def on_dates(spark: SparkSession, dates: list[str], batch_id: int) -> None:
-        counts = hourly_type_counts(read_store(spark, store_path).where(_date_ranges(dates)))
+        counts = hourly_type_counts(read_store(spark, store_path).where(ts_on_dates(dates)))
         overwrite_partitions(counts, counts_path, ["dates"])
 
     return ingest_messages(messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait)
