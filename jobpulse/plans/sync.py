@@ -24,8 +24,9 @@ from jobpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUM
 from jobpulse.sources.tables import (
     append_table,
     materialize,
-    overwrite_partitions,
+    replace_partitions,
     replace_table,
+    run_dir,
 )
 
 
@@ -155,7 +156,8 @@ def refresh_touched_dates(
     in_scope = merged.where(ts_on_dates(dates))
     # The merged store holds one row per event id, so no de-duplication is needed.
     rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
-    overwrite_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, ["dates"])
+    staging = os.path.join(run_dir(spark, "refresh_touched_dates"), "report_rows")
+    replace_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, staging)
     return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)
 
 

@@ -117,6 +117,44 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def replace_partitions(
+    df: DataFrame, path: str, column: str, values: list[str], staging_path: str
+) -> None:
+    """Make partitions ``values`` of ``column`` at ``path`` hold exactly the
+    rows of ``df``: partitions that receive rows are replaced, and those
+    that receive none are emptied.
+
+    ``df`` is staged once under ``staging_path``.  Dynamic partition
+    overwrite replaces the partitions present in it; the rest are cleared
+    with a static-partition ``INSERT OVERWRITE`` of no rows through a
+    temporary external table over ``path`` (dropping it leaves the files)."""
+    spark = df.sparkSession
+    staged = materialize(df, staging_path)
+    present = {r[0] for r in staged.select(column).distinct().collect()}
+    if present:
+        overwrite_partitions(staged, path, [column])
+    emptied = sorted(set(values) - present)
+    if not emptied or not path_exists(spark, path):
+        return
+    name = f"jobpulse_partitions_{uuid.uuid4().hex}"
+    columns = [f for f in staged.schema.fields if f.name != column]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    part_type = dict((f.name, f.dataType.simpleString()) for f in staged.schema.fields)[column]
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}, `{column}` {part_type}) USING parquet "
+        f"PARTITIONED BY (`{column}`) LOCATION '{path}'"
+    )
+    try:
+        nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
+        for value in emptied:
+            literal = value.replace("'", "''")
+            spark.sql(
+                f"INSERT OVERWRITE {name} PARTITION (`{column}` = '{literal}') SELECT {nulls} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return a DataFrame reading it back.
 

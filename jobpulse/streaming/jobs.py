@@ -30,7 +30,7 @@ from jobpulse.operators.messages import VERSION_ORDER, classify_messages, latest
 from jobpulse.operators.rollups import report_single_pass
 from jobpulse.plans.sync import read_report, stamp, utc_now
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
-from jobpulse.sources.tables import materialize, overwrite_partitions, path_exists
+from jobpulse.sources.tables import materialize, overwrite_partitions, path_exists, replace_partitions
 
 # Store rows are partitioned by the arrival day embedded in their event id,
 # so every version of one event lands in the same partition and a batch
@@ -174,15 +174,17 @@ def refresh_report_dates(
     job: DataFrame,
     report_path: str,
     dates: list[str],
+    staging_path: str,
     now: str | None = None,
     unique: bool = False,
 ) -> None:
     """Recompute the report for ``dates`` from ``events`` (all stored
-    events) and replace those date partitions of the report.  ``unique``
-    says the events hold one row per event id already."""
+    events) and make those date partitions of the report hold exactly the
+    result (a date left without events is emptied).  ``unique`` says the
+    events hold one row per event id already."""
     scoped = events.where(ts_on_dates(dates))
     rows = report_single_pass(scoped, job, unique=unique).withColumn("updated_at", stamp(now or utc_now()))
-    overwrite_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, ["dates"])
+    replace_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, staging_path)
 
 
 def stream_report_from_messages(
@@ -200,7 +202,15 @@ def stream_report_from_messages(
 
     def on_dates(spark: SparkSession, dates: list[str], batch_id: int) -> None:
         # The ingested store keeps one row per event id.
-        refresh_report_dates(spark, read_store(spark, store_path), job, report_path, dates, unique=True)
+        refresh_report_dates(
+            spark,
+            read_store(spark, store_path),
+            job,
+            report_path,
+            dates,
+            _scratch(os.path.join(checkpoint, "scratch"), batch_id, "report"),
+            unique=True,
+        )
 
     return ingest_messages(messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait)
 
@@ -229,7 +239,9 @@ def stream_hourly_type_counts(
 
     def on_dates(spark: SparkSession, dates: list[str], batch_id: int) -> None:
         counts = hourly_type_counts(read_store(spark, store_path).where(ts_on_dates(dates)))
-        overwrite_partitions(counts, counts_path, ["dates"])
+        replace_partitions(
+            counts, counts_path, "dates", dates, _scratch(os.path.join(checkpoint, "scratch"), batch_id, "counts")
+        )
 
     return ingest_messages(messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait)
 
@@ -269,7 +281,9 @@ def continuous_sync(
             .where(F.col("dates").isin(dates))
             .select(*EVENT_COLUMNS)
         )
-        refresh_report_dates(spark, stored, job, report_path, dates)
+        refresh_report_dates(
+            spark, stored, job, report_path, dates, _scratch(os.path.join(checkpoint, "scratch"), batch_id, "report")
+        )
 
     query = _run(events.writeStream.foreachBatch(per_batch), checkpoint, trigger)
     return _await(query, wait)

@@ -149,3 +149,28 @@ def test_full_rebuild_replaces_report(spark, tracking, job, workdir):
     out = sync.full_rebuild_report(tracking, job, path, "2024-01-06 00:00:00")
     assert out.count() == 4
     assert sync.read_report(spark, path).count() == 4
+
+
+def test_refresh_empties_a_date_whose_events_moved(spark, tracking, job, workdir):
+    from jobpulse.operators.rollups import report_single_pass
+
+    lone = spark.createDataFrame(
+        [("0000000f-0000-1000-8000-000000000000", "1", 10, "click", 100, 1, 1, "2024-01-05 08:00:00")],
+        TRACKING_SCHEMA,
+    )
+    store_rows = tracking.unionByName(lone)
+    store = os.path.join(workdir, "store")
+    store_rows.write.parquet(store)
+    report = os.path.join(workdir, "report")
+    report_single_pass(store_rows, job).withColumn("updated_at", sync.stamp("2024-01-05 09:00:00")).write.partitionBy(
+        "dates"
+    ).parquet(report)
+    writes = lone.withColumn("ts", F.lit("2024-01-06 08:00:00")).withColumn(
+        "write_time", F.lit("2024-01-07 00:00:00").cast("timestamp")
+    )
+    out = sync.refresh_touched_dates(spark, store, writes, job, report, "2024-01-07 01:00:00")
+    assert {r["dates"] for r in out.collect()} == {"2024-01-06"}
+    after = sync.read_report(spark, report)
+    assert after.where("dates = '2024-01-05'").count() == 0
+    assert after.where("dates = '2024-01-06'").count() == 1
+    assert after.where("dates = '2024-01-01'").count() == 4
