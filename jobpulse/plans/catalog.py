@@ -12,14 +12,28 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from jobpulse.functions.events import format_ntz, timeuuid_time
+from pyspark.sql import functions as F
+
+from jobpulse.functions.events import (
+    bid_amount,
+    epoch_micros,
+    event_date,
+    event_date_text,
+    event_hour,
+    event_time,
+    format_ntz,
+    timeuuid_time,
+    valid_ts,
+)
+from jobpulse.functions.events import mint_timeuuid as mint
 from jobpulse.functions.payload import decode_payload as decode_messages
 from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic
+from jobpulse.operators import events as events_ops
 from jobpulse.operators.events import dedupe_events as dedupe
 from jobpulse.operators.merge import write_conflicts as conflicts
 from jobpulse.plans import sync
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from jobpulse.sources.event_store import read_event_store
 from jobpulse.sources.streams import file_stream, message_stream, write_messages
 from jobpulse.sources.tables import read_table, run_dir, table_path
 from jobpulse.streaming import jobs as streams
@@ -326,3 +340,96 @@ def continuous_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
         os.path.join(base, "_checkpoint"),
     )
     return streams.read_stream_report(spark, report)
+
+
+# Building blocks, each over the whole event store -------------------------------
+
+# Rows shown by the preview job.
+PREVIEW_ROWS = 20
+
+
+def scan_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw event store, its eight columns as stored."""
+    return read_event_store(spark, path=table_path(tables_dir, "tracking"))
+
+
+def project_valid_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events_ops.project_valid_jobs(_t(spark, tables_dir, "tracking"))
+
+
+def clean_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events_ops.clean_tracking(_t(spark, tables_dir, "tracking"))
+
+
+def filter_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events_ops.filter_event_type(_t(spark, tables_dir, "tracking"), "click")
+
+
+def events_since_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events at or after the report's cursor: what the next sync cycle reads."""
+    report_cursor = cursor.read_cursor(_t(spark, tables_dir, "hourly_report"))
+    return events_ops.filter_since(_t(spark, tables_dir, "tracking"), report_cursor)
+
+
+def fill_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events_ops.fill_null_keys(_t(spark, tables_dir, "tracking"))
+
+
+def time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored row's event time with its date text, DATE and hour (NULL when invalid)."""
+    t = _t(spark, tables_dir, "tracking")
+    return t.select(
+        "create_time",
+        "ts",
+        event_date_text("ts").alias("dates"),
+        event_date("ts").alias("event_date"),
+        event_hour("ts").alias("hours"),
+    )
+
+
+def bid_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored row's bid text with the amount it counts as (NULL when unreadable)."""
+    t = _t(spark, tables_dir, "tracking")
+    return t.select("create_time", "bid", bid_amount("bid").alias("amount"))
+
+
+def mint_timeuuid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fresh version-1 UUID for every stored row with a valid event time,
+    carrying that time; the node field is a distinct per-row number."""
+    t = _t(spark, tables_dir, "tracking").where(valid_ts("ts"))
+    return t.select(
+        "create_time",
+        "ts",
+        mint(epoch_micros(event_time("ts")), F.monotonically_increasing_id()).alias("minted"),
+    )
+
+
+def merge_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four per-type hourly rollups merged by full outer joins on the grain."""
+    t = _t(spark, tables_dir, "tracking")
+    return rollups.merge_all_metrics(
+        [
+            rollups.hourly_clicks(t),
+            rollups.hourly_conversions(t),
+            rollups.hourly_qualified(t),
+            rollups.hourly_unqualified(t),
+        ]
+    )
+
+
+def enrich_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single-pass hourly rollup with each row's company attached."""
+    return rollups.enrich_company(rollups.hourly_kpis(_t(spark, tables_dir, "tracking")), _t(spark, tables_dir, "job"))
+
+
+def latest_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cursor.latest_event_time(_t(spark, tables_dir, "tracking"))
+
+
+def report_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cursor.report_watermark(_t(spark, tables_dir, "hourly_report"))
+
+
+def limit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable preview: the first rows of the event store by event id."""
+    return events_ops.limit_rows(_t(spark, tables_dir, "tracking"), PREVIEW_ROWS)
