@@ -112,9 +112,12 @@ def ingest_batch(
     overwrite_partitions(rejected, quarantine_path, ["batch_id"])
 
     arrival = F.coalesce(F.date_format(timeuuid_time("create_time"), "yyyy-MM-dd"), F.lit(NO_ARRIVAL_DAY))
-    incoming = latest_versions(
-        classified.where(F.col("reason").isNull()).select(*VERSION_ORDER, *EVENT_COLUMNS)
-    ).withColumn("arrival_day", arrival)
+    incoming = materialize(
+        latest_versions(
+            classified.where(F.col("reason").isNull()).select(*VERSION_ORDER, *EVENT_COLUMNS)
+        ).withColumn("arrival_day", arrival),
+        _scratch(scratch_dir, batch_id, "incoming"),
+    )
     days = [r["arrival_day"] for r in incoming.select("arrival_day").distinct().collect()]
     if not days:
         return []
