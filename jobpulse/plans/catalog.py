@@ -29,7 +29,6 @@ from jobpulse.functions.events import mint_timeuuid as mint
 from jobpulse.functions.payload import decode_payload as decode_messages
 from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic
 from jobpulse.operators import events as events_ops
-from jobpulse.operators.events import dedupe_events as dedupe
 from jobpulse.operators.merge import write_conflicts as conflicts
 from jobpulse.plans import sync
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
