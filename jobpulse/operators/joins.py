@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The rows are counted first (for a Parquet dimension that reads only file
+    footers).  A larger dimension is returned unmarked, and Spark joins it by
+    shuffling both sides, with adaptive execution splitting skewed keys."""
+    return F.broadcast(dim) if dim.count() <= max_rows else dim

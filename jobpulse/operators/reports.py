@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant
 from jobpulse.operators.events import distinct_events, timed_events
+from jobpulse.operators.joins import bounded_broadcast
 from jobpulse.schemas import CLICK, CONVERSION, GRAIN, QUALIFIED, STAMPED_REPORT_COLUMNS, UNQUALIFIED
 
 
@@ -145,7 +146,7 @@ def publisher_daily_summary(tracking: DataFrame, publisher: DataFrame) -> DataFr
     """Daily traffic, spend and applications per publisher id, with the
     publisher's name and channel and whether it is a known publisher.
 
-    The publisher list is a fixed, small dimension, so it is broadcast."""
+    The publisher list is broadcast when its counted size is small."""
     per_pub = (
         timed_events(tracking, require_job=False, keep=["publisher_id", "custom_track", "bid"])
         .groupBy("dates", "publisher_id")
@@ -159,7 +160,7 @@ def publisher_daily_summary(tracking: DataFrame, publisher: DataFrame) -> DataFr
     pubs = publisher.select(
         F.col("id").alias("publisher_id"), "publisher_name", "channel", F.lit(True).alias("_known")
     )
-    return per_pub.join(F.broadcast(pubs), "publisher_id", "left").select(
+    return per_pub.join(bounded_broadcast(pubs), "publisher_id", "left").select(
         "dates",
         "publisher_id",
         "publisher_name",
