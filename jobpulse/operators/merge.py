@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobpulse.functions.events import event_date_text
@@ -57,19 +57,23 @@ def write_conflicts(writes: DataFrame, tracking: DataFrame) -> DataFrame:
 
     Columns: create_time, writes (rows), versions (distinct rows ignoring
     write_time, NULL equal to NULL), latest_write, tied (two or more differing
-    rows share the latest write_time) and in_store (the store holds the id)."""
+    rows share the latest write_time) and in_store (the store holds the id).
+
+    Three aggregates and no window: versions, then versions per latest
+    write time, then per id the max of (latest write time, versions at it).
+    An id written very many times is reduced map-side at every step."""
     per_version = writes.groupBy(*EVENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"), F.max("write_time").alias("version_latest")
     )
-    by_key = Window.partitionBy("create_time")
-    per_version = per_version.withColumn("latest_write", F.max("version_latest").over(by_key))
+    per_latest = per_version.groupBy("create_time", "version_latest").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions")
+    )
     conflicts = (
-        per_version.groupBy("create_time")
+        per_latest.groupBy("create_time")
         .agg(
             F.sum("n").alias("writes"),
-            F.count(F.lit(1)).alias("versions"),
-            F.max("latest_write").alias("latest_write"),
-            F.count_if(F.col("version_latest") == F.col("latest_write")).alias("at_latest"),
+            F.sum("versions").alias("versions"),
+            F.max(F.struct("version_latest", "versions")).alias("top"),
         )
         .where(F.col("writes") > 1)
     )
@@ -83,8 +87,8 @@ def write_conflicts(writes: DataFrame, tracking: DataFrame) -> DataFrame:
         "create_time",
         F.col("writes").cast("bigint").alias("writes"),
         F.col("versions").cast("bigint").alias("versions"),
-        "latest_write",
-        (F.col("at_latest") >= 2).alias("tied"),
+        F.col("top.version_latest").alias("latest_write"),
+        (F.col("top.versions") >= 2).alias("tied"),
         F.coalesce(F.col("in_store"), F.lit(False)).alias("in_store"),
     )
 
