@@ -44,6 +44,24 @@ def _type_ok(t: Column, name: str, v: Column) -> Column:
     return absent_or_null | ok
 
 
+def _field_value(name: str) -> Column:
+    """The decoded value of one field.  A JSON number in a string field is
+    taken as written in the message (``from_json`` would re-print it, so
+    1.50 would become 1.5): among the literals written after that key
+    anywhere in the text, the first equal to the parsed number is used,
+    which skips a same-named key nested deeper with another value."""
+    parsed = F.col(f"_j.{name}")
+    if name not in STRING_FIELDS:
+        return parsed
+    number = F.try_variant_get(F.col("_v"), f"$.{name}", "double")
+    candidates = F.regexp_extract_all(
+        F.col("_text"), F.lit('"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)
+    )
+    literal = F.try_element_at(F.filter(candidates, lambda c: c.try_cast("double") == number), F.lit(1))
+    is_number = F.col(f"_t_{name}").rlike(_NUMBER_TYPES)
+    return F.when(is_number & literal.isNotNull(), literal).otherwise(parsed)
+
+
 def decode_messages(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
     """Decode the binary column ``value`` into the eight event fields plus
     ``corrupt`` and ``reason``, keeping the columns ``keep``.
@@ -64,12 +82,14 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
         (raw.isNull() | (F.length(raw) == F.lit(0))).alias("_empty"),
         F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_v"),
         F.from_json(text, EVENT_SCHEMA).alias("_j"),
+        text.alias("_text"),
     )
     typed = parsed.select(
         *keep,
         "_empty",
         "_j",
         "_v",
+        "_text",
         F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False)).alias("_is_object"),
         *[
             F.schema_of_variant(F.try_variant_get("_v", f"$.{name}", "variant")).alias(f"_t_{name}")
@@ -82,6 +102,9 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
         "_empty",
         "_j",
         "_is_object",
+        "_text",
+        "_v",
+        *[F.col(f"_t_{name}") for name in STRING_FIELDS],
         *[checks[name].alias(f"_ok_{name}") for name in EVENT_COLUMNS],
     )
     fields_ok = F.col("_is_object")
@@ -96,7 +119,7 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
     )
     decoded = F.struct(
         *[
-            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), F.col(f"_j.{name}")).alias(name)
+            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), _field_value(name)).alias(name)
             for name in EVENT_COLUMNS
         ],
         corrupt.alias("corrupt"),

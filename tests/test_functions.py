@@ -77,6 +77,9 @@ def test_decode_cases(spark):
         (b"{oops", None, None, None, True, "malformed"),
         (b'{"create_time":"b","bid":true}', "b", None, None, True, "malformed"),
         (b'{"create_time":" b ","bid":" 1.20 "}', " b ", " 1.20 ", None, False, None),
+        (b'{"create_time":"c","bid":1.50}', "c", "1.50", None, False, None),
+        (b'{"create_time":"d","extra":{"bid":9},"bid":2e1}', "d", "2e1", None, False, None),
+        (b'{"create_time":5}', "5", None, None, False, None),
     ]
     df = spark.createDataFrame(
         [(bytearray(c[0]) if c[0] is not None else None, i) for i, c in enumerate(cases)], "value binary, i int"
