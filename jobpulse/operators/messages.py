@@ -69,7 +69,9 @@ def message_resend_audit(messages: DataFrame) -> DataFrame:
     Resends are counted as messages minus originals, where each distinct
     payload has exactly one original (its earliest message).  That needs two
     aggregates and no join, so a payload repeated millions of times is
-    reduced in the map-side partial aggregate instead of skewing a join."""
+    reduced in the map-side partial aggregate instead of skewing a join.
+    Payloads are told apart by SHA-256 digest and length, so two different
+    payloads count as one only on a SHA-256 collision."""
     m = messages.select(
         "partition",
         F.to_date(utc_ntz(F.col("timestamp"))).alias("day"),
@@ -82,9 +84,11 @@ def message_resend_audit(messages: DataFrame) -> DataFrame:
         F.count("value").alias("with_value"),
         F.count_if(F.col("value").isNull() | (F.length("value") == F.lit(0))).alias("empty"),
     )
+    # Payloads are grouped by their SHA-256 digest and length: 36 bytes per
+    # message move through the shuffle instead of the payload itself.
     firsts = (
         m.where(F.col("value").isNotNull())
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("size"))
         .agg(F.min(F.struct("timestamp", "partition", "offset", "day")).alias("first"))
         .groupBy(F.col("first.partition").alias("partition"), F.col("first.day").alias("day"))
         .agg(F.count(F.lit(1)).alias("originals"))
