@@ -13,32 +13,39 @@ from jobpulse.schemas import EVENT_COLUMNS
 WRITE_TIE_BREAK = ["bid", "custom_track", "ts", "campaign_id", "group_id", "job_id", "publisher_id"]
 
 
-def upsert_events(tracking: DataFrame, writes: DataFrame) -> DataFrame:
-    """The event store with a batch of direct writes merged in: one row per
-    ``create_time`` found in either.  A key that was written takes its write
-    with the latest ``write_time`` (ties: greatest bid, then custom_track, ts,
-    campaign_id, group_id, job_id, publisher_id); other keys keep the store's
-    row.  Values are copied unchanged.
-
-    One hash aggregate on ``create_time`` taking the max of an ordered struct
-    whose first field ranks writes above stored rows: no sort, no window,
-    and store copies collapse map-side."""
-    stored = tracking.select(
-        F.lit(0).alias("_from_write"), F.lit(None).cast("timestamp").alias("write_time"), *EVENT_COLUMNS
-    )
-    written = writes.select(F.lit(1).alias("_from_write"), "write_time", *EVENT_COLUMNS)
+def latest_writes(writes: DataFrame) -> DataFrame:
+    """One row per ``create_time`` of a batch of direct writes: the write with
+    the latest ``write_time``, ties broken by the greatest bid, then
+    custom_track, ts, campaign_id, group_id, job_id, publisher_id (NULL
+    lowest, text by code point).  The max of an ordered struct, so repeated
+    writes of one id collapse map-side."""
     rest = [c for c in EVENT_COLUMNS if c not in WRITE_TIE_BREAK and c != "create_time"]
-    order = ["_from_write", "write_time", *WRITE_TIE_BREAK, *rest]
-    merged = (
-        stored.unionByName(written)
-        .groupBy("create_time")
-        .agg(F.max(F.struct(*order)).alias("w"))
-    )
-    return merged.select(
+    order = ["write_time", *WRITE_TIE_BREAK, *rest]
+    winners = writes.groupBy("create_time").agg(F.max(F.struct(*order)).alias("w"))
+    return winners.select(
         *[F.col("create_time") if c == "create_time" else F.col(f"w.{c}").alias(c) for c in EVENT_COLUMNS]
     )
 
 
+def upsert_events(tracking: DataFrame, writes: DataFrame) -> DataFrame:
+    """The event store with a batch of direct writes merged in: one row per
+    ``create_time`` found in either.  A key that was written takes its
+    latest write (``latest_writes``); other keys keep the store's row.
+    Values are copied unchanged.
+
+    The store is de-duplicated with a buffer-free hash aggregate (its copies
+    are identical rows), its written keys are removed with an anti-join
+    against the batch's ids (broadcast when the batch is small, as it
+    usually is), and the batch's winners are added."""
+    winners = latest_writes(writes)
+    kept = (
+        tracking.select(*EVENT_COLUMNS)
+        .distinct()
+        .join(winners.select("create_time"), "create_time", "left_anti")
+    )
+    return kept.unionByName(winners)
+
+
 def touched_dates(tracking: DataFrame, writes: DataFrame) -> DataFrame:
     """Event dates (column ``dates``) a batch of writes touches: the valid
     event dates of the writes and of the stored rows they replace.
