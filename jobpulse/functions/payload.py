@@ -8,11 +8,10 @@ Decoding checks each message against the fixed eight-field event schema:
   64-bit integers;
 * unknown fields are ignored, absent fields and JSON null give NULL.
 
-Values come from ``from_json``, which keeps string text exactly and number
-literals as written.  Field types are checked on the same text parsed as a
-VARIANT, which records each field's JSON type (string, integer, decimal,
-boolean, object ...); ``from_json`` alone would silently turn a boolean or an
-object in a string field into text.  Both run inside the JVM.
+The text is parsed once, as a VARIANT, which records each field's JSON type
+(string, integer, decimal, boolean, object ...), so a boolean or an object
+in a text field is caught instead of being turned into text.  Values and
+type checks are read from that one parse, inside the JVM.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from jobpulse.schemas import EVENT_COLUMNS
 
 STRING_FIELDS = ["create_time", "bid", "custom_track", "ts"]
 INT32_FIELDS = ["campaign_id", "group_id"]
@@ -45,21 +44,26 @@ def _type_ok(t: Column, name: str, v: Column) -> Column:
 
 
 def _field_value(name: str) -> Column:
-    """The decoded value of one field.  A JSON number in a string field is
-    taken as written in the message (``from_json`` would re-print it, so
-    1.50 would become 1.5): among the literals written after that key
-    anywhere in the text, the first equal to the parsed number is used,
-    which skips a same-named key nested deeper with another value."""
-    parsed = F.col(f"_j.{name}")
-    if name not in STRING_FIELDS:
-        return parsed
-    number = F.try_variant_get(F.col("_v"), f"$.{name}", "double")
+    """The decoded value of one field, read from the parsed VARIANT.
+
+    Text fields keep their text exactly.  A JSON number in a text field is
+    kept as written in the message: among the literals written after that
+    key anywhere in the text, the first equal to the parsed number is used
+    (which skips a same-named key nested deeper); only if none matches is
+    the number printed from its parsed value."""
+    v = F.col("_v")
+    if name in INT32_FIELDS:
+        return F.try_variant_get(v, f"$.{name}", "int")
+    if name in INT64_FIELDS:
+        return F.try_variant_get(v, f"$.{name}", "bigint")
+    as_text = F.try_variant_get(v, f"$.{name}", "string")
+    number = F.try_variant_get(v, f"$.{name}", "double")
     candidates = F.regexp_extract_all(
         F.col("_text"), F.lit('"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)
     )
     literal = F.try_element_at(F.filter(candidates, lambda c: c.try_cast("double") == number), F.lit(1))
     is_number = F.col(f"_t_{name}").rlike(_NUMBER_TYPES)
-    return F.when(is_number & literal.isNotNull(), literal).otherwise(parsed)
+    return F.when(is_number, F.coalesce(literal, as_text)).otherwise(as_text)
 
 
 def decode_messages(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -72,22 +76,20 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
     reason: 'empty', 'malformed', 'no_key' (no create_time) or NULL for a good
     message.
 
-    The text is parsed once as a struct and once as a VARIANT in one
-    projection; the checks read those columns in the next projection, so no
-    parse is repeated per field."""
+    The text is parsed once as a VARIANT in one projection; the checks and
+    values read that column in the next projections, so no parse is
+    repeated per field."""
     raw = F.col(value)
     text = raw.cast("string")
     parsed = messages.select(
         *keep,
         (raw.isNull() | (F.length(raw) == F.lit(0))).alias("_empty"),
         F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_v"),
-        F.from_json(text, EVENT_SCHEMA).alias("_j"),
         text.alias("_text"),
     )
     typed = parsed.select(
         *keep,
         "_empty",
-        "_j",
         "_v",
         "_text",
         F.coalesce(F.schema_of_variant("_v").startswith("OBJECT<"), F.lit(False)).alias("_is_object"),
@@ -100,11 +102,11 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
     checked = typed.select(
         *keep,
         "_empty",
-        "_j",
         "_is_object",
         "_text",
         "_v",
         *[F.col(f"_t_{name}") for name in STRING_FIELDS],
+        *[_field_value(name).alias(f"_val_{name}") for name in EVENT_COLUMNS],
         *[checks[name].alias(f"_ok_{name}") for name in EVENT_COLUMNS],
     )
     fields_ok = F.col("_is_object")
@@ -115,11 +117,11 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
     reason = (
         F.when(F.col("_empty"), F.lit("empty"))
         .when(~F.col("_good"), F.lit("malformed"))
-        .when(F.col("_j.create_time").isNull(), F.lit("no_key"))
+        .when(F.col("_val_create_time").isNull(), F.lit("no_key"))
     )
     decoded = F.struct(
         *[
-            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), _field_value(name)).alias(name)
+            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), F.col(f"_val_{name}")).alias(name)
             for name in EVENT_COLUMNS
         ],
         corrupt.alias("corrupt"),
