@@ -22,15 +22,26 @@ def read_event_store(
     path: str | None = None,
     keyspace: str | None = None,
     table: str | None = None,
+    since: str | None = None,
 ) -> DataFrame:
     """The event store from a Parquet path, or from Cassandra when
-    ``keyspace`` and ``table`` are given (the connector must be installed)."""
+    ``keyspace`` and ``table`` are given (the connector must be installed).
+
+    ``since`` ('yyyy-MM-dd HH:mm:ss') keeps events whose ``ts`` is at or
+    after it.  On a Parquet store partitioned by ``event_date`` (as
+    ``write_event_store`` lays it out) the same bound also prunes whole date
+    folders before any file is opened; the ``ts`` bound itself reaches the
+    Parquet reader as a pushed filter."""
     if keyspace and table:
         df = spark.read.format(CASSANDRA_FORMAT).options(keyspace=keyspace, table=table).load()
     elif path:
         df = spark.read.parquet(path)
     else:
         raise ValueError("give a path, or a keyspace and table")
+    if since is not None:
+        if "event_date" in df.columns:
+            df = df.where(F.col("event_date") >= F.lit(since[:10]))
+        df = df.where(F.col("ts") >= F.lit(since))
     return df.select(*EVENT_COLUMNS)
 
 
