@@ -41,8 +41,9 @@ def event_time(ts: str | Column = "ts") -> Column:
     """``ts`` as TIMESTAMP_NTZ when it is exactly 'yyyy-MM-dd HH:mm:ss' and a
     real calendar time; NULL otherwise (bad text, impossible dates, hour 24)."""
     s = _col(ts)
+    # Second 60 is rejected: Spark would roll it into the next minute.
     return F.when(
-        s.rlike(TS_PATTERN),
+        s.rlike(TS_PATTERN) & (F.substring(s, 18, 2) < F.lit("60")),
         F.try_make_timestamp_ntz(
             years=F.substring(s, 1, 4).cast("int"),
             months=F.substring(s, 6, 2).cast("int"),
