@@ -32,17 +32,17 @@ from jobpulse.plans.sync import read_report, stamp, utc_now
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
 from jobpulse.sources.tables import materialize, overwrite_partitions, path_exists, replace_partitions
 
-# Store rows are partitioned by the arrival day embedded in their event id,
+# Store rows are partitioned by the arrival hour embedded in their event id,
 # so every version of one event lands in the same partition and a batch
-# rewrites only the few days it received.
-NO_ARRIVAL_DAY = "none"
+# rewrites only the few hours it received (a live stream: the current one).
+NO_ARRIVAL_HOUR = "none"
 
 STORE_SCHEMA = (
     "timestamp TIMESTAMP, partition INT, offset BIGINT, "
     + EVENT_SCHEMA
-    + ", arrival_day STRING"
+    + ", arrival_hour STRING"
 )
-STORE_SCHEMA_COLUMNS = [*VERSION_ORDER, *EVENT_COLUMNS, "arrival_day"]
+STORE_SCHEMA_COLUMNS = [*VERSION_ORDER, *EVENT_COLUMNS, "arrival_hour"]
 
 
 def _run(query_builder, checkpoint: str, trigger: dict[str, object] | None):
@@ -96,7 +96,7 @@ def ingest_batch(
 
     Rejected messages go to the quarantine table (partition per batch id).
     Good messages are reduced to their latest version per event id, merged
-    with the stored versions of the same ids, and the affected arrival-day
+    with the stored versions of the same ids, and the affected arrival-hour
     partitions are replaced.  Returns the event dates whose content may have
     changed: those of the previous and of the new winning versions."""
     spark = batch.sparkSession
@@ -111,25 +111,27 @@ def ingest_batch(
     )
     overwrite_partitions(rejected, quarantine_path, ["batch_id"])
 
-    arrival = F.coalesce(F.date_format(timeuuid_time("create_time"), "yyyy-MM-dd"), F.lit(NO_ARRIVAL_DAY))
+    arrival = F.coalesce(
+        F.date_format(timeuuid_time("create_time"), "yyyy-MM-dd'T'HH"), F.lit(NO_ARRIVAL_HOUR)
+    )
     incoming = materialize(
         latest_versions(
             classified.where(F.col("reason").isNull()).select(*VERSION_ORDER, *EVENT_COLUMNS)
-        ).withColumn("arrival_day", arrival),
+        ).withColumn("arrival_hour", arrival),
         _scratch(scratch_dir, batch_id, "incoming"),
     )
-    days = [r["arrival_day"] for r in incoming.select("arrival_day").distinct().collect()]
-    if not days:
+    hours = [r["arrival_hour"] for r in incoming.select("arrival_hour").distinct().collect()]
+    if not hours:
         return []
     if path_exists(spark, store_path):
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("arrival_day").isin(days))
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("arrival_hour").isin(hours))
     else:
         stored = spark.createDataFrame([], STORE_SCHEMA)
     keys = incoming.select("create_time")
     previous = stored.join(keys, "create_time", "left_semi").select("ts")
     merged = latest_versions(
-        stored.select(*VERSION_ORDER, *EVENT_COLUMNS).unionByName(incoming.drop("arrival_day"))
-    ).withColumn("arrival_day", arrival)
+        stored.select(*VERSION_ORDER, *EVENT_COLUMNS).unionByName(incoming.drop("arrival_hour"))
+    ).withColumn("arrival_hour", arrival)
     merged = materialize(merged, _scratch(scratch_dir, batch_id, "merged"))
     touched = (
         previous.unionByName(incoming.select("ts"))
@@ -138,7 +140,7 @@ def ingest_batch(
         .distinct()
     )
     dates = [r["dates"] for r in touched.collect()]
-    overwrite_partitions(merged.select(*STORE_SCHEMA_COLUMNS), store_path, ["arrival_day"])
+    overwrite_partitions(merged.select(*STORE_SCHEMA_COLUMNS), store_path, ["arrival_hour"])
     return dates
 
 
