@@ -291,10 +291,14 @@ def stream_replicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays the whole message table through the ingest stream; a replay
+    spreads over every arrival day, so the store is cut by day."""
     base = run_dir(spark, "stream_ingest")
     store = os.path.join(base, "tracking")
     source = message_stream(spark, path=table_path(tables_dir, "tracking_messages"))
-    streams.ingest_messages(source, store, os.path.join(base, "quarantine"), os.path.join(base, "_checkpoint"))
+    streams.ingest_messages(
+        source, store, os.path.join(base, "quarantine"), os.path.join(base, "_checkpoint"), arrival_period="day"
+    )
     return streams.read_store(spark, store)
 
 
@@ -309,6 +313,7 @@ def stream_report_from_messages(spark: SparkSession, tables_dir: str) -> DataFra
         os.path.join(base, "quarantine"),
         report,
         os.path.join(base, "_checkpoint"),
+        arrival_period="day",
     )
     return streams.read_stream_report(spark, report)
 
@@ -323,6 +328,7 @@ def stream_hourly_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame
         os.path.join(base, "quarantine"),
         counts,
         os.path.join(base, "_checkpoint"),
+        arrival_period="day",
     )
     return streams.read_counts(spark, counts)
 

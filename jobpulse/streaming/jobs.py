@@ -32,10 +32,14 @@ from jobpulse.plans.sync import read_report, stamp, utc_now
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
 from jobpulse.sources.tables import materialize, overwrite_partitions, path_exists, replace_partitions
 
-# Store rows are partitioned by the arrival hour embedded in their event id,
-# so every version of one event lands in the same partition and a batch
-# rewrites only the few hours it received (a live stream: the current one).
+# Store rows are partitioned by the arrival time embedded in their event id,
+# cut to a day, an hour or a minute, so every version of one event lands in
+# the same partition and a batch rewrites only the periods it received.  A
+# live stream receives the current period, so a finer cut means less
+# rewriting per batch; a replay of history spreads over all periods, where
+# a coarser cut means fewer partitions.
 NO_ARRIVAL_HOUR = "none"
+ARRIVAL_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd'T'HH", "minute": "yyyy-MM-dd'T'HH:mm"}
 
 STORE_SCHEMA = (
     "timestamp TIMESTAMP, partition INT, offset BIGINT, "
@@ -91,14 +95,16 @@ def ingest_batch(
     store_path: str,
     quarantine_path: str,
     scratch_dir: str,
+    arrival_period: str = "hour",
 ) -> list[str]:
     """Apply one micro-batch of messages to the event store.
 
     Rejected messages go to the quarantine table (partition per batch id).
     Good messages are reduced to their latest version per event id, merged
-    with the stored versions of the same ids, and the affected arrival-hour
-    partitions are replaced.  Returns the event dates whose content may have
-    changed: those of the previous and of the new winning versions."""
+    with the stored versions of the same ids, and the affected arrival
+    partitions (cut by ``arrival_period``) are replaced.  Returns the event
+    dates whose content may have changed: those of the previous and of the
+    new winning versions."""
     spark = batch.sparkSession
     classified = materialize(
         classify_messages(batch).select(
@@ -112,7 +118,7 @@ def ingest_batch(
     overwrite_partitions(rejected, quarantine_path, ["batch_id"])
 
     arrival = F.coalesce(
-        F.date_format(timeuuid_time("create_time"), "yyyy-MM-dd'T'HH"), F.lit(NO_ARRIVAL_HOUR)
+        F.date_format(timeuuid_time("create_time"), ARRIVAL_FORMATS[arrival_period]), F.lit(NO_ARRIVAL_HOUR)
     )
     incoming = materialize(
         latest_versions(
@@ -157,15 +163,18 @@ def ingest_messages(
     on_dates: Callable[[SparkSession, list[str], int], None] | None = None,
     trigger: dict[str, object] | None = None,
     wait: bool = True,
+    arrival_period: str = "hour",
 ):
     """Continuously decode the message stream into the event store.
 
     ``on_dates(spark, dates, batch_id)`` runs after each batch with the event
-    dates that batch changed, to refresh tables derived from the store."""
+    dates that batch changed, to refresh tables derived from the store.
+    ``arrival_period`` ('day', 'hour' or 'minute') sets the store's
+    partition cut; choose 'minute' for a large live stream."""
     scratch_dir = os.path.join(checkpoint, "scratch")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = ingest_batch(batch, batch_id, store_path, quarantine_path, scratch_dir)
+        dates = ingest_batch(batch, batch_id, store_path, quarantine_path, scratch_dir, arrival_period)
         if on_dates is not None and dates:
             on_dates(batch.sparkSession, dates, batch_id)
 
@@ -201,6 +210,7 @@ def stream_report_from_messages(
     checkpoint: str,
     trigger: dict[str, object] | None = None,
     wait: bool = True,
+    arrival_period: str = "hour",
 ):
     """Decode messages into the event store and keep the hourly report
     current: every batch recomputes the event dates it changed."""
@@ -217,7 +227,9 @@ def stream_report_from_messages(
             unique=True,
         )
 
-    return ingest_messages(messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait)
+    return ingest_messages(
+        messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait, arrival_period
+    )
 
 
 def hourly_type_counts(events: DataFrame) -> DataFrame:
@@ -238,6 +250,7 @@ def stream_hourly_type_counts(
     checkpoint: str,
     trigger: dict[str, object] | None = None,
     wait: bool = True,
+    arrival_period: str = "hour",
 ):
     """Keep per-hour event counts by type current from the message stream;
     resent messages count once and late ones in their event hour."""
@@ -248,7 +261,9 @@ def stream_hourly_type_counts(
             counts, counts_path, "dates", dates, _scratch(os.path.join(checkpoint, "scratch"), batch_id, "counts")
         )
 
-    return ingest_messages(messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait)
+    return ingest_messages(
+        messages, store_path, quarantine_path, checkpoint, on_dates, trigger, wait, arrival_period
+    )
 
 
 def continuous_sync(
