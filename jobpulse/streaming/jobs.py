@@ -38,15 +38,15 @@ from jobpulse.sources.tables import materialize, overwrite_partitions, path_exis
 # live stream receives the current period, so a finer cut means less
 # rewriting per batch; a replay of history spreads over all periods, where
 # a coarser cut means fewer partitions.
-NO_ARRIVAL_HOUR = "none"
+NO_ARRIVAL = "none"
 ARRIVAL_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd'T'HH", "minute": "yyyy-MM-dd'T'HH:mm"}
 
 STORE_SCHEMA = (
     "timestamp TIMESTAMP, partition INT, offset BIGINT, "
     + EVENT_SCHEMA
-    + ", arrival_hour STRING"
+    + ", arrival_slot STRING"
 )
-STORE_SCHEMA_COLUMNS = [*VERSION_ORDER, *EVENT_COLUMNS, "arrival_hour"]
+STORE_SCHEMA_COLUMNS = [*VERSION_ORDER, *EVENT_COLUMNS, "arrival_slot"]
 
 
 def _run(query_builder, checkpoint: str, trigger: dict[str, object] | None):
@@ -118,26 +118,26 @@ def ingest_batch(
     overwrite_partitions(rejected, quarantine_path, ["batch_id"])
 
     arrival = F.coalesce(
-        F.date_format(timeuuid_time("create_time"), ARRIVAL_FORMATS[arrival_period]), F.lit(NO_ARRIVAL_HOUR)
+        F.date_format(timeuuid_time("create_time"), ARRIVAL_FORMATS[arrival_period]), F.lit(NO_ARRIVAL)
     )
     incoming = materialize(
         latest_versions(
             classified.where(F.col("reason").isNull()).select(*VERSION_ORDER, *EVENT_COLUMNS)
-        ).withColumn("arrival_hour", arrival),
+        ).withColumn("arrival_slot", arrival),
         _scratch(scratch_dir, batch_id, "incoming"),
     )
-    hours = [r["arrival_hour"] for r in incoming.select("arrival_hour").distinct().collect()]
-    if not hours:
+    periods = [r["arrival_slot"] for r in incoming.select("arrival_slot").distinct().collect()]
+    if not periods:
         return []
     if path_exists(spark, store_path):
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("arrival_hour").isin(hours))
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("arrival_slot").isin(periods))
     else:
         stored = spark.createDataFrame([], STORE_SCHEMA)
     keys = incoming.select("create_time")
     previous = stored.join(keys, "create_time", "left_semi").select("ts")
     merged = latest_versions(
-        stored.select(*VERSION_ORDER, *EVENT_COLUMNS).unionByName(incoming.drop("arrival_hour"))
-    ).withColumn("arrival_hour", arrival)
+        stored.select(*VERSION_ORDER, *EVENT_COLUMNS).unionByName(incoming.drop("arrival_slot"))
+    ).withColumn("arrival_slot", arrival)
     merged = materialize(merged, _scratch(scratch_dir, batch_id, "merged"))
     touched = (
         previous.unionByName(incoming.select("ts"))
@@ -146,7 +146,7 @@ def ingest_batch(
         .distinct()
     )
     dates = [r["dates"] for r in touched.collect()]
-    overwrite_partitions(merged.select(*STORE_SCHEMA_COLUMNS), store_path, ["arrival_hour"])
+    overwrite_partitions(merged.select(*STORE_SCHEMA_COLUMNS), store_path, ["arrival_slot"])
     return dates
 
 
