@@ -85,10 +85,14 @@ def incremental_sync(
     otherwise the report is left unchanged and no rows are returned."""
     spark = tracking.sparkSession
     cursor = read_cursor(read_report(spark, report_path))
-    latest = latest_event_time(tracking).first()["latest_event"]
+    # Only events at or after the cursor can decide the gate, so the check
+    # reads the increment alone (a range filter pushed to the scan) rather
+    # than the whole store.
+    increment = events_since(tracking, cursor)
+    latest = latest_event_time(increment).first()["latest_event"]
     if latest is None or latest <= cursor:
         return empty_report(spark)
-    rows = report_single_pass(events_since(tracking, cursor), job).withColumn("updated_at", stamp(now))
+    rows = report_single_pass(increment, job).withColumn("updated_at", stamp(now))
     return append_report(rows, report_path, os.path.join(work_dir, "increment"))
 
 
