@@ -25,7 +25,9 @@ def dedupe_events(tracking: DataFrame) -> DataFrame:
     Grouping on the row's own columns plans as a partial plus final hash
     aggregate with no aggregate buffers (``dropDuplicates`` on one column
     would need a sort-based ``first()`` per column), and the hash of the
-    unique event id spreads rows evenly whatever the skew in other columns."""
+    unique event id spreads rows evenly whatever the skew in other columns.
+    A flood of copies of one event collapses in the map-side partial
+    aggregate, so at most one copy per task reaches the shuffle."""
     return tracking.select(*EVENT_COLUMNS).distinct()
 
 
