@@ -276,7 +276,7 @@ def message_resend_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(run_dir(spark, "publish_events"), "messages")
     write_messages(messages.publish_events(_t(spark, tables_dir, "tracking")), path=out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("key", "value")
 
 
 # Streams -------------------------------------------------------------------------

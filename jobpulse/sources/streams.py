@@ -12,9 +12,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobpulse.schemas import MESSAGE_SCHEMA
 
+# Topic the event messages are published to.
+EVENT_TOPIC = "tracking_data"
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None
@@ -50,16 +54,33 @@ def message_stream(
 
 
 def write_messages(
-    messages: DataFrame, path: str | None = None, kafka_options: dict[str, str] | None = None
+    messages: DataFrame,
+    path: str | None = None,
+    kafka_options: dict[str, str] | None = None,
+    topic: str = EVENT_TOPIC,
 ) -> None:
     """Publish ``key``/``value`` messages to a Kafka topic (``kafka_options``
     with ``kafka.bootstrap.servers`` and ``topic``) or to a message folder."""
     if kafka_options:
-        writer = messages.write.format("kafka")
+        writer = messages.write.format("kafka").option("topic", topic)
         for key, value in kafka_options.items():
             writer = writer.option(key, value)
         writer.save()
         return
     if path is None:
         raise ValueError("give a message folder path or kafka_options")
-    messages.write.mode("errorifexists").parquet(path)
+    # A folder gets the columns a broker would add, so a message stream can
+    # read it back: one partition per task, increasing offsets, append time.
+    (
+        messages.select(
+            "key",
+            "value",
+            F.lit(topic).alias("topic"),
+            F.spark_partition_id().alias("partition"),
+            F.monotonically_increasing_id().alias("offset"),
+            F.current_timestamp().alias("timestamp"),
+            F.lit(1).alias("timestampType"),
+        )
+        .write.mode("errorifexists")
+        .parquet(path)
+    )

@@ -91,3 +91,19 @@ def test_continuous_sync_counts_late_and_replayed_events_once(spark, odd_tables,
         _stage(spark, parts, src, upto)
         jobs.continuous_sync(file_stream(spark, src, EVENT_SCHEMA, 1), job, staged, report, ck)
     _same(jobs.read_stream_report(spark, report), report_single_pass(tracking, job), REPORT_COLUMNS)
+
+
+def test_publish_then_ingest_gives_the_deduplicated_store(spark, odd_tables, workdir):
+    from jobpulse.operators.events import dedupe_events
+    from jobpulse.operators.messages import publish_events
+    from jobpulse.sources.streams import write_messages
+
+    tracking = spark.read.parquet(f"{odd_tables}/tracking.parquet")
+    folder = os.path.join(workdir, "messages")
+    write_messages(publish_events(tracking), path=folder)
+    store = os.path.join(workdir, "store")
+    jobs.ingest_messages(
+        message_stream(spark, path=folder), store, os.path.join(workdir, "quarantine"),
+        os.path.join(workdir, "ck"), arrival_period="day",
+    )
+    _same(jobs.read_store(spark, store), dedupe_events(tracking), EVENT_COLUMNS)
