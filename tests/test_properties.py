@@ -65,3 +65,43 @@ def test_variants_agree_on_total_counts(spark, odd_tables):
     single = rollups.report_single_pass(tracking, job).agg(*[F.sum(x).alias(x) for x in cols]).first()
     split = rollups.report_split(tracking, job).agg(*[F.sum(x).alias(x) for x in cols]).first()
     assert single == split
+
+
+FIELDS = ["create_time", "bid", "campaign_id", "custom_track", "group_id", "job_id", "publisher_id", "ts"]
+JSON_VALUES = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(-(2**64), 2**64),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=6),
+    st.dictionaries(st.sampled_from(["bid", "x"]), st.integers(0, 9), max_size=2),
+)
+
+
+def _payloads():
+    import json
+
+    obj = st.dictionaries(st.sampled_from(FIELDS + ["extra", "Bid"]), JSON_VALUES, max_size=6)
+    text = st.builds(lambda d, a: json.dumps(d, ensure_ascii=a), obj, st.booleans())
+    cut = st.builds(lambda t, n: t[: max(1, len(t) - n)], text, st.integers(1, 5))
+    raw = st.one_of(text, text, text, cut, st.sampled_from(["", "[1]", '"s"', "{}", "null"]))
+    return st.one_of(st.none(), raw.map(lambda t: t.encode("utf-8")))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_payloads(), min_size=1, max_size=150))
+def test_decoding_matches_json_rules(spark, payloads):
+    from jobpulse.functions.payload import decode_messages
+
+    # Payloads are generated for the test, not taken from a real stream.
+    df = spark.createDataFrame(
+        [(bytearray(p) if p is not None else None, i) for i, p in enumerate(payloads)], "value binary, i int"
+    )
+    got = {r["i"]: r for r in decode_messages(df, ["i"]).collect()}
+    for i, p in enumerate(payloads):
+        reason, fields = brute.classify(p)
+        row = got[i]
+        assert row["reason"] == reason, (p, row)
+        if reason is None or reason == "no_key":
+            for name in FIELDS:
+                assert row[name] == fields[name], (p, name, row[name], fields[name])
