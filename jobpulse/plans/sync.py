@@ -15,12 +15,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import ts_on_dates, utc_instant
+from jobpulse.functions.events import event_date_text, timeuuid_time, ts_on_dates, utc_instant
 from jobpulse.operators.cursor import latest_event_time, read_cursor, events_since
 from jobpulse.operators.events import dedupe_events
-from jobpulse.operators.merge import touched_dates, upsert_events
+from jobpulse.operators.merge import latest_writes, touched_dates, upsert_events
 from jobpulse.operators.rollups import report_single_pass, report_split
-from jobpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
+from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
 from jobpulse.sources.tables import (
     append_table,
     materialize,
@@ -169,3 +169,88 @@ def write_deduplicated(tracking: DataFrame, out_path: str) -> DataFrame:
     """Write the event store with replayed copies removed."""
     dedupe_events(tracking).write.mode("errorifexists").parquet(out_path)
     return tracking.sparkSession.read.parquet(out_path)
+
+
+# A store partitioned by the arrival day in each event id: every version of
+# an event lives in one partition, so merging a batch of writes rewrites
+# only the days its ids arrived on instead of the whole store.
+ARRIVAL_DAY = "arrival_day"
+PARTITIONED_STORE_SCHEMA = EVENT_SCHEMA + f", {ARRIVAL_DAY} STRING"
+
+
+def arrival_day(create_time: str = "create_time") -> Column:
+    """'yyyy-MM-dd' of the time in a version-1 UUID event id ('none' for other ids)."""
+    return F.coalesce(F.date_format(timeuuid_time(create_time), "yyyy-MM-dd"), F.lit("none"))
+
+
+def write_store_by_arrival(events: DataFrame, path: str) -> None:
+    """Load events into a store partitioned by arrival day, one row per
+    event id (stored copies are identical rows, so whole-row distinct)."""
+    (
+        events.select(*EVENT_COLUMNS)
+        .distinct()
+        .withColumn(ARRIVAL_DAY, arrival_day())
+        .write.mode("errorifexists")
+        .partitionBy(ARRIVAL_DAY)
+        .parquet(path)
+    )
+
+
+def read_store_by_arrival(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PARTITIONED_STORE_SCHEMA).parquet(path)
+
+
+def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFrame, work_dir: str) -> list[str]:
+    """Merge a batch of direct writes into a store partitioned by arrival
+    day, rewriting only the days the batch's ids arrived on.  Returns the
+    event dates the batch touched: those of the writes and of the rows they
+    replace.  Each touched day is replaced in one partition overwrite, after
+    the merged rows are staged, so a failed run leaves the store as it was
+    and a rerun gives the same store."""
+    winners = materialize(
+        latest_writes(writes).withColumn(ARRIVAL_DAY, arrival_day()), os.path.join(work_dir, "winners")
+    )
+    days = [r[ARRIVAL_DAY] for r in winners.select(ARRIVAL_DAY).distinct().collect()]
+    if not days:
+        return []
+    stored = read_store_by_arrival(spark, store_path).where(F.col(ARRIVAL_DAY).isin(days))
+    keys = winners.select("create_time")
+    replaced = stored.join(keys, "create_time", "left_semi").select("ts")
+    touched = (
+        replaced.unionByName(winners.select("ts"))
+        .select(event_date_text("ts").alias("dates"))
+        .where(F.col("dates").isNotNull())
+        .distinct()
+    )
+    dates = [r["dates"] for r in touched.collect()]
+    merged = (
+        stored.select(*EVENT_COLUMNS, ARRIVAL_DAY)
+        .distinct()
+        .join(keys, "create_time", "left_anti")
+        .unionByName(winners.select(*EVENT_COLUMNS, ARRIVAL_DAY))
+    )
+    replace_partitions(merged, store_path, ARRIVAL_DAY, days, os.path.join(work_dir, "merged"))
+    return dates
+
+
+def refresh_touched_dates_by_arrival(
+    spark: SparkSession,
+    store_path: str,
+    writes: DataFrame,
+    job: DataFrame,
+    report_path: str,
+    work_dir: str,
+    now: str,
+) -> DataFrame:
+    """``refresh_touched_dates`` for a store partitioned by arrival day: the
+    merge rewrites only the arrival days of the batch's ids, and the recount
+    reads the store through ``ts`` ranges pushed to the Parquet reader."""
+    dates = merge_writes_into_store(spark, store_path, writes, work_dir)
+    if not dates:
+        return empty_report(spark, stamped=False)
+    in_scope = read_store_by_arrival(spark, store_path).where(ts_on_dates(dates)).select(*EVENT_COLUMNS)
+    rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
+    replace_partitions(
+        rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, os.path.join(work_dir, "report_rows")
+    )
+    return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)
