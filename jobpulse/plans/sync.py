@@ -207,11 +207,12 @@ def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFr
     replace.  Each touched day is replaced in one partition overwrite, after
     the merged rows are staged, so a failed run leaves the store as it was
     and a rerun gives the same store."""
-    winners = materialize(
-        latest_writes(writes).withColumn(ARRIVAL_DAY, arrival_day()), os.path.join(work_dir, "winners")
-    )
+    # The batch is small next to the store; its winners are kept in memory
+    # for the four uses below rather than recomputed.
+    winners = latest_writes(writes).withColumn(ARRIVAL_DAY, arrival_day()).cache()
     days = [r[ARRIVAL_DAY] for r in winners.select(ARRIVAL_DAY).distinct().collect()]
     if not days:
+        winners.unpersist()
         return []
     stored = read_store_by_arrival(spark, store_path).where(F.col(ARRIVAL_DAY).isin(days))
     keys = winners.select("create_time")
@@ -230,6 +231,7 @@ def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFr
         .unionByName(winners.select(*EVENT_COLUMNS, ARRIVAL_DAY))
     )
     replace_partitions(merged, store_path, ARRIVAL_DAY, days, os.path.join(work_dir, "merged"))
+    winners.unpersist()
     return dates
 
 
