@@ -317,3 +317,45 @@ def read_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 def read_stream_report(spark: SparkSession, report_path: str) -> DataFrame:
     return read_report(spark, report_path).select(*REPORT_COLUMNS)
+
+
+def compact_staged_dates(spark: SparkSession, staged_path: str, dates: list[str], work_dir: str) -> None:
+    """Fold the per-batch folders of ``dates`` in a continuous-sync staging
+    table into one folder per date, replayed copies removed.
+
+    Run it for dates that no longer receive events.  The folded rows are
+    staged first; then one static-partition ``INSERT OVERWRITE`` per date
+    replaces all of that date's batch folders at once, through a temporary
+    external table over ``staged_path`` (dropping it keeps the files)."""
+    if not dates:
+        return
+    schema = EVENT_SCHEMA + ", dates STRING, batch_id BIGINT"
+    folded = materialize(
+        spark.read.schema(schema)
+        .parquet(staged_path)
+        .where(F.col("dates").isin(dates))
+        .select(*EVENT_COLUMNS, "dates")
+        .distinct(),
+        os.path.join(work_dir, f"folded-{uuid.uuid4().hex[:8]}"),
+    )
+    name = f"jobpulse_staged_{uuid.uuid4().hex}"
+    view = f"{name}_rows"
+    folded.createOrReplaceTempView(view)
+    spark.sql(
+        f"CREATE TABLE {name} ({EVENT_SCHEMA}, dates STRING, batch_id BIGINT) USING parquet "
+        f"PARTITIONED BY (dates, batch_id) LOCATION '{staged_path}'"
+    )
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        columns = ", ".join(f"`{c}`" for c in EVENT_COLUMNS)
+        for d in sorted(set(dates)):
+            literal = d.replace("'", "''")
+            spark.sql(
+                f"INSERT OVERWRITE {name} PARTITION (dates = '{literal}', batch_id) "
+                f"SELECT {columns}, CAST(-1 AS BIGINT) AS batch_id FROM {view} WHERE dates = '{literal}'"
+            )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(view)

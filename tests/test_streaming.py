@@ -107,3 +107,25 @@ def test_publish_then_ingest_gives_the_deduplicated_store(spark, odd_tables, wor
         os.path.join(workdir, "ck"), arrival_period="day",
     )
     _same(jobs.read_store(spark, store), dedupe_events(tracking), EVENT_COLUMNS)
+
+
+def test_compacting_staged_dates_keeps_the_report(spark, odd_tables, workdir):
+    tracking = spark.read.parquet(f"{odd_tables}/tracking.parquet")
+    job = spark.read.parquet(f"{odd_tables}/job.parquet")
+    parts = _split(tracking, os.path.join(workdir, "parts"), 2, "create_time")
+    parts.append(parts[0])
+    src = os.path.join(workdir, "src")
+    staged, report, ck = os.path.join(workdir, "staged"), os.path.join(workdir, "report"), os.path.join(workdir, "ck")
+    _stage(spark, parts, src, 3)
+    jobs.continuous_sync(file_stream(spark, src, EVENT_SCHEMA, 1), job, staged, report, ck)
+    schema = EVENT_SCHEMA + ", dates STRING, batch_id BIGINT"
+    before = spark.read.schema(schema).parquet(staged)
+    dates = sorted(r["dates"] for r in before.select("dates").distinct().collect())
+    assert before.select("batch_id").distinct().count() > 1
+    rows_before = normalized(tuple(r) for r in before.select(*EVENT_COLUMNS).distinct().collect())
+    jobs.compact_staged_dates(spark, staged, dates, os.path.join(workdir, "compact"))
+    after = spark.read.schema(schema).parquet(staged)
+    assert {r["batch_id"] for r in after.select("batch_id").distinct().collect()} == {-1}
+    assert normalized(tuple(r) for r in after.select(*EVENT_COLUMNS).collect()) == rows_before
+    for d in dates[:3]:
+        assert sorted(os.listdir(os.path.join(staged, f"dates={d}"))) == ["batch_id=-1"]
