@@ -198,3 +198,16 @@ def test_merge_into_store_by_arrival_equals_upsert(spark, odd_tables, workdir):
     assert normalized(tuple(r[c] for c in expected.columns) for r in out.collect()) == normalized(
         tuple(r) for r in expected.collect()
     )
+
+
+def test_late_event_before_cursor_is_never_loaded_by_the_cycle(spark, tracking, job, workdir):
+    late = spark.createDataFrame(
+        [("0000000e-0000-1000-8000-000000000000", "1", 10, "click", 100, 1, 1, "2024-01-01 11:30:00")],
+        TRACKING_SCHEMA,
+    )
+    path = _report(spark, os.path.join(workdir, "report"), "2024-01-01 12:00:00")
+    out = sync.incremental_sync(tracking.unionByName(late), job, path, os.path.join(workdir, "run"), "2024-01-02 00:00:00")
+    assert out.count() == 0
+    # The full rebuild counts it.
+    rebuilt = sync.full_rebuild_report(tracking.unionByName(late), job, path, "2024-01-02 00:00:00")
+    assert rebuilt.where("hours = 11 AND job_id = 1").first()["clicks"] == 1
