@@ -197,8 +197,9 @@ def similar_groups(
     similarity: tuple[int, int] = (4, 5),
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles (distinct ``width``-word
-    shingles, A-Z as a-z) and component_id, the least id among the documents
-    reachable over links of at least ``similarity`` (a fraction).
+    shingles, A-Z as a-z), component_id, the least id among the documents
+    reachable over links of at least ``similarity`` (a fraction), whether the
+    document is the one ``chosen`` for its group, and the text's hash.
 
     A text of fewer words than ``width`` is one shingle.  NULL and blank texts
     have none and stay alone.  Repeated rows are copies of each other; a NULL
@@ -268,16 +269,27 @@ def similar_groups(
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), f"{folder}/second")
 
-    whole = sketched.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
-    whole = whole.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    least = whole.where("n_shingles > 0").groupBy(F.col("root").alias("group")).agg(F.min("doc_id").alias("least"))
-    named_groups = whole.join(least, (F.col("root") == F.col("group")) & (F.col("n_shingles") > 0), "left")
-    return named_groups.select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    whole = sketched.select("doc_id", "text_key", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
+    whole = whole.select("doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    least = whole.where("n_shingles > 0").groupBy(F.col("root").alias("group")).agg(first.alias("first"))
+    grouped = whole.join(least, (F.col("root") == F.col("group")) & (F.col("n_shingles") > 0), "left")
+    alone = F.col("first").isNull()
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return grouped.select(
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
+        (alone | chosen).alias("chosen"),
+        "text_key",
+    )
 
 
-def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` with one document of each group: the one whose id names it.
-    Of rows that share that id, one stays."""
-    groups = similar_groups(docs, id_col=id_col, **settings)
-    chosen = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.dropDuplicates([id_col]).join(chosen, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """``docs`` with the one document of each group that names it.  Of rows
+    equal in id and text one stays; blank texts stay."""
+    groups = similar_groups(docs, id_col, text_col, **settings)
+    chosen = groups.where("chosen").select(F.col("text_key").alias("_of"), F.col("doc_id").alias("_id")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64(text_col))
+    kept = keyed.join(chosen, (F.col("_key") == F.col("_of")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
+    return kept.dropDuplicates(["_key", id_col]).select(*docs.columns)

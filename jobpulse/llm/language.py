@@ -116,12 +116,12 @@ def _predict(profiles: dict[str, np.ndarray], size: int):
         for batch in batches:
             found = [nearest_language(text.as_py(), lists, size) for text in batch.column("text")]
             added = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *added], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *added], ["row", "lang_pred", "score"])
 
     return run
 
 
-def identify_languages(
+def label_rows(
     docs: DataFrame,
     train: Column,
     id_col: str = "doc_id",
@@ -129,16 +129,22 @@ def identify_languages(
     lang_col: str = "lang",
     sample_texts: int = 1000,
     profile_size: int = 400,
+    keep: tuple[str, ...] | None = None,
 ) -> DataFrame:
-    """One row per document: doc_id, lang_pred and score (0 to 1).
+    """``row`` (the columns ``keep`` of ``docs``, or all), lang_pred and score
+    (0 to 1) for every document.
 
     Profiles come from the rows where ``train`` holds and text and language
     are known.  A text without letters, and any text if nothing could be
     learned, is ``und`` with score 0.  Equal scores go to the language first
-    by name.  Repeated rows are predicted alike; other columns are ignored.
-    An empty table gives no rows."""
+    by name.  Repeated rows are predicted alike.  An empty table gives no rows."""
     labelled = docs.where(train).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("pick"))
     profiles = learn_profiles(labelled, sample_texts, profile_size)
-    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    schema = StructType([named.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
+    named = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text_col).alias("text"))
+    schema = StructType([named.schema["row"]]).add("lang_pred", "string").add("score", "double")
     return named.mapInArrow(_predict(profiles, profile_size), schema)
+
+
+def identify_languages(docs: DataFrame, train: Column, id_col: str = "doc_id", **settings) -> DataFrame:
+    """doc_id, lang_pred and score of every document, as ``label_rows`` has them."""
+    return label_rows(docs, train, id_col, keep=(id_col,), **settings).select(F.col(f"row.{id_col}").alias("doc_id"), "lang_pred", "score")

@@ -26,10 +26,10 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from jobpulse.llm.words import WHITE_SPACE, mix, utf8_texts, word_hashes
 from jobpulse.sources.tables import materialize, run_dir
 
-DEPTH = 5
-RARE = 2e-5
+DEPTH = 6
+RARE = 5e-6
 # Least gain, in nats over the whole training text, of a retained context.
-GAIN = 50.0
+GAIN = 20.0
 # Weight of the shorter context's distribution, in observations.
 PRIOR = 4.0
 FREQUENT_WORD = 4e-6
