@@ -51,6 +51,9 @@ CLASS_WIDTH = 1.5
 # Blocks beyond the least number, so that sets with an empty block need not list it.
 SPARE = 1
 PARITY_WORDS = 4
+# Size of the bitmap that tells which texts are read again, whatever the input.
+# With far more candidates than bits it lets every text through.
+FILTER_BITS = 1 << 27
 
 
 class Plan:
@@ -120,6 +123,11 @@ class Plan:
         return np.unique(np.concatenate(found))
 
 
+def set_name(elements: np.ndarray) -> int:
+    """A hash of the whole set."""
+    return int(mix(elements).sum(dtype=np.uint64) ^ np.uint64(len(elements)))
+
+
 def _parity(elements: np.ndarray) -> np.ndarray:
     """A bitmap in which every element flips one bit: two sets differ in at
     least as many elements as their bitmaps differ in bits."""
@@ -141,34 +149,56 @@ def _sketches(width: int, num: int, den: int):
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 sets = [shingles(word_hashes(text), width) for text in utf8_texts(part.column("text"))]
-                ids = [int(mix(s).sum(dtype=np.uint64) ^ np.uint64(len(s))) for s in sets]
+                ids = [set_name(s) for s in sets]
                 bits = np.array([_parity(s) for s in sets], np.int64).reshape(len(sets), PARITY_WORDS)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"),
-                        part.column("text_key"),
+                        part.column("row_key"),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array(ids, np.uint64).view(np.int64)),
                         *[pa.array(bits[:, k]) for k in range(PARITY_WORDS)],
                         _long_lists([plan.keys(s) for s in sets]),
                     ],
-                    ["doc_id", "text_key", "n_shingles", "set_id", *[f"p{k}" for k in range(PARITY_WORDS)], "keys"],
+                    ["doc_id", "row_key", "n_shingles", "set_id", *[f"p{k}" for k in range(PARITY_WORDS)], "keys"],
                 )
 
     return run
 
 
-def _elements(width: int):
+def _elements(width: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks, seen = wanted.value, set()
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                sets = [shingles(word_hashes(text), width).tobytes() for text in utf8_texts(part.column("text"))]
-                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array(sets, pa.binary())], ["set_id", "elements"])
+            bits = batch.column("row_key").to_numpy().view(np.uint64) % np.uint64(len(marks) * 8)
+            hit = marks[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1
+            part = batch.filter(pa.array(hit.astype(bool)))
+            for start in range(0, part.num_rows, 1000):
+                ids, sets = [], []
+                for text in utf8_texts(part.slice(start, 1000).column("text")):
+                    elements = shingles(word_hashes(text), width)
+                    if (name := set_name(elements)) not in seen:
+                        seen.add(name)
+                        ids.append(name)
+                        sets.append(elements.tobytes())
+                columns = [pa.array(np.array(ids, np.uint64).view(np.int64)), pa.array(sets, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "elements"])
 
     return run
 
 
+def _marks(row_keys: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits in which the bit of each key is set."""
+    # FILTER_BITS is a power of two: the low bits are the remainder, also of negative keys.
+    bit = (F.col("row_key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("bit")
+    packed = row_keys.select(bit).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in packed.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toLocalIterator():
+        start = (row["bucket"] - 1) * len(row["bits"])
+        marks[start : start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
 def _similar(num: int, den: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +229,8 @@ def similar_groups(
     """One row per document: doc_id, n_shingles (distinct ``width``-word
     shingles, A-Z as a-z), component_id, the least id among the documents
     reachable over links of at least ``similarity`` (a fraction), whether the
-    document is the one ``chosen`` for its group, and the text's hash.
+    document is the one ``chosen`` for its group, and ``row_key``, the
+    hash of its id and text.
 
     A text of fewer words than ``width`` is one shingle.  NULL and blank texts
     have none and stay alone.  Repeated rows are copies of each other; a NULL
@@ -207,28 +238,29 @@ def similar_groups(
     ignored.  An empty table gives no rows."""
     num, den = similarity
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "jaccard_join")
-    named = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    named = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     meta = ["n_shingles", *[f"p{k}" for k in range(PARITY_WORDS)]]
     schema = StructType([named.schema["doc_id"]]).simpleString()[7:-1]
-    longs = ", ".join(f"{c} long" for c in ["text_key", "n_shingles", "set_id", *meta[1:]])
+    longs = ", ".join(f"{c} long" for c in ["row_key", "n_shingles", "set_id", *meta[1:]])
     sketched = named.mapInArrow(_sketches(width, num, den), f"{schema.replace(':', ' ')}, {longs}, keys array<long>")
     sketched = materialize(sketched, f"{folder}/sketches")
 
     # Copies count once from here on.
     keys = sketched.where("n_shingles > 0").select("set_id", "keys").dropDuplicates(["set_id"])
     keys = keys.select("set_id", F.explode("keys").alias("key"))
-    lists = keys.groupBy(F.col("key").alias("list")).agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last")
+    lists = keys.groupBy(F.col("key").alias("list")).agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n"))
+    lists = lists.where("n > 1").select("list", "hub")
     members = keys.join(lists, F.col("key") == F.col("list")).select("key", "hub", "set_id")
     members = materialize(members, f"{folder}/lists")
 
     wanted = members.select("set_id").distinct()
     sets = sketched.join(wanted, "set_id", "left_semi").groupBy("set_id")
-    sets = sets.agg(F.min(F.struct("doc_id", "text_key")).alias("one"), *[F.first(c).alias(c) for c in meta])
+    sets = sets.agg(F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in meta])
     sets = materialize(sets, f"{folder}/sets")
-    ones = sets.select("set_id", F.col("one.doc_id").alias("one_id"), F.col("one.text_key").alias("one_key"))
-    texts = named.join(ones, (F.col("text_key") == F.col("one_key")) & F.col("doc_id").eqNullSafe(F.col("one_id")))
-    elements = texts.select("set_id", "text").mapInArrow(_elements(width), "set_id long, elements binary")
-    elements = materialize(elements.dropDuplicates(["set_id"]), f"{folder}/elements")
+    # Only the texts marked in the bitmap are read into sets again; texts are never shuffled.
+    marks = spark.sparkContext.broadcast(_marks(sets))
+    elements = named.select("row_key", "text").mapInArrow(_elements(width, marks), "set_id long, elements binary")
+    elements = materialize(elements, f"{folder}/elements")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         held = pairs.join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("y")), "b")
@@ -269,19 +301,19 @@ def similar_groups(
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), f"{folder}/second")
 
-    whole = sketched.select("doc_id", "text_key", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
-    whole = whole.select("doc_id", "text_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    whole = sketched.select("doc_id", "row_key", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
+    whole = whole.select("doc_id", "row_key", "n_shingles", F.coalesce("root", "set_id").alias("root"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
     least = whole.where("n_shingles > 0").groupBy(F.col("root").alias("group")).agg(first.alias("first"))
     grouped = whole.join(least, (F.col("root") == F.col("group")) & (F.col("n_shingles") > 0), "left")
     alone = F.col("first").isNull()
-    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("row_key") == F.col("first.row_key"))
     return grouped.select(
         "doc_id",
         "n_shingles",
         F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
         (alone | chosen).alias("chosen"),
-        "text_key",
+        "row_key",
     )
 
 
@@ -289,7 +321,6 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """``docs`` with the one document of each group that names it.  Of rows
     equal in id and text one stays; blank texts stay."""
     groups = similar_groups(docs, id_col, text_col, **settings)
-    chosen = groups.where("chosen").select(F.col("text_key").alias("_of"), F.col("doc_id").alias("_id")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(text_col))
-    kept = keyed.join(chosen, (F.col("_key") == F.col("_of")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-    return kept.dropDuplicates(["_key", id_col]).select(*docs.columns)
+    chosen = groups.where("chosen").select(F.col("row_key").alias("_of")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
+    return keyed.join(chosen, F.col("_key") == F.col("_of"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
