@@ -48,8 +48,11 @@ from jobpulse.sources.tables import materialize, run_dir
 LIST_PRICE = 4
 # Each size class of heavy sets is so many times as wide as it is high.
 CLASS_WIDTH = 1.5
-# Blocks beyond the least number, so that sets with an empty block need not list it.
-SPARE = 1
+# So many times as many blocks as are listed: the least telling ones are left out.
+SPARE = 1.3
+# A shingle is common if this share of a chunk of documents, and of all, has it.
+COMMON = 0.002
+CHUNK_ROWS = 2000
 PARITY_WORDS = 4
 # Size of the bitmap that tells which texts are read again, whatever the input.
 # With far more candidates than bits it lets every text through.
@@ -88,10 +91,10 @@ class Plan:
             low = high
 
     def blocks(self, low: int, high: int) -> int:
-        """Blocks of the class of sizes low to high - 1, whose members also
-        meet larger partners."""
+        """Blocks to list in the class of sizes low to high - 1, whose members
+        also meet larger partners: one more than similar sets can differ in."""
         both = high - 1 + self.den * (high - 1) // self.num
-        return (self.den - self.num) * both // (self.num + self.den) + 1 + SPARE
+        return (self.den - self.num) * both // (self.num + self.den) + 1
 
     @lru_cache(maxsize=4096)
     def classes(self, n: int) -> list[tuple[int, int]]:
@@ -101,7 +104,11 @@ class Plan:
             return []
         return [(c[0], self.blocks(*c)) for c in sorted({self.size_class(low), self.size_class(n)})]
 
-    def keys(self, elements: np.ndarray) -> np.ndarray:
+    def keys(self, elements: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """The keys of a set.  Of a class's blocks, similar sets disagree in
+        fewer than ``listed``; so if each set lists that many, taken from the
+        front of one order that holds for all sets, they list one in common.
+        Blocks with most elements that are not ``common`` stand in front."""
         n, found = len(elements), []
         if not n:
             return elements
@@ -111,15 +118,18 @@ class Plan:
             for c in self.subset_sizes(n, self.light):
                 left_out = np.array(list(combinations(range(n), n - c)), np.intp).reshape(comb(n, c), n - c)
                 found.append(mix(whole - spread[left_out].sum(axis=1, dtype=np.uint64) + np.uint64(c)))
-        for low, blocks in self.classes(n):
-            block = (elements >> np.uint64(32)) % np.uint64(blocks)
+        telling = np.ones(n, np.int64)
+        if len(common):
+            telling -= common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements
+        for low, listed in self.classes(n):
+            blocks = int(SPARE * listed)
+            block = ((elements >> np.uint64(32)) % np.uint64(blocks)).astype(np.intp)
             sums = np.zeros(blocks, np.uint64)
-            np.add.at(sums, block.astype(np.intp), spread)
-            full = np.flatnonzero(sums)
-            # Enough filled blocks: one that agrees is among them.
-            use = full if blocks - len(full) <= SPARE else np.arange(blocks)
-            place = (np.uint64(low) << np.uint64(32)) + use.astype(np.uint64)
-            found.append(mix(sums[use] + mix(place + np.uint64(1))))
+            np.add.at(sums, block, spread)
+            place = (np.uint64(low) << np.uint64(32)) + np.arange(1, blocks + 1, dtype=np.uint64)
+            names = mix(sums + mix(place))
+            order = np.lexsort((names, -np.bincount(block, telling, blocks)))
+            found.append(names[order[:listed]])
         return np.unique(np.concatenate(found))
 
 
@@ -135,13 +145,54 @@ def _parity(elements: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def outline(elements: np.ndarray) -> np.ndarray:
+    """A parity bitmap of one to two bits per element.  Halves of it laid over
+    each other are the next smaller one."""
+    bits = 1 << max(6, len(elements).bit_length())
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.intp), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def outline_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """Elements in which two sets differ at least, by their outlines."""
+    if len(x) > len(y):
+        x, y = y, x
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _long_lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
     values = np.concatenate(parts) if parts else np.empty(0, np.uint64)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _sketches(width: int, num: int, den: int):
+def _shared_shingles(width: int):
+    """Shingles that many documents of a chunk have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, CHUNK_ROWS):
+                part = batch.slice(start, CHUNK_ROWS)
+                every = np.concatenate([shingles(word_hashes(text), width) for text in utf8_texts(part.column("text"))])
+                found, n = np.unique(every, return_counts=True)
+                often = n >= max(3, COMMON * part.num_rows)
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+    return run
+
+
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Shingles that at least about ``COMMON`` of all texts have.  Sets hold
+    few of them, so there are at most their mean size divided by COMMON."""
+    total = texts.count()
+    counted = texts.mapInArrow(_shared_shingles(width), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= max(3, COMMON * total)).select("shingle").toPandas()["shingle"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
+def _sketches(width: int, num: int, den: int, common):
     plan = Plan(num, den)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +209,10 @@ def _sketches(width: int, num: int, den: int):
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array(ids, np.uint64).view(np.int64)),
                         *[pa.array(bits[:, k]) for k in range(PARITY_WORDS)],
-                        _long_lists([plan.keys(s) for s in sets]),
+                        _long_lists([plan.keys(s, common.value) for s in sets]),
+                        pa.array([outline(s).tobytes() for s in sets], pa.binary()),
                     ],
-                    ["doc_id", "row_key", "n_shingles", "set_id", *[f"p{k}" for k in range(PARITY_WORDS)], "keys"],
+                    ["doc_id", "row_key", "n_shingles", "set_id", *[f"p{k}" for k in range(PARITY_WORDS)], "keys", "outline"],
                 )
 
     return run
@@ -199,6 +251,20 @@ def _marks(row_keys: DataFrame) -> np.ndarray:
     return marks
 
 
+def _alike(num: int, den: int):
+    """Pairs whose outlines allow similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y, both in zip(batch.column("x"), batch.column("y"), batch.column("both").to_pylist()):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y))
+                keep.append((num + den) * outline_difference(x, y) <= (den - num) * both)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _similar(num: int, den: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -242,7 +308,9 @@ def similar_groups(
     meta = ["n_shingles", *[f"p{k}" for k in range(PARITY_WORDS)]]
     schema = StructType([named.schema["doc_id"]]).simpleString()[7:-1]
     longs = ", ".join(f"{c} long" for c in ["row_key", "n_shingles", "set_id", *meta[1:]])
-    sketched = named.mapInArrow(_sketches(width, num, den), f"{schema.replace(':', ' ')}, {longs}, keys array<long>")
+    common = spark.sparkContext.broadcast(common_shingles(named.select("text"), width))
+    columns = f"{schema.replace(':', ' ')}, {longs}, keys array<long>, outline binary"
+    sketched = named.mapInArrow(_sketches(width, num, den, common), columns)
     sketched = materialize(sketched, f"{folder}/sketches")
 
     # Copies count once from here on.
@@ -255,25 +323,33 @@ def similar_groups(
 
     wanted = members.select("set_id").distinct()
     sets = sketched.join(wanted, "set_id", "left_semi").groupBy("set_id")
-    sets = sets.agg(F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in meta])
+    sets = sets.agg(F.min("row_key").alias("row_key"), *[F.first(c).alias(c) for c in [*meta, "outline"]])
     sets = materialize(sets, f"{folder}/sets")
-    # Only the texts marked in the bitmap are read into sets again; texts are never shuffled.
-    marks = spark.sparkContext.broadcast(_marks(sets))
-    elements = named.select("row_key", "text").mapInArrow(_elements(width, marks), "set_id long, elements binary")
-    elements = materialize(elements, f"{folder}/elements")
+
+    def with_both(pairs: DataFrame, held: DataFrame, what: str) -> DataFrame:
+        pairs = pairs.join(held.select(F.col("set_id").alias("b"), F.col(what).alias("y")), "b")
+        return pairs.join(held.select(F.col("set_id").alias("a"), F.col(what).alias("x")), "a")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        held = pairs.join(elements.select(F.col("set_id").alias("b"), F.col("elements").alias("y")), "b")
-        held = held.join(elements.select(F.col("set_id").alias("a"), F.col("elements").alias("x")), "a")
-        return materialize(held.select("a", "b", "x", "y").mapInArrow(_similar(num, den), "a long, b long"), f"{folder}/{name}")
+        """The pairs that are similar: by their outlines first, then exactly."""
+        near = with_both(pairs, sets, "outline").select("a", "b", "x", "y", "both").mapInArrow(_alike(num, den), "a long, b long")
+        near = materialize(near, f"{folder}/{name}-near")
+        # Only their texts, marked in a bitmap, are read into sets again; texts are never shuffled.
+        ends = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        marks = spark.sparkContext.broadcast(_marks(sets.join(ends, "set_id", "left_semi")))
+        elements = named.select("row_key", "text").mapInArrow(_elements(width, marks), "set_id long, elements binary")
+        elements = materialize(elements, f"{folder}/{name}-elements")
+        exact = with_both(near, elements, "elements").select("a", "b", "x", "y").mapInArrow(_similar(num, den), "a long, b long")
+        return materialize(exact, f"{folder}/{name}")
 
     info = sets.select("set_id", *meta)
+    both = (F.col("l.n_shingles") + F.col("r.n_shingles")).alias("both")
     stars = members.where("hub <> set_id").select("hub", "set_id").distinct()
     stars = (
         stars.join(info.alias("r"), "set_id")
         .join(info.withColumnRenamed("set_id", "hub").alias("l"), "hub")
         .where(_near(num, den))
-        .select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
+        .select(F.col("hub").alias("a"), F.col("set_id").alias("b"), both)
     )
     found = links(stars, "star-links")
     roots = connected_components(found, f"{folder}/first")
@@ -294,7 +370,7 @@ def similar_groups(
         .join(rest.alias("r"), "key")
         .where("l.root <> r.root AND (r.root = r.main OR l.set_id < r.set_id)")
         .where(_near(num, den))
-        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
+        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"), both)
         .distinct()
     )
     more = links(across, "cross-links")
