@@ -8,21 +8,24 @@ the session time zone: event times are zoneless UTC text and are handled as
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact event-time text: 'yyyy-MM-dd HH:mm:ss'.
-TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A plain signed decimal such as '1', '-0.10' or '+2.5' (after trimming).
-BID_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+BID_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-# Bids are summed exactly as decimals; sums widen to DECIMAL(34, 8).
-BID_TYPE = "decimal(24,8)"
+# Bids are summed exactly as decimals of up to 26 digits before the point and
+# 12 after it, which leaves their means 22 digits before it.
+BID_TYPE = "decimal(38,12)"
 
 # A version-1 UUID in 8-4-4-4-12 hexadecimal form.
 TIMEUUID_PATTERN = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 )
 
 # 100-ns ticks between the UUID epoch (1582-10-15) and the Unix epoch.
@@ -79,11 +82,17 @@ def event_date(ts: str | Column = "ts") -> Column:
 
 def ts_on_dates(dates: list[str], ts: str = "ts") -> Column:
     """True for a valid ``ts`` on one of ``dates`` ('yyyy-MM-dd').  Written as
-    text ranges on the stored column, so the Parquet reader can skip row
+    text ranges (neighbouring dates share one) on the stored column, so the Parquet reader can skip row
     groups whose ``ts`` statistics fall outside every range."""
-    cond = F.lit(False)
+    ranges: list[list[str]] = []
     for d in sorted(set(dates)):
-        cond = cond | ((F.col(ts) >= F.lit(d)) & (F.col(ts) < F.lit(d + "~")))
+        if ranges and dt.date.fromisoformat(d) - dt.date.fromisoformat(ranges[-1][1]) == dt.timedelta(days=1):
+            ranges[-1][1] = d
+        else:
+            ranges.append([d, d])
+    cond = F.lit(False)
+    for first, last in ranges:
+        cond = cond | ((F.col(ts) >= F.lit(first)) & (F.col(ts) < F.lit(last + "~")))
     return cond & valid_ts(ts)
 
 
@@ -155,17 +164,19 @@ def arrival_lag_seconds(create_time: str | Column = "create_time", ts: str | Col
 
 def mint_timeuuid(epoch_us: Column, node: Column) -> Column:
     """A version-1 UUID whose embedded time is ``epoch_us`` (microseconds since
-    1970) and whose 48-bit node field is ``node``; distinct nodes give
-    distinct ids."""
+    1970).  The number ``node``, from 0 to 2**62 - 1, fills the node field and
+    the 14 free bits before it, so distinct numbers give distinct ids."""
     ticks = epoch_us * F.lit(10) + F.lit(UUID_EPOCH_OFFSET_TICKS)
     hex15 = F.lower(F.lpad(F.hex(ticks), 15, "0"))
-    node_hex = F.lower(F.lpad(F.hex(node), 12, "0"))
+    node = node.cast("bigint")
+    sequence = F.shiftright(node, 48).bitwiseAND(F.lit(0x3FFF)) + F.lit(0x8000)
+    node_hex = F.lower(F.lpad(F.hex(node.bitwiseAND(F.lit((1 << 48) - 1))), 12, "0"))
     return F.concat_ws(
         "-",
         F.substring(hex15, 8, 8),
         F.substring(hex15, 4, 4),
         F.concat(F.lit("1"), F.substring(hex15, 1, 3)),
-        F.lit("8000"),
+        F.lower(F.hex(sequence)),
         node_hex,
     )
 

@@ -43,14 +43,27 @@ def _type_ok(t: Column, name: str, v: Column) -> Column:
     return absent_or_null | ok
 
 
+# An object or array that holds no other, and how deep values are unnested.
+_INNERMOST = r'[\{\[](?:[^\{\}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[\}\]]'
+_DEPTH = 8
+
+
+def _top_level(text: Column) -> Column:
+    """An object's text with the objects and arrays inside it blanked."""
+    inside = F.regexp_replace(text, r"^\s*\{", "")
+    for _ in range(_DEPTH):
+        inside = F.regexp_replace(inside, _INNERMOST, "0")
+    return inside
+
+
 def _field_value(name: str) -> Column:
     """The decoded value of one field, read from the parsed VARIANT.
 
     Text fields keep their text exactly.  A JSON number in a text field is
-    kept as written in the message: among the literals written after that
-    key anywhere in the text, the first equal to the parsed number is used
-    (which skips a same-named key nested deeper); only if none matches is
-    the number printed from its parsed value."""
+    kept as written in the message: of the literals written after that key,
+    the first equal to the parsed number is used.  If there are several, those
+    inside nested objects and arrays are left out first.  Only if none matches
+    is the number printed from its parsed value."""
     v = F.col("_v")
     if name in INT32_FIELDS:
         return F.try_variant_get(v, f"$.{name}", "int")
@@ -58,9 +71,12 @@ def _field_value(name: str) -> Column:
         return F.try_variant_get(v, f"$.{name}", "bigint")
     as_text = F.try_variant_get(v, f"$.{name}", "string")
     number = F.try_variant_get(v, f"$.{name}", "double")
-    candidates = F.regexp_extract_all(
-        F.col("_text"), F.lit('"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)
-    )
+
+    def literals(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit('"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+
+    everywhere = literals(F.col("_text"))
+    candidates = F.when(F.size(everywhere) > 1, literals(_top_level(F.col("_text")))).otherwise(everywhere)
     literal = F.try_element_at(F.filter(candidates, lambda c: c.try_cast("double") == number), F.lit(1))
     is_number = F.col(f"_t_{name}").rlike(_NUMBER_TYPES)
     return F.when(is_number, F.coalesce(literal, as_text)).otherwise(as_text)
@@ -81,12 +97,19 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
     repeated per field."""
     raw = F.col(value)
     text = raw.cast("string")
+    # The parser stops after the first value.  Followed by a mark of its own in
+    # an array, the text is one value only if the mark is the second.
+    mark = F.xxhash64(text)
+    whole = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
     parsed = messages.select(
         *keep,
         (raw.isNull() | (F.length(raw) == F.lit(0))).alias("_empty"),
-        F.try_parse_json(F.when(F.is_valid_utf8(text), text)).alias("_v"),
+        F.try_parse_json(F.when(F.is_valid_utf8(text), whole)).alias("_a"),
+        mark.alias("_mark"),
         text.alias("_text"),
     )
+    alone = F.try_variant_get("_a", "$[1]", "bigint") == F.col("_mark")
+    parsed = parsed.select(*keep, "_empty", F.when(alone, F.try_variant_get("_a", "$[0]", "variant")).alias("_v"), "_text")
     typed = parsed.select(
         *keep,
         "_empty",

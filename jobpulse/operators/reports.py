@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant
 from jobpulse.operators.events import distinct_events, timed_events
-from jobpulse.operators.joins import bounded_broadcast
 from jobpulse.schemas import CLICK, CONVERSION, GRAIN, QUALIFIED, STAMPED_REPORT_COLUMNS, UNQUALIFIED
 
 
@@ -160,7 +159,7 @@ def publisher_daily_summary(tracking: DataFrame, publisher: DataFrame) -> DataFr
     pubs = publisher.select(
         F.col("id").alias("publisher_id"), "publisher_name", "channel", F.lit(True).alias("_known")
     )
-    return per_pub.join(bounded_broadcast(pubs), "publisher_id", "left").select(
+    return per_pub.join(pubs, "publisher_id", "left").select(
         "dates",
         "publisher_id",
         "publisher_name",

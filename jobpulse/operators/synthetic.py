@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobpulse.functions.events import epoch_micros, format_ntz, mint_timeuuid, valid_ts
 from jobpulse.schemas import CLICK, CONVERSION, EVENT_COLUMNS, QUALIFIED, UNQUALIFIED
+from jobpulse.sources.tables import materialize, run_dir
 
 # Event type mix of generated traffic, as cumulative probabilities:
 # click 70%, conversion 10%, qualified 10%, unqualified 10%.
@@ -49,10 +50,20 @@ def load_test_shape(tracking: DataFrame) -> tuple[int, str, str]:
 
 
 def _indexed(values: DataFrame, column: str) -> DataFrame:
-    """Give a pool's rows the dense positions 0..n-1 (distributed: each
-    partition is numbered from the row counts of the ones before it)."""
-    rdd = values.select(column).rdd.zipWithIndex().map(lambda r: (r[1], r[0][0]))
-    return values.sparkSession.createDataFrame(rdd, f"pos BIGINT, {column} {dict(values.dtypes)[column]}")
+    """Give a pool's rows the positions 0..n-1 in the order of their values.
+
+    The sorted rows are stored once with their place in their partition; the
+    rows of the partitions before it are then added.  Spark knows the stored
+    table's size and broadcasts small pools."""
+    place = F.monotonically_increasing_id()
+    parts = values.select(column).orderBy(column).select(column, F.shiftright(place, 33).alias("part"), place.alias("place"))
+    stored = materialize(parts, f"{run_dir(values.sparkSession, 'pools')}/{column}")
+    before, shifts = 0, []
+    for row in stored.groupBy("part").count().orderBy("part").collect():
+        shifts += [F.lit(row["part"]), F.lit(before)]
+        before += row["count"]
+    shift = F.create_map(*shifts)[F.col("part")] if shifts else F.lit(0)
+    return stored.select((F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + shift).cast("bigint").alias("pos"), column)
 
 
 def _uniform(seed: int, stream: int) -> Column:

@@ -23,6 +23,8 @@ from jobpulse.operators.rollups import report_single_pass, report_split
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
 from jobpulse.sources.tables import (
     append_table,
+    has_flat_files,
+    has_folders,
     materialize,
     replace_partitions,
     replace_table,
@@ -51,10 +53,28 @@ def empty_report(spark: SparkSession, stamped: bool = True) -> DataFrame:
     return df if stamped else df.select(*REPORT_COLUMNS)
 
 
+def require_dated_report(spark: SparkSession, report_path: str) -> None:
+    """Refuse a report that is not laid out by date.  Spark would hide either
+    its flat files or its date folders from every later read."""
+    if has_flat_files(spark, report_path):
+        raise ValueError(f"{report_path} holds files outside its date folders; convert it with partition_report")
+
+
+def partition_report(spark: SparkSession, report_path: str) -> None:
+    """Lay a flat report out by date, which all jobs here expect.  A report
+    that already mixes both layouts is refused: its parts need a look first."""
+    if not has_flat_files(spark, report_path):
+        return
+    if has_folders(spark, report_path):
+        raise ValueError(f"{report_path} mixes flat files and date folders")
+    replace_table(read_report(spark, report_path), report_path, partition_by=["dates"])
+
+
 def append_report(rows: DataFrame, report_path: str, staging_path: str) -> DataFrame:
     """Stage ``rows`` once, append the staged rows to the report, and return them."""
+    require_dated_report(rows.sparkSession, report_path)
     staged = materialize(rows.select(*STAMPED_REPORT_COLUMNS), staging_path)
-    append_table(staged, report_path)
+    append_table(staged, report_path, partition_by=["dates"])
     return staged
 
 
@@ -121,8 +141,8 @@ def stamp_updated_at(report: DataFrame, now: str) -> DataFrame:
 
 def run_stamp_updated_at(spark: SparkSession, report_path: str, now: str) -> DataFrame:
     """Stamp the report table in place (a full copy is written, then swapped in)."""
-    report = spark.read.parquet(report_path)
-    replace_table(stamp_updated_at(report, now), report_path)
+    require_dated_report(spark, report_path)
+    replace_table(stamp_updated_at(read_report(spark, report_path), now), report_path, partition_by=["dates"])
     return read_report(spark, report_path)
 
 
@@ -161,6 +181,7 @@ def refresh_touched_dates(
     # The merged store holds one row per event id, so no de-duplication is needed.
     rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
     staging = os.path.join(run_dir(spark, "refresh_touched_dates"), "report_rows")
+    require_dated_report(spark, report_path)
     replace_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, staging)
     return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)
 
@@ -203,8 +224,8 @@ def read_store_by_arrival(spark: SparkSession, path: str) -> DataFrame:
 def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFrame, work_dir: str) -> list[str]:
     """Merge a batch of direct writes into a store partitioned by arrival
     day, rewriting only the days the batch's ids arrived on.  Returns the
-    event dates the batch touched: those of the writes and of the rows they
-    replace.  Each touched day is replaced in one partition overwrite, after
+    event dates the batch touched: those of all its writes and of the rows
+    they replace.  Each touched day is replaced in one partition overwrite, after
     the merged rows are staged, so a failed run leaves the store as it was
     and a rerun gives the same store."""
     # The batch is small next to the store; its winners are kept in memory
@@ -218,7 +239,7 @@ def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFr
     keys = winners.select("create_time")
     replaced = stored.join(keys, "create_time", "left_semi").select("ts")
     touched = (
-        replaced.unionByName(winners.select("ts"))
+        replaced.unionByName(writes.select("ts"))
         .select(event_date_text("ts").alias("dates"))
         .where(F.col("dates").isNotNull())
         .distinct()
@@ -247,6 +268,7 @@ def refresh_touched_dates_by_arrival(
     """``refresh_touched_dates`` for a store partitioned by arrival day: the
     merge rewrites only the arrival days of the batch's ids, and the recount
     reads the store through ``ts`` ranges pushed to the Parquet reader."""
+    require_dated_report(spark, report_path)
     dates = merge_writes_into_store(spark, store_path, writes, work_dir)
     if not dates:
         return empty_report(spark, stamped=False)

@@ -62,6 +62,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _contents(spark: SparkSession, path: str) -> list:
+    fs, hpath = _hadoop_fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return [x for x in found if x.getPath().getName()[0] not in "._"]
+
+
+def has_flat_files(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a file, or has data files beside its partitions."""
+    return any(x.isFile() for x in _contents(spark, path))
+
+
+def has_folders(spark: SparkSession, path: str) -> bool:
+    """Whether a table has partition folders."""
+    return any(x.isDirectory() for x in _contents(spark, path))
+
+
+def gathered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` with the rows of a partition brought together, so that a
+    partitioned write makes few files; Spark splits large partitions."""
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -77,7 +99,7 @@ def replace_table(
     spark = df.sparkSession
     token = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     staging = f"{path.rstrip('/')}.staging-{token}"
-    writer = df.write.mode("errorifexists")
+    writer = (gathered(df, partition_by) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
@@ -98,7 +120,7 @@ def replace_table(
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the Parquet table at ``path``."""
-    writer = df.write.mode("append")
+    writer = (gathered(df, partition_by) if partition_by else df).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -110,7 +132,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     Partitions ``df`` does not touch are left as they are, so rerunning the
     same write is harmless."""
     (
-        df.write.mode("overwrite")
+        gathered(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

@@ -82,6 +82,7 @@ def test_gate_on_empty_store(spark):
 
 def test_incremental_sync_appends_increment(spark, tracking, job, workdir):
     path = _report(spark, os.path.join(workdir, "report"), "2024-01-01 11:00:00")
+    sync.partition_report(spark, path)
     out = sync.incremental_sync(tracking, job, path, os.path.join(workdir, "run"), "2024-01-02 00:00:00")
     rows = out.collect()
     assert sum(r["clicks"] for r in rows) == 1  # only the 11:05 click of a known job
