@@ -10,6 +10,7 @@ fixed list."""
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,16 +127,17 @@ class Index:
                 agree, first, last = align(template, padded, band)
                 if agree >= least * len(template):
                     found.append((agree, agree / len(template), name, near + first - shift, near + last - shift))
+        # Sorted by place: a match can only overlap its neighbours there.
         chosen: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[2])):
-            if all(match[4] < other[3] or match[3] > other[4] for other in chosen):
-                chosen.append(match)
-        raw = np.frombuffer(text, np.uint8)
-
-        def characters(upto: int) -> int:
-            return int(np.count_nonzero((raw[:upto] & 0xC0) != 0x80))
-
-        return [(m[2], m[1], characters(starts[m[3]]), characters(ends[m[4]])) for m in sorted(chosen, key=lambda m: m[3])]
+            at = bisect(chosen, match[3], key=lambda m: m[3])
+            if (at == 0 or chosen[at - 1][4] < match[3]) and (at == len(chosen) or match[4] < chosen[at][3]):
+                chosen.insert(at, match)
+        if not chosen:
+            return []
+        # Characters before each byte.
+        place = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
+        return [(m[2], m[1], int(place[starts[m[3]]]), int(place[ends[m[4]]])) for m in chosen]
 
 
 def _scan(templates: dict[str, tuple[str, ...]], least: float):

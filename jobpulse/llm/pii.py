@@ -15,6 +15,7 @@ them; it is scored by joins and aggregates over pre-counted pairs."""
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,8 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOOSE = re.compile(r"[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]+|(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
+# Tried only where a word begins, or long texts without spaces would take forever.
+_LOOSE = re.compile(r"(?<![^\x20\x09-\x0D@])[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]+|(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 Span = tuple[int, int, int]  # place of the kind in KINDS, start, end
@@ -85,10 +87,12 @@ def fixed_forms(text: str) -> list[Span]:
 
 def loose_forms(text: str, known: list[Span]) -> list[Span]:
     """Strings that could be identifiers, apart from those already known."""
-    taken = sorted((s, e) for _, s, e in known)
-    found = []
+    taken = deque(sorted((s, e) for _, s, e in known))
+    found, covered = [], 0
     for m in _LOOSE.finditer(text):
-        if any(s < m.end() and m.start() < e for s, e in taken):
+        while taken and taken[0][0] < m.end():
+            covered = max(covered, taken.popleft()[1])
+        if m.start() < covered:
             continue
         digits = sum("0" <= c <= "9" for c in m[0])
         kinds = [0] if "@" in m[0] else [3] * (7 <= digits <= 15) + [2] * (13 <= digits <= 19)
