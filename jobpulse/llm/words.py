@@ -110,7 +110,9 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     joined = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         joined = joined * _BASE + hashes[k : len(hashes) - width + 1 + k]
-    return np.unique(mix(joined))
+    # Faster than np.unique on sets of this size.
+    joined = np.sort(mix(joined))
+    return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]
 
 
 def utf8_texts(column: pa.Array):
