@@ -38,7 +38,8 @@ def neighbour_graph(vectors: np.ndarray, links: int) -> np.ndarray:
         rows = slice(start, start + 500)
         away = squares - 2 * vectors[rows] @ vectors.T
         away[np.arange(len(away)), np.arange(start, start + len(away))] = np.inf
-        found.append(np.argpartition(away, links - 1, axis=1)[:, :links])
+        # A copy: a view would keep every distance's place in memory.
+        found.append(np.argpartition(away, links - 1, axis=1)[:, :links].copy())
     return np.concatenate(found)
 
 
