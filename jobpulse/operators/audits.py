@@ -9,7 +9,7 @@ contributions grouped once, rather than a full outer join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobpulse.functions.events import (
@@ -93,28 +93,26 @@ def orphan_references(tracking: DataFrame, job: DataFrame, publisher: DataFrame)
     """Job and publisher ids that events carry but the dimensions lack, with
     the number of events and the first and last valid event time.
 
-    Events are reduced to one row per id before the anti-join with the
-    dimension, so a hot id costs one row in the join, not a skewed partition."""
-    ev = distinct_events(tracking, ["job_id", "publisher_id", "ts"]).select(
-        "job_id", "publisher_id", F.when(valid_ts("ts"), F.col("ts")).alias("vts")
-    )
+    The store is read and de-duplicated once; each event then gives one row
+    per kind of id.  These are reduced to one row per id before the anti-join
+    with the dimensions, so a hot id costs one row in the join, not a skewed
+    partition."""
+    ev = distinct_events(tracking, ["job_id", "publisher_id", "ts"])
 
-    def orphans(kind: str, column: str, dim: DataFrame) -> DataFrame:
-        ids = dim.select(F.col("id").alias(column))
-        per_id = (
-            ev.where(F.col(column).isNotNull())
-            .groupBy(column)
-            .agg(
-                F.count(F.lit(1)).alias("events"),
-                F.min("vts").alias("first_ts"),
-                F.max("vts").alias("last_ts"),
-            )
-        )
-        return per_id.join(ids, column, "left_anti").select(
-            F.lit(kind).alias("kind"), F.col(column).alias("id"), "events", "first_ts", "last_ts"
-        )
+    def reference(kind: str, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("id"))
 
-    return orphans("job", "job_id", job).unionByName(orphans("publisher", "publisher_id", publisher))
+    named = ev.select(
+        F.inline(F.array(reference("job", "job_id"), reference("publisher", "publisher_id"))),
+        F.when(valid_ts("ts"), F.col("ts")).alias("vts"),
+    )
+    per_id = (
+        named.where(F.col("id").isNotNull())
+        .groupBy("kind", "id")
+        .agg(F.count(F.lit(1)).alias("events"), F.min("vts").alias("first_ts"), F.max("vts").alias("last_ts"))
+    )
+    known = job.select(F.lit("job").alias("kind"), "id").unionByName(publisher.select(F.lit("publisher").alias("kind"), "id"))
+    return per_id.join(known, ["kind", "id"], "left_anti")
 
 
 def _lagged_events(tracking: DataFrame) -> DataFrame:

@@ -99,11 +99,6 @@ def filter_event_type(tracking: DataFrame, event_type: str) -> DataFrame:
     return tracking.where(F.col("custom_track") == F.lit(event_type))
 
 
-def filter_since(tracking: DataFrame, watermark: str) -> DataFrame:
-    """Keep events whose valid ``ts`` is at or after ``watermark`` ('yyyy-MM-dd HH:mm:ss')."""
-    return tracking.where(valid_ts("ts") & (F.col("ts") >= F.lit(watermark)))
-
-
 def fill_null_keys(events: DataFrame, fill_click_bid: bool = True) -> DataFrame:
     """Replace NULL ids with 0 and, for clicks, a NULL bid with '0'."""
     out = events.fillna(0, subset=ID_COLUMNS)
@@ -122,22 +117,6 @@ def drop_null_date(events: DataFrame, column: str = "dates") -> DataFrame:
     return events.where(F.col(column).isNotNull())
 
 
-def report_projection(metrics: DataFrame) -> DataFrame:
-    """Rename per-type rollup columns to the report's names and order them."""
-    renames = {
-        "date": "dates",
-        "hour": "hours",
-        "conversions": "conversion",
-        "qualified": "qualified_application",
-        "unqualified": "disqualified_application",
-    }
-    out = metrics
-    for old, new in renames.items():
-        if old in out.columns and new not in out.columns:
-            out = out.withColumnRenamed(old, new)
-    return out
-
-
 def limit_rows(df: DataFrame, n: int, order_by: str = "create_time") -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a preview; the order makes
     it repeatable).  Spark plans it as a per-partition top-n, then a merge."""

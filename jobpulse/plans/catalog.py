@@ -373,7 +373,7 @@ def filter_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_since_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored events at or after the report's cursor: what the next sync cycle reads."""
     report_cursor = cursor.read_cursor(_t(spark, tables_dir, "hourly_report"))
-    return events_ops.filter_since(_t(spark, tables_dir, "tracking"), report_cursor)
+    return cursor.events_since(_t(spark, tables_dir, "tracking"), report_cursor)
 
 
 def fill_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

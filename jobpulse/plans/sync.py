@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ from jobpulse.operators.events import dedupe_events
 from jobpulse.operators.merge import latest_writes, touched_dates, upsert_events
 from jobpulse.operators.rollups import report_single_pass, report_split
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
+from jobpulse.sources.batch_plan import read_plan, record_plan
 from jobpulse.sources.tables import (
     append_table,
     has_flat_files,
     has_folders,
     materialize,
+    overwrite_partitions,
     replace_partitions,
     replace_table,
     run_dir,
@@ -225,9 +228,13 @@ def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFr
     """Merge a batch of direct writes into a store partitioned by arrival
     day, rewriting only the days the batch's ids arrived on.  Returns the
     event dates the batch touched: those of all its writes and of the rows
-    they replace.  Each touched day is replaced in one partition overwrite, after
-    the merged rows are staged, so a failed run leaves the store as it was
-    and a rerun gives the same store."""
+    they replace.  The merged rows are staged and recorded under ``work_dir``
+    before any day is replaced: rerun with the same ``work_dir``, a run that
+    stopped halfway finishes with the same rows and dates."""
+    plan_path = os.path.join(work_dir, "merge-plan")
+    if plan := read_plan(spark, plan_path):
+        overwrite_partitions(spark.read.schema(PARTITIONED_STORE_SCHEMA).parquet(plan["rows_path"]), store_path, [ARRIVAL_DAY])
+        return plan["dates"]
     # The batch is small next to the store; its winners are kept in memory
     # for the four uses below rather than recomputed.
     winners = latest_writes(writes).withColumn(ARRIVAL_DAY, arrival_day()).cache()
@@ -251,8 +258,12 @@ def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFr
         .join(keys, "create_time", "left_anti")
         .unionByName(winners.select(*EVENT_COLUMNS, ARRIVAL_DAY))
     )
-    replace_partitions(merged, store_path, ARRIVAL_DAY, days, os.path.join(work_dir, "merged"))
+    merged_path = os.path.join(work_dir, f"merged-{uuid.uuid4().hex[:8]}")
+    merged = materialize(merged, merged_path)
     winners.unpersist()
+    record_plan(spark, plan_path, dates, merged_path)
+    # Every day holds one of the batch's rows, so none is left to be emptied.
+    overwrite_partitions(merged, store_path, [ARRIVAL_DAY])
     return dates
 
 
@@ -274,7 +285,6 @@ def refresh_touched_dates_by_arrival(
         return empty_report(spark, stamped=False)
     in_scope = read_store_by_arrival(spark, store_path).where(ts_on_dates(dates)).select(*EVENT_COLUMNS)
     rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
-    replace_partitions(
-        rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, os.path.join(work_dir, "report_rows")
-    )
+    staging = os.path.join(work_dir, f"report-rows-{uuid.uuid4().hex[:8]}")
+    replace_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, staging)
     return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)

@@ -55,13 +55,6 @@ def read_jdbc_query(
     return reader.load()
 
 
-def read_job_companies(spark: SparkSession, url: str, **auth: str) -> DataFrame:
-    """The job dimension as (job_id, company_id, group_id, campaign_id)."""
-    return read_jdbc_query(
-        spark, url, "SELECT id AS job_id, company_id, group_id, campaign_id FROM job", **auth
-    )
-
-
 def write_jdbc(
     df: DataFrame,
     url: str,

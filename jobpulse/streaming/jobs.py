@@ -30,6 +30,7 @@ from jobpulse.operators.messages import VERSION_ORDER, classify_messages, latest
 from jobpulse.operators.rollups import report_single_pass
 from jobpulse.plans.sync import read_report, stamp, utc_now
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
+from jobpulse.sources.batch_plan import read_plan, record_plan
 from jobpulse.sources.tables import materialize, overwrite_partitions, path_exists, replace_partitions
 
 # Store rows are partitioned by the arrival time embedded in their event id,
@@ -104,8 +105,13 @@ def ingest_batch(
     with the stored versions of the same ids, and the affected arrival
     partitions (cut by ``arrival_period``) are replaced.  Returns the event
     dates whose content may have changed: those of the previous and of the
-    new winning versions."""
+    new winning versions.  A retried batch finishes what it had planned, so
+    it returns the same dates although the store has changed since."""
     spark = batch.sparkSession
+    plan_path = os.path.join(scratch_dir, f"batch={batch_id}-plan")
+    if plan := read_plan(spark, plan_path):
+        overwrite_partitions(spark.read.parquet(plan["rows_path"]), store_path, ["arrival_slot"])
+        return plan["dates"]
     classified = materialize(
         classify_messages(batch).select(
             *VERSION_ORDER, "value", "reason", *EVENT_COLUMNS
@@ -138,7 +144,8 @@ def ingest_batch(
     merged = latest_versions(
         stored.select(*VERSION_ORDER, *EVENT_COLUMNS).unionByName(incoming.drop("arrival_slot"))
     ).withColumn("arrival_slot", arrival)
-    merged = materialize(merged, _scratch(scratch_dir, batch_id, "merged"))
+    merged_path = _scratch(scratch_dir, batch_id, "merged")
+    merged = materialize(merged.select(*STORE_SCHEMA_COLUMNS), merged_path)
     touched = (
         previous.unionByName(incoming.select("ts"))
         .select(event_date_text("ts").alias("dates"))
@@ -146,7 +153,8 @@ def ingest_batch(
         .distinct()
     )
     dates = [r["dates"] for r in touched.collect()]
-    overwrite_partitions(merged.select(*STORE_SCHEMA_COLUMNS), store_path, ["arrival_slot"])
+    record_plan(spark, plan_path, dates, merged_path)
+    overwrite_partitions(merged, store_path, ["arrival_slot"])
     return dates
 
 
