@@ -63,8 +63,12 @@ def _add(kept: tuple[np.ndarray, np.ndarray], fresh: list[np.ndarray]) -> tuple[
     found, n = np.unique(np.concatenate(fresh), return_counts=True)
     if not len(kept[0]):
         return found, n
-    keys, place = np.unique(np.concatenate([kept[0], found]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([kept[1], n])).astype(np.int64)
+    keys = np.concatenate([kept[0], found])
+    # A stable sort merges two sorted runs in linear time.
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(np.concatenate([kept[1], n])[order], first)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +108,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Tree:
-    """``child[node, symbol]`` leads to the node whose context has one more
-    byte before; ``log10[node, symbol]`` holds the scores of the longest
+    """A node is the place of its row in two flat tables.  ``child[node +
+    symbol]`` leads to the node whose context has one more byte before, always
+    a later row; ``log10[node + symbol]`` holds the scores of the longest
     retained suffix of the node's context."""
 
     column: np.ndarray
@@ -117,13 +122,12 @@ class Tree:
         total = 0.0
         for code, length in _pieces(symbols(text)):
             seen = self.column[code]
-            node = np.zeros(length, np.int32)
-            ahead = np.zeros(length, np.int32)
+            node = ahead = np.zeros(length, np.int32)
             for back in range(1, DEPTH + 1):
-                ahead = self.child[ahead, seen[DEPTH - back : DEPTH - back + length]]
-                # Node 1 is the dead end: from there on the node stays.
-                node = np.where(ahead == 1, node, ahead)
-            total += float(self.log10[node, seen[DEPTH:]].sum(dtype=np.float64))
+                ahead = self.child.take(ahead + seen[DEPTH - back : DEPTH - back + length])
+                # The dead end comes before all contexts: from there on the node stays.
+                node = np.maximum(node, ahead)
+            total += float(self.log10.take(node + seen[DEPTH:]).sum(dtype=np.float64))
         return total
 
 
@@ -132,7 +136,7 @@ def grow_tree(contexts: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]], gai
     a context's latest byte is its lowest; the empty context is the root."""
     root = contexts.get(0, {}).get(0, (np.empty(0, np.int64), np.empty(0, np.int64)))
     used = np.union1d(root[0], [32, _END]).astype(np.int64)
-    column = np.full(256, len(used), np.int64)
+    column = np.full(256, len(used), np.int32)
     column[used] = np.arange(len(used))
     width = len(used) + 1  # the last stands for any byte never seen
     flat = np.full(width, 1 / 256)
@@ -158,7 +162,7 @@ def grow_tree(contexts: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]], gai
             smooth.append(own)
             scored.append(own if retained else scored[suffix])
             states += bool(retained)
-    return Tree(column, np.array(child), np.log10(np.array(scored)).astype(np.float32), states)
+    return Tree(column, np.concatenate(child) * np.int32(width), np.log10(np.concatenate(scored)).astype(np.float32), states)
 
 
 def _contexts(runs: DataFrame, total: int) -> dict:
