@@ -108,7 +108,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Tree:
-    """A node is the place of its row in two flat tables.  ``child[node +
+    """A node is the place of its row in two tables, both read flat.  ``child[node +
     symbol]`` leads to the node whose context has one more byte before, always
     a later row; ``log10[node + symbol]`` holds the scores of the longest
     retained suffix of the node's context."""
@@ -162,7 +162,7 @@ def grow_tree(contexts: dict[int, dict[int, tuple[np.ndarray, np.ndarray]]], gai
             smooth.append(own)
             scored.append(own if retained else scored[suffix])
             states += bool(retained)
-    return Tree(column, np.concatenate(child) * np.int32(width), np.log10(np.concatenate(scored)).astype(np.float32), states)
+    return Tree(column, np.array(child) * np.int32(width), np.log10(np.array(scored)).astype(np.float32), states)
 
 
 def _contexts(runs: DataFrame, total: int) -> dict:
