@@ -245,6 +245,23 @@ def report_grain_drift(report: DataFrame, tracking: DataFrame) -> DataFrame:
     )
 
 
+METRICS = ["clicks", "conversion", "qualified_application", "disqualified_application", "spend_hour"]
+
+
+def metric_corrections(report: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Per grain, what must be added to the report's sums (every row, NULL as
+    0) to equal the metrics of ``kpis``.  Grains that agree are left out; a
+    spend difference below 0.001 counts as none."""
+    sides = [
+        side.select(*GRAIN, *[(sign * F.coalesce(F.col(m), F.lit(0))).alias(m) for m in METRICS])
+        for side, sign in ((kpis, 1), (report, -1))
+    ]
+    missing = sides[0].unionByName(sides[1]).groupBy(*GRAIN).agg(*[F.sum(m).alias(m) for m in METRICS])
+    spend = F.when(F.abs("spend_hour") < 0.001, F.lit(0.0)).otherwise(F.col("spend_hour"))
+    missing = missing.withColumn("spend_hour", spend)
+    return missing.where(" OR ".join(f"{m} <> 0" for m in METRICS))
+
+
 def report_reconciliation(report: DataFrame, tracking: DataFrame) -> DataFrame:
     """Per date: the report's appended totals (every row, NULL as 0) beside a
     recount from stored events, and whether all three pairs agree."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant
+from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant, valid_ts
 from jobpulse.operators.events import distinct_events, timed_events
 from jobpulse.schemas import CLICK, CONVERSION, GRAIN, QUALIFIED, STAMPED_REPORT_COLUMNS, UNQUALIFIED
 
@@ -314,6 +314,55 @@ def activity_trend(report: DataFrame, period: str = "hour") -> DataFrame:
     return _with_change(series)
 
 
+def ad_schedule_profile(report: DataFrame, job: DataFrame) -> DataFrame:
+    """At which weekday (1 is Monday) and hour each job category draws clicks
+    and qualified applications, and at what cost.
+
+    Rates are per day: the dates of that weekday in the report, whatever their
+    category or hour.  Rows without an hour or a real date are left out.  The
+    report is summed per job before categories are joined."""
+    kept = report.where(F.col("hours").isNotNull() & valid_ts(F.concat("dates", F.lit(" 00:00:00"))))
+    kept = kept.withColumn("weekday", F.weekday(F.to_date("dates")) + 1)
+    days = kept.select("weekday", "dates").distinct().groupBy("weekday").agg(F.count(F.lit(1)).alias("days"))
+    per_job = kept.groupBy("job_id", "weekday", "hours").agg(
+        F.sum(_z("clicks")).alias("clicks"), F.sum(_z("qualified_application")).alias("qualified"), F.sum(_z("spend_hour")).alias("spend")
+    )
+    categories = job.select(F.col("id").alias("job_id"), "category")
+    profile = per_job.join(categories, "job_id", "left").groupBy("category", "weekday", "hours")
+    profile = profile.agg(*[F.sum(c).alias(c) for c in ("clicks", "qualified", "spend")])
+    return profile.join(days, "weekday").select(
+        "category",
+        "weekday",
+        "hours",
+        "days",
+        F.col("clicks").cast("bigint").alias("clicks"),
+        F.col("qualified").cast("bigint").alias("qualified"),
+        F.col("spend").cast("double").alias("spend"),
+        (F.col("clicks") / F.col("days")).cast("double").alias("clicks_per_day"),
+        (F.col("qualified") / F.col("days")).cast("double").alias("qualified_per_day"),
+        F.try_divide(F.col("spend"), F.col("qualified")).cast("double").alias("cost_per_qualified"),
+    )
+
+
+AD_SCHEDULE_PROFILE_DUCKDB = r"""
+WITH kept AS (
+    SELECT r.*, isodow(CAST(r.dates AS DATE)) AS weekday
+    FROM (SELECT * FROM hourly_report
+          WHERE hours IS NOT NULL AND regexp_full_match(dates, '\d{4}-\d\d-\d\d')
+            AND try_cast(dates AS DATE) IS NOT NULL) r),
+days AS (SELECT weekday, count(DISTINCT dates) AS days FROM kept GROUP BY weekday),
+summed AS (
+    SELECT j.category, k.weekday, k.hours, CAST(sum(coalesce(clicks, 0)) AS BIGINT) AS clicks,
+           CAST(sum(coalesce(qualified_application, 0)) AS BIGINT) AS qualified,
+           CAST(sum(coalesce(spend_hour, 0)) AS DOUBLE) AS spend
+    FROM kept k LEFT JOIN job j ON j.id = k.job_id GROUP BY ALL)
+SELECT category, CAST(weekday AS INTEGER) AS weekday, hours, days, clicks, qualified, spend,
+       clicks / days AS clicks_per_day, qualified / days AS qualified_per_day,
+       spend / nullif(qualified, 0) AS cost_per_qualified
+FROM summed JOIN days USING (weekday)
+"""
+
+
 def report_compaction(report: DataFrame) -> DataFrame:
     """One row per grain from the report's partial appended rows, exact
     repeats dropped: summed counts and spend (NULL if all NULL), cost per

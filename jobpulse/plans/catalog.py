@@ -29,12 +29,13 @@ from jobpulse.functions.events import mint_timeuuid as mint
 from jobpulse.functions.payload import decode_payload as decode_messages
 from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic
 from jobpulse.operators import events as events_ops
+from jobpulse.operators.enrichment import enriched_events as enriched
 from jobpulse.operators.merge import write_conflicts as conflicts
 from jobpulse.plans import sync
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from jobpulse.sources.event_store import read_event_store
 from jobpulse.sources.streams import file_stream, message_stream, write_messages
-from jobpulse.sources.tables import read_table, run_dir, table_path
+from jobpulse.sources.tables import materialize, read_table, run_dir, table_path
 from jobpulse.streaming import jobs as streams
 
 # Seed of the generated load-test table.
@@ -220,6 +221,16 @@ def report_retry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.report_retry_duplicates(_t(spark, tables_dir, "hourly_report"))
 
 
+def ad_schedule_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.ad_schedule_profile(_t(spark, tables_dir, "hourly_report"), _t(spark, tables_dir, "job"))
+
+
+def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the enriched event table and return it."""
+    tables = [_t(spark, tables_dir, name) for name in ("tracking", "job", "company", "master_publisher")]
+    return materialize(enriched(*tables), os.path.join(run_dir(spark, "enriched_events"), "events"))
+
+
 def report_grain_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.report_grain_drift(_t(spark, tables_dir, "hourly_report"), _t(spark, tables_dir, "tracking"))
 

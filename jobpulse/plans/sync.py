@@ -16,11 +16,12 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import event_date_text, timeuuid_time, ts_on_dates, utc_instant
+from jobpulse.functions.events import event_date_text, timeuuid_time, ts_on_dates, utc_instant, valid_ts
+from jobpulse.operators.audits import metric_corrections
 from jobpulse.operators.cursor import latest_event_time, read_cursor, events_since
 from jobpulse.operators.events import dedupe_events
 from jobpulse.operators.merge import latest_writes, touched_dates, upsert_events
-from jobpulse.operators.rollups import report_single_pass, report_split
+from jobpulse.operators.rollups import enrich_company, hourly_kpis, report_single_pass, report_split, tag_source
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
 from jobpulse.sources.batch_plan import read_plan, record_plan
 from jobpulse.sources.tables import (
@@ -119,6 +120,21 @@ def incremental_sync(
     return append_report(rows, report_path, os.path.join(work_dir, "increment"))
 
 
+def correct_report(tracking: DataFrame, job: DataFrame, report_path: str, work_dir: str) -> DataFrame:
+    """Append rows, possibly negative, that bring the report's sums to those of
+    the stored events before its cursor: late, lost and doubled counts are
+    mended without rewriting a row.
+
+    The new rows carry the cursor as their time, so the next sync reads what it
+    would have read anyway, and a second run finds nothing to correct."""
+    report = read_report(tracking.sparkSession, report_path)
+    cursor = read_cursor(report)
+    before = tracking.where((F.col("ts") < F.lit(cursor)) & valid_ts("ts"))
+    rows = enrich_company(metric_corrections(report, hourly_kpis(before)), job)
+    rows = tag_source(rows).withColumn("bid_set", F.lit(None).cast("double")).withColumn("updated_at", stamp(cursor))
+    return append_report(rows, report_path, os.path.join(work_dir, "corrections"))
+
+
 def full_rebuild_report(
     tracking: DataFrame, job: DataFrame, report_path: str, now: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from jobpulse.operators import audits, events, merge, reports, rollups, synthetic
+from jobpulse.operators import audits, enrichment, events, merge, reports, rollups, synthetic
 from tests.helpers import assert_same_rows, duck_rows
 
 
@@ -94,6 +94,14 @@ CASES = {
         lambda s, d: reports.cost_efficiency(_t(s, d, "hourly_report")),
         reports.COST_EFFICIENCY_DUCKDB,
     ),
+    "ad_schedule_profile": (
+        lambda s, d: reports.ad_schedule_profile(_t(s, d, "hourly_report"), _t(s, d, "job")),
+        reports.AD_SCHEDULE_PROFILE_DUCKDB,
+    ),
+    "enriched_events": (
+        lambda s, d: enrichment.enriched_events(*[_t(s, d, name) for name in ("tracking", "job", "company", "master_publisher")]),
+        enrichment.ENRICHED_EVENTS_DUCKDB,
+    ),
     "dedupe_events": (lambda s, d: events.dedupe_events(_t(s, d, "tracking")), None),
     "upsert_events": (
         lambda s, d: merge.upsert_events(_t(s, d, "tracking"), _t(s, d, "tracking_writes")),
