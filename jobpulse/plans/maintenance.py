@@ -30,6 +30,16 @@ def sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def correct_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append rows that bring the report's sums to the stored events."""
+    return sync.correct_report(
+        read_table(spark, tables_dir, "tracking"),
+        read_table(spark, tables_dir, "job"),
+        table_path(tables_dir, "hourly_report"),
+        run_dir(spark, "correct_report"),
+    )
+
+
 def rebuild_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the report by one made from all stored events."""
     return sync.full_rebuild_report(
