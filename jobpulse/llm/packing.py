@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -27,6 +28,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 GROUP = 64
 END_ID = 0
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken gives up on a run of white space about ten times as long.
+_LONG_BLANK = 100_000
 _encoders: dict[int, Callable[[str], list[int]]] = {}
 
 
@@ -41,7 +44,15 @@ def _byte_symbols() -> dict[str, int]:
 def encoder(definition: str) -> Callable[[str], list[int]]:
     """The encoder of a tokenizer file's text.  A plain byte-level BPE whose
     merges stand in the order of their ids runs in ``tiktoken``, several times
-    as fast with the same ids; any other in ``tokenizers``."""
+    as fast with the same ids; any other in ``tokenizers``, and so do texts that
+    name an added token or hold a very long run of white space."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+
+    def whole(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     spec = json.loads(definition)
     model, before = spec["model"], spec.get("pre_tokenizer") or {}
     vocabulary = model.get("vocab", {})
@@ -51,15 +62,16 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
     if plain and not spec.get("normalizer") and merged == sorted(merged):
         import tiktoken
 
-        special = {t["content"] for t in spec.get("added_tokens", [])}
+        added = {t["content"] for t in spec.get("added_tokens", [])}
         symbols = _byte_symbols()
-        ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-        return tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    from tokenizers import Tokenizer
+        ranks = {bytes(symbols[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+        fast = tiktoken.Encoding("packing", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda text: whole(text) if any(t in text for t in added) or _long_blank(text) else fast(text)
+    return whole
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+def _long_blank(text: str) -> bool:
+    return len(text) > _LONG_BLANK and any(m.end() - m.start() > _LONG_BLANK for m in re.finditer(r"\s+", text))
 
 
 def difference(sizes: list[int], windows: int) -> list[list[int]]:

@@ -182,6 +182,18 @@ def test_every_id_is_packed_once(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_added_tokens_and_long_blanks_have_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = packing.encoder(file.read())
+    # Made-up texts.
+    texts = ["end <|endoftext|> start", "<|endoftext|>", "a" + " " * 1_200_000 + "b", "a" + "\n" * 1_200_000, "plain text"]
+    for text in texts:
+        assert encode(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_differencing_balances():
     sizes = np.random.default_rng(1).integers(1, 1000, 400).tolist()
     held = packing.difference(sizes, 16)
