@@ -7,7 +7,8 @@ instances is scored in turns.  A pattern is as good as the share of its word's
 occurrences in the whole corpus that stand beside a trusted instance; an
 instance is as good as the patterns it occurs in.  Loosely formed identifiers
 (a number without its plus sign, an address with odd characters) that enough
-good patterns point at are reported too.
+good patterns point at are reported too.  Punctuation is no part of a word, both
+beside identifiers and where the corpus is counted.
 
 Texts are read once.  The graph holds only identifiers and the words beside
 them; it is scored by joins and aggregates over pre-counted pairs."""
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
+from ipaddress import IPv6Address
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobpulse.llm.words import utf8_texts, word_hashes
+from jobpulse.llm.words import located_words, utf8_texts
 from jobpulse.sources.tables import materialize, run_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -40,7 +42,12 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Tried only where a word begins, or long texts without spaces would take forever.
 _LOOSE = re.compile(r"(?<![^\x20\x09-\x0D@])[^\x20\x09-\x0D@]++@[^\x20\x09-\x0D@]+|(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9])")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Four numbers with other marks than single dots between them, or groups with colons.
+_LOOSE_IP = re.compile(
+    r"(?<![0-9])[0-9]{1,3}(?:(?: ?[.,] ?|\[\.\]|\(\.\)|-)[0-9]{1,3}){3}(?![0-9])"
+    r"|(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![0-9A-Za-z:])"
+)
+_IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 Span = tuple[int, int, int]  # place of the kind in KINDS, start, end
 
@@ -85,30 +92,47 @@ def fixed_forms(text: str) -> list[Span]:
     return found
 
 
+def _ip(text: str) -> bool:
+    """Whether a match of ``_LOOSE_IP`` can be an address."""
+    if ":" not in text:
+        return all(_byte(part) for part in re.findall("[0-9]+", text))
+    try:
+        return int(IPv6Address(text)) > 0
+    except ValueError:
+        return False
+
+
 def loose_forms(text: str, known: list[Span]) -> list[Span]:
     """Strings that could be identifiers, apart from those already known."""
-    taken = deque(sorted((s, e) for _, s, e in known))
-    found, covered = [], 0
-    for m in _LOOSE.finditer(text):
-        while taken and taken[0][0] < m.end():
-            covered = max(covered, taken.popleft()[1])
-        if m.start() < covered:
-            continue
-        digits = sum("0" <= c <= "9" for c in m[0])
-        kinds = [0] if "@" in m[0] else [3] * (7 <= digits <= 15) + [2] * (13 <= digits <= 19)
-        found += [(kind, *m.span()) for kind in kinds]
+    found = []
+    for form in (_LOOSE, _LOOSE_IP):
+        taken, covered = deque(sorted((s, e) for _, s, e in known)), 0
+        for m in form.finditer(text):
+            while taken and taken[0][0] < m.end():
+                covered = max(covered, taken.popleft()[1])
+            if m.start() < covered:
+                continue
+            if form is _LOOSE_IP:
+                kinds = [1] * _ip(m[0])
+            else:
+                digits = sum("0" <= c <= "9" for c in m[0])
+                kinds = [0] if "@" in m[0] else [3] * (7 <= digits <= 15) + [2] * (13 <= digits <= 19)
+            found += [(kind, *m.span()) for kind in kinds]
     return found
 
 
-def _beside(text: str, start: int, end: int) -> tuple[str, str]:
-    """The words before and after a span, up to 40 characters each."""
-    before = _WORD.findall(text[max(0, start - 41) : start])
-    after = _WORD.search(text[end : end + 41])
-    return (before[-1] if before else ""), (after[0] if after else "")
-
-
-def _hash(word: str) -> int | None:
-    return int(word_hashes(word.encode("utf-8", "replace")).view(np.int64)[0]) if word else None
+def _beside(raw: memoryview, located: tuple[np.ndarray, np.ndarray, np.ndarray], spans: list[Span]) -> Iterator[tuple[int | None, int | None]]:
+    """The hashes of the last whole word before and the first after each span."""
+    hashes, starts, ends = located
+    data = np.frombuffer(raw, np.uint8)
+    # The byte at which each character begins.
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    edges = places[np.array([s[1:] for s in spans])]
+    before = np.searchsorted(ends, edges[:, 0], "right") - 1
+    after = np.searchsorted(starts, edges[:, 1])
+    words = hashes.view(np.int64)
+    for i, k in zip(before.tolist(), after.tolist()):
+        yield (int(words[i]) if i >= 0 else None), (int(words[k]) if k < len(words) else None)
 
 
 _SPAN = "struct<kind:int, begin:long, end:long>"
@@ -130,14 +154,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = text or ""
                 base = fixed_forms(text)
                 spans.append([dict(zip(("kind", "begin", "end"), s)) for s in base])
-                own = []
-                for seed, found in ((True, base), (False, loose_forms(text, base))):
-                    for kind, start, end in found:
-                        before, after = map(_hash, _beside(text, start, end))
-                        row = {"kind": kind, "begin": start, "end": end, "seed": seed, "value": text[start:end]}
+                located, own = located_words(raw, True, _IS_WORD), []
+                if found := base + loose_forms(text, base):
+                    for i, ((kind, start, end), (before, after)) in enumerate(zip(found, _beside(raw, located, found))):
+                        row = {"kind": kind, "begin": start, "end": end, "seed": i < len(base), "value": text[start:end]}
                         own.append(row | {"before": before, "after": after})
                 mentions.append(own)
-                words.append(word_hashes(raw))
+                words.append(located[0])
             counted, n = np.unique(np.concatenate(words).view(np.int64), return_counts=True)
             lists = [pa.array([x] + [[]] * (part.num_rows - 1), pa.list_(pa.int64())) for x in (counted, n)]
             yield pa.RecordBatch.from_arrays(

@@ -237,6 +237,16 @@ def test_identifiers_in_usual_forms_and_by_context(spark, none):
     assert pii.personal_data(none).count() == 0
 
 
+def test_punctuation_beside_identifiers_is_no_pattern(spark):
+    # Made-up numbers and addresses.
+    rows = [(i, f"office{i} +1 555 123 {4000 + i}, room{i} and host 10.0.0.{i}", "en", "a", 0) for i in range(12)]
+    rows += [(50, "the war of 1939-1945, and after", "en", "a", 0), (51, "a stand-alone , here , and , there", "en", "a", 0)]
+    rows += [(52, "at host 10[.]0[.]0[.]77", "en", "a", 0), (53, "é host: 2001:db8::7 is up", "en", "a", 0), (54, "time 12:30:45 or 10-0-0-9", "en", "a", 0)]
+    got = {r.doc_id: [(s.kind, s.begin, s.end) for s in r.more] for r in pii.personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[50] == [] and got[54] == []
+    assert got[52] == [(1, 8, 23)] and got[53] == [(1, 8, 19)]
+
+
 def test_reworded_license_notice(spark, none):
     text = "é intro\nLicensed under the  APACHE license, version 2.0!\nmore. Permission is hereby granted, free of charge, to any person"
     rows = [(1, text, None, None, 0), (2, None, None, None, 0), (3, "a license to drive", None, None, 0)]
