@@ -5,13 +5,17 @@ neighbouring k-gram hashes the least is kept.  An inverted index leads from
 these fingerprints to templates.  A text's k-grams are looked up in it; where
 they hit, the template is aligned with the words around the hit within a band,
 and the match is reported with how much of the template it covers and where it
-stands.  Texts are read in parallel and as a whole; the templates are a short
-fixed list."""
+stands.  Full licence texts are too long for that: their k-grams are chained in
+the order of the template instead.  Words that tell licences apart, such as
+name and version, must agree exactly.  Texts are read in parallel and as a
+whole; the templates are a short fixed list."""
 
 from __future__ import annotations
 
-from bisect import bisect
+import re
+from bisect import bisect, bisect_left
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +26,96 @@ from jobpulse.llm.words import located_words, mix, utf8_texts
 
 GRAM = 3
 WINDOW = 2
+# Templates of more words are chained, not aligned.
+LONG = 100
 
-# Notices as their licences word them.
+# Notices as their licences word them.  What stands in braces must occur in a
+# match word for word, or else one of the forms after a bar.
 TEMPLATES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
-        " with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the {Apache} License, Version {2.0|v2.0|version 2|v2}.",
+        "Licensed under the {Apache} License, Version {2.0|v2.0|version 2|v2} (the \"License\"); you may not use this file except in"
+        " compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     "MIT": (
-        "Released under the MIT License.",
+        "Released under the {MIT} License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
         " Software, and to permit persons to whom the Software is furnished to do so",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
-    ),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
     ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "Licensed under CC BY 4.0."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, {provided that the above copyright notice} and this permission notice appear in all copies.",
+    ),
+}
+for _version in ("1.1", "2.0"):
+    TEMPLATES[f"MPL-{_version}"] = (
+        f"Licensed under the {{Mozilla}} Public License, Version {{{_version}|v{_version}}}.",
+        f"This Source Code Form is subject to the terms of the {{Mozilla}} Public License, v. {{{_version}|v{_version}}}.",
+    )
+for _short, _name, _form in (
+    ("GPL-2.0", "GNU General Public License", "version 2|v2"),
+    ("GPL-3.0", "GNU General Public License", "version 3|v3"),
+    ("LGPL-2.0", "GNU Library General Public License", "version 2|v2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "version 2.1|v2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "version 3|v3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "version 3|v3"),
+):
+    TEMPLATES[_short] = (
+        f"This work is licensed under the {{{_name}}}, {{{_form}}}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {{{_name}}} as"
+        f" published by the Free Software Foundation, either {{{_form}}} of the License, or (at your option) any later version.",
+    )
+for _short, _name in (
+    ("BY", "Attribution"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+):
+    for _version, _scope in (("3.0", "Unported"), ("4.0", "International")):
+        TEMPLATES[f"CC-{_short}-{_version}"] = (
+            f"This work is licensed under a Creative Commons {{{_name} {_version}}} {_scope} License.",
+            f"Licensed under {{CC {_short} {_version}}}.",
+        )
+
+# Licences with their full text in ``license_texts``, and the words in it that
+# no other licence has.
+FULL_TEXTS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSD-2-Clause": "",
+    "BSD-3-Clause": "Neither the name",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "ISC": "provided that the above copyright notice",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MIT": "",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
 }
 
+
+def all_templates() -> dict[str, tuple[str, ...]]:
+    """``TEMPLATES`` and the full texts."""
+    found = dict(TEMPLATES)
+    for name, own in FULL_TEXTS.items():
+        text = re.sub("[{}]", " ", (Path(__file__).parent / "license_texts" / f"{name}.txt").read_text(encoding="utf-8"))
+        if own:
+            text = re.sub(r"\s+".join(map(re.escape, own.split())), r"{\g<0>}", text, count=1, flags=re.IGNORECASE)
+        found[name] = (*found.get(name, ()), text)
+    return found
+
+
 # Punctuation does not count: words are letters, digits and non-ASCII characters.
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -89,15 +153,83 @@ def align(template: np.ndarray, words: np.ndarray, band: int) -> tuple[int, int,
     return max(row, key=lambda x: (x[0], x[1]))
 
 
+def chain(places: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:
+    """Like ``align``, from k-grams shared by a template (at ``places``) and a
+    text (at ``hits``): the longest chain of them that rises in both."""
+    order = np.lexsort((-places, hits))
+    places, hits = places[order].tolist(), hits[order].tolist()
+    lowest: list[int] = []
+    ends: list[int] = []
+    before = []
+    for i, place in enumerate(places):
+        k = bisect_left(lowest, place)
+        before.append(ends[k - 1] if k else -1)
+        lowest[k : k + 1], ends[k : k + 1] = [place], [i]
+    i, last, words = ends[-1], hits[ends[-1]] + GRAM - 1, set()
+    while i >= 0:
+        words.update(range(places[i], places[i] + GRAM))
+        first, i = hits[i], before[i]
+    return len(words), first, last
+
+
+def _hashed(text: str) -> np.ndarray:
+    return located_words(text.encode(), True, _IS_WORD)[0]
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    n = len(words) - len(phrase) + 1
+    return n > 0 and bool(np.logical_and.reduce([words[k : k + n] == w for k, w in enumerate(phrase)]).any())
+
+
 class Index:
     """Fingerprints of all templates, sorted, with where they stand."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]]):
-        self.templates = [(name, located_words(text.encode(), True, _IS_WORD)[0]) for name, texts in templates.items() for text in texts]
+        self.templates, self.needed = [], []
+        for name, texts in templates.items():
+            for text in texts:
+                self.templates.append((name, _hashed(re.sub(r"\{([^|}]*)[^}]*\}", r"\1", text))))
+                self.needed.append([[_hashed(form) for form in forms.split("|")] for forms in re.findall(r"\{([^}]*)\}", text)])
         marks = [(_grams(w), t) for t, (_, w) in enumerate(self.templates)]
-        found = sorted((int(g[p]), t, int(p)) for g, t in marks for p in winnow(g))
+        found = sorted((int(g[p]), t, int(p)) for g, t in marks if len(g) <= LONG for p in winnow(g))
         self.hashes = np.array([f[0] for f in found], np.uint64)
         self.places = [f[1:] for f in found]
+        # Of long templates every k-gram, by template.
+        self.long = [(t, np.sort(g), np.argsort(g)) for g, t in marks if len(g) > LONG]
+        self.long_hashes = np.unique(np.concatenate([np.empty(0, np.uint64), *[g for _, g, _ in self.long]]))
+
+    def _agrees(self, t: int, words: np.ndarray) -> bool:
+        """Whether the words that tell template ``t`` from others are there."""
+        return all(any(_holds(words, form) for form in forms) for forms in self.needed[t])
+
+    def _long_matches(self, words: np.ndarray, grams: np.ndarray, least: float) -> Iterator[tuple]:
+        if not len(self.long_hashes) or len(grams) < LONG // 4:
+            return
+        low = np.minimum(np.searchsorted(self.long_hashes, grams), len(self.long_hashes) - 1)
+        shared = np.flatnonzero(self.long_hashes[low] == grams)
+        if len(shared) < LONG // 4:
+            return
+        for t, own, places in self.long:
+            start, end = (np.searchsorted(own, grams[shared], side) for side in ("left", "right"))
+            n = end - start
+            hits = np.repeat(shared, n)
+            if len(hits) < len(own) // 4:
+                continue
+            at = places[np.arange(len(hits)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start, n)]
+            order = np.argsort(hits - at, kind="stable")
+            hits, at = hits[order], at[order]
+            begins, band = hits - at, 2 + len(own) // 8
+            # Copies of the template stand where many hits agree on its begin.
+            upto = np.searchsorted(begins, begins + 2 * band, "right")
+            many, i = upto - np.arange(len(begins)) >= len(own) // 4, 0
+            while i < len(begins) and many[i:].any():
+                i += int(np.argmax(many[i:]))
+                i += int(np.argmax((upto - np.arange(len(begins)))[i : upto[i]]))
+                agree, first, last = chain(at[i : upto[i]], hits[i : upto[i]])
+                size = len(self.templates[t][1])
+                if agree >= least * size and self._agrees(t, words[first : last + 1]):
+                    yield agree, agree / size, self.templates[t][0], first, last
+                i = int(upto[i])
 
     def matches(self, text: memoryview | None, least: float) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, start, end) of each notice, in characters."""
@@ -107,7 +239,7 @@ class Index:
             return []
         low = np.searchsorted(self.hashes, grams)
         hits = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == grams)
-        tried, found = {}, []
+        tried, found = {}, list(self._long_matches(words, grams, least))
         for hit in hits.tolist():
             k = int(low[hit])
             while k < len(self.hashes) and self.hashes[k] == grams[hit]:
@@ -125,8 +257,9 @@ class Index:
                 shift = near - (begin - band)
                 padded = np.concatenate([np.zeros(shift, np.uint64), around])
                 agree, first, last = align(template, padded, band)
-                if agree >= least * len(template):
-                    found.append((agree, agree / len(template), name, near + first - shift, near + last - shift))
+                begun, ended = near + first - shift, near + last - shift
+                if agree >= least * len(template) and self._agrees(t, words[begun : ended + 1]):
+                    found.append((agree, agree / len(template), name, begun, ended))
         # Sorted by place: a match can only overlap its neighbours there.
         chosen: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[2])):
@@ -167,10 +300,11 @@ def find_licenses(
 ) -> DataFrame:
     """One row per notice found: doc_id, license, coverage (share of the
     template's words that agree), start and end (characters, end exclusive).
+    In ``templates``, braces mark words that must agree, as in ``TEMPLATES``.
 
     Of notices that overlap, the one with most words agreeing is reported.
     NULL and empty texts have none.  Repeated rows are reported each for
     itself; other columns are ignored.  An empty table gives no rows."""
     named = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     schema = StructType([named.schema["doc_id"]]).add("license", "string").add("coverage", "double").add("start", "long").add("end", "long")
-    return named.mapInArrow(_scan(templates or TEMPLATES, least_coverage), schema)
+    return named.mapInArrow(_scan(templates or all_templates(), least_coverage), schema)

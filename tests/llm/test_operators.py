@@ -253,3 +253,17 @@ def test_reworded_license_notice(spark, none):
     got = licenses.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [(r.doc_id, r.license, text[r.start : r.end]) for r in got] == [(1, "Apache-2.0", "Licensed under the  APACHE license, version 2.0")]
     assert licenses.find_licenses(none).count() == 0
+
+
+def test_similar_licenses_are_told_apart():
+    index = licenses.Index(licenses.all_templates())
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+    gnu += " published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+    notices = {"Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0", gnu: "GPL-2.0", "Licensed under CC BY-ND 4.0": "CC-BY-ND-4.0"}
+    notices |= {"Licensed under CC BY 4.0": "CC-BY-4.0", "Licensed under the Apache License, Version 2.0": "Apache-2.0"}
+    for text, name in notices.items():
+        assert [m[0] for m in index.matches(text.encode(), 0.8)] == [name]
+    for name in licenses.FULL_TEXTS:
+        text = licenses.all_templates()[name][-1]
+        found = index.matches(f"{text} {'other words here ' * 50} {text}".encode(), 0.8)
+        assert [(m[0], m[1] > 0.95) for m in sorted(found, key=lambda m: m[2])] == [(name, True)] * 2
