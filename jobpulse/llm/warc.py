@@ -80,10 +80,12 @@ class Members:
     """Joins the parts between magics to the records they hold."""
 
     def __init__(self) -> None:
-        self.parts: list[bytes] = []  # of the record begun
-        self.strays: list[bytes] = []  # before any record began
+        self.strays: list[bytes] = []  # outside the records found
+        self.parts: list[bytes] = []  # of the record begun, or from the first candidate on
+        self.candidates: list[tuple] = []  # decompressor, text and first part of each
         self.text = b""
         self.unzip = None
+        self.begun = False
 
     def feed(self, part: bytes) -> bytes | None:
         """The record that ``part`` completes, if any."""
@@ -93,28 +95,40 @@ class Members:
                 self.parts.append(part)
                 return self._done()
             except zlib.error:  # damaged: what follows may still be whole
-                self.unzip = None
-        unzip = zlib.decompressobj(31)
-        try:
-            text = unzip.decompress(MAGIC + part)
-        except zlib.error:
-            text = b""
-        if text.startswith(b"WARC/"):
-            self.unzip, self.text, self.parts = unzip, text, [part]
-            return self._done()
-        if not unzip.eof:
-            self.strays.append(part)
+                self.unzip, self.parts = None, []
+        self.parts.append(part)
+        # The magic can occur before a record's first text comes out, so a
+        # candidate stays one until its text or an error decides.
+        open_, ended = [], False
+        for unzip, text, first in [*self.candidates, (zlib.decompressobj(31), b"", len(self.parts) - 1)]:
+            try:
+                text += unzip.decompress(MAGIC + part)
+            except zlib.error:
+                continue
+            if text.startswith(b"WARC/"):
+                self.strays += self.parts[:first]
+                self.unzip, self.text, self.parts, self.candidates, self.begun = unzip, text, self.parts[first:], [], True
+                return self._done()
+            ended = unzip.eof
+            if not ended and b"WARC/".startswith(text):
+                open_.append((unzip, text, first))
+        if ended and self.begun and not open_:
+            self.parts.pop()  # the empty member after a record
+        first = open_[0][2] if open_ else len(self.parts)
+        self.strays += self.parts[:first]
+        self.parts = self.parts[first:]
+        self.candidates = [(unzip, text, k - first) for unzip, text, k in open_]
         return None
 
     def _done(self) -> bytes | None:
         if not self.unzip.eof:
             return None
-        self.unzip = None
+        self.unzip, self.parts = None, []
         return self.text
 
     def left(self) -> list[bytes]:
         """Parts that belong to a record of an earlier or later range."""
-        return self.strays + (self.parts if self.unzip is not None else [])
+        return self.strays + self.parts
 
 
 def parse_record(record: bytes) -> dict:

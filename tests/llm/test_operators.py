@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import os
 import re
@@ -145,6 +146,30 @@ def test_archives_round_trip_in_small_splits(spark, workdir):
     assert gzip.open(f"{workdir}/warc/{names[0]}").read(5) == b"WARC/"
 
 
+# A made-up record, compressed at level 6, with the gzip magic in its Huffman table.
+MAGIC_IN_TABLE = (
+    "H4sIAAAAAAAA/y3OXU+CUACA4Xs2/gMzcZIggUl1NIvEhkkoH4sIslyeACcHOkADIn97tXX37rl6Hdmc8kJfIAnntzi7SiGgMMzSBGXwH034luAtN1cANS4w"
+    "AukmgOBsQhLTBOUQ5ZwGUZCHgBKGJyRBEoaqT9qHm9SXr8sgsqXLdlWuyxb9xPDLrF7AgfUF3Atx4bDy6/eD3q97eWMwRxE9dtaV8jncWzZ7t2uFxw29FEHX"
+    "i4vE1Cz8eOj4550Y7ICIw6vso46g91wAqWd0PZbR8ftc2Jyq93GwCtWZ4q5epNtmNNBc3jeE0bb5O/sBPwGVRe4AAAA="
+)
+
+
+@pytest.mark.parametrize("split", ["100", "1000000"])
+def test_records_with_the_magic_before_their_text(spark, workdir, split):
+    member, empty = base64.b64decode(MAGIC_IN_TABLE), gzip.compress(b"", mtime=0)
+    assert member.count(warc.MAGIC) == 2
+    os.mkdir(f"{workdir}/warc")
+    with open(f"{workdir}/warc/part-0.txt", "wb") as file:
+        file.write((member + empty) * 20)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        got = warc.read_archives(spark, f"{workdir}/warc", f"{workdir}/read").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.record_id, r.payload_bytes) for r in got] == [("urn:page:7", 150)] * 20
+
+
 def test_word_model_is_exact_and_tree_is_a_distribution(docs, none):
     got = suffix_tree.score_texts(docs, F.col("doc_id") < 30)
     counts = Counter(w for k, t, *_ in ROWS if k is not None and k < 30 for w in [*split(t.lower()), None])
