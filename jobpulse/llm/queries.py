@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import jaccard_join, language, licenses, mixing, neighbours, packing, pii, quality, suffix_tree, warc
+from jobpulse.llm import jaccard_join, language, licenses, mixing, neighbours, packing, pii, quality, repeats, suffix_tree, warc
 from jobpulse.sources.tables import read_table, run_dir
 
 
@@ -92,3 +92,26 @@ def personal_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in all documents."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def repeat_digests(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and
+    of its text without their repeats."""
+    found = repeats.repeated_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    found = found.withColumn("_longest", longest)
+    length, start, period = F.col("_longest.length"), -F.col("_longest.col2"), -F.col("_longest.col3")
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", *[run[name].cast("string") for name in ("start", "length", "period")]), F.lit("\n"))
+
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
