@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import jaccard_join, language, licenses, mixing, neighbours, packing, pii, quality, repeats, suffix_tree, warc
+from jobpulse.llm import jaccard_join, language, licenses, mixing, neighbours, packing, pii, prefix_trie, quality, repeats, suffix_tree, warc
 from jobpulse.sources.tables import read_table, run_dir
 
 
@@ -115,3 +118,35 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def _digest_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One SHA-256 over all lists of a node, which follow each other."""
+    node, digest, found = None, hashlib.sha256(), []
+    for batch in batches:
+        for *key, ids in zip(*[batch.column(c).to_pylist() for c in ("conv_id", "depth", "ends")]):
+            text = ",".join(str(i) for i in ids if i is not None).encode()
+            if key == node:
+                digest.update(b"," + text if text else b"")
+                continue
+            if node:
+                found.append((*node, digest.hexdigest()))
+            node, digest = key, hashlib.sha256(text)
+    if node:
+        found.append((*node, digest.hexdigest()))
+    yield pa.RecordBatch.from_pylist([dict(zip(_DIGESTS.names, row)) for row in found], _DIGESTS)
+
+
+_DIGESTS = pa.schema([("conv_id", pa.int64()), ("depth", pa.int64()), ("ends_sha256", pa.string())])
+
+
+def shared_beginnings(conversations: DataFrame) -> DataFrame:
+    """All ways in which conversations begin, with what each saves when shared
+    turns are kept once, and a digest of the conversations that end there."""
+    trie = prefix_trie.prefix_trie(conversations)
+    # A digest runs over ids in order, so one task reads a node's lists, a list at a time.
+    ordered = trie.ends.repartition("conv_id", "depth").sortWithinPartitions("conv_id", "depth", F.col("ends")[0].asc_nulls_last())
+    digests = ordered.mapInArrow(_digest_lists, "conv_id long, depth long, ends_sha256 string")
+    nodes = trie.nodes.join(digests, ["conv_id", "depth"], "left")
+    columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.select(*columns, F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))

@@ -39,7 +39,8 @@ def test_runs_of_all_periods_are_found(spark):
     pick = random.Random(3)
     texts = []
     for _ in range(150):
-        words = [str(pick.randint(0, pick.choice([1, 2, 60]))) for _ in range(pick.choice([5, 40, 300, 700]))]
+        kinds, length = pick.choice([1, 2, 60]), pick.choice([5, 40, 300, 700])
+        words = [str(pick.randint(0, kinds)) for _ in range(length)]
         for _ in range(pick.randint(0, 3)):
             start, period = pick.randrange(len(words)), pick.randint(1, len(words) // 3)
             for i in range(start + period, pick.randint(start, len(words))):
