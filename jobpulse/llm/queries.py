@@ -10,13 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.llm import jaccard_join, language, licenses, mixing, neighbours, packing, pii, prefix_trie, quality, repeats, suffix_tree, warc
+from jobpulse.llm import jaccard_join, language, licenses, mixing, neighbours, packing, pii, prefix_trie, quality, repeats, rule_classifier, suffix_tree, warc
 from jobpulse.sources.tables import read_table, run_dir
 
 
-def _held_out(folds: int) -> Column:
+def _held_out(folds: int, fold: int = 2) -> Column:
     """A fixed share of the documents, by id, is kept out of training."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,6 +97,15 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to be marked as good, learned from four
+    fifths of the labels."""
+    labels = read_table(spark, tables_dir, "labels").where(~_held_out(5, 0))
+    scored = rule_classifier.score_quality(read_table(spark, tables_dir, "documents"), labels)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", predicted)
+
+
 def repeat_digests(docs: DataFrame) -> DataFrame:
     """Each document's longest periodic run, and digests of all its runs and
     of its text without their repeats."""
