@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 # Exact event-time text: 'yyyy-MM-dd HH:mm:ss'.
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# A plain signed decimal such as '1', '-0.10' or '+2.5' (after trimming).
-BID_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-
-# Bids are summed exactly as decimals of up to 26 digits before the point and
-# 12 after it, which leaves their means 22 digits before it.
-BID_TYPE = "decimal(38,12)"
-
 # A version-1 UUID in 8-4-4-4-12 hexadecimal form.
 TIMEUUID_PATTERN = (
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
@@ -101,13 +94,6 @@ def epoch_micros(ntz: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ntz)
 
 
-def bid_amount(bid: str | Column = "bid") -> Column:
-    """The bid as an exact decimal when, trimmed, it is a plain signed decimal;
-    NULL for anything else ('n/a', '1,25', 'NaN', empty, NULL)."""
-    b = F.trim(_col(bid))
-    return F.when(b.rlike(BID_PATTERN), b.try_cast(BID_TYPE))
-
-
 def is_type(event_type: str, track: str | Column = "custom_track") -> Column:
     """Exact, case- and space-sensitive match of the event type; NULL never matches."""
     return F.coalesce(_col(track) == F.lit(event_type), F.lit(False))

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobpulse.functions.amounts import as_double, bid_amount, is_bid, total
 from jobpulse.functions.events import (
     DUCKDB_AMOUNT,
     DUCKDB_DISTINCT_TRACKING,
     DUCKDB_VALID_TS,
     arrival_lag_seconds,
-    bid_amount,
     count_type,
     event_date_text,
     is_timeuuid,
@@ -59,7 +59,7 @@ def tracking_quality_profile(tracking: DataFrame) -> DataFrame:
         F.count_if(F.col("job_id").isNull()).alias("null_job_id"),
         F.count_if(F.col("publisher_id").isNull()).alias("null_publisher_id"),
         F.count_if(unknown).alias("unknown_type"),
-        F.count_if(bid_amount("bid").isNull()).alias("bad_bid"),
+        F.count_if(~is_bid("bid")).alias("bad_bid"),
     )
     return per_event.groupBy("dates").agg(
         F.sum("n").alias("rows"),
@@ -320,7 +320,7 @@ def late_events_missed(tracking: DataFrame, cursor: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("missed_events"),
             count_type(CLICK).alias("missed_clicks"),
-            F.sum(bid_amount("bid")).cast("double").alias("missed_spend"),
+            as_double(total(bid_amount("bid"))).alias("missed_spend"),
         )
     )
 

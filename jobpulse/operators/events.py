@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import bid_amount, valid_ts
+from jobpulse.functions.amounts import bid_amount
+from jobpulse.functions.events import valid_ts
 from jobpulse.schemas import EVENT_COLUMNS
 
 ID_COLUMNS = ["job_id", "publisher_id", "campaign_id", "group_id"]
@@ -55,8 +56,8 @@ def timed_events(
 
     Columns: create_time, dates (text 'yyyy-MM-dd', or DATE when
     ``date_as='date'``), hours, then ``keep`` (default: the four ids,
-    custom_track and bid) and, when bid is kept, amount (the bid as an
-    exact decimal, NULL when unreadable).  Naming only the needed fields in
+    custom_track and bid) and, when bid is kept, amount (the bid in
+    exact parts, NULL when unreadable).  Naming only the needed fields in
     ``keep`` narrows the de-duplication shuffle.  ``unique=True`` states
     that the input already holds one row per ``create_time`` (a merged or
     ingested store), which skips the de-duplication and its shuffle."""

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobpulse.functions.amounts import as_double, sort_key, total
 from jobpulse.functions.events import DUCKDB_DISTINCT_TRACKING, DUCKDB_TIMED_EVENTS, count_type, utc_instant, valid_ts
 from jobpulse.operators.events import distinct_events, timed_events
 from jobpulse.schemas import CLICK, CONVERSION, GRAIN, QUALIFIED, STAMPED_REPORT_COLUMNS, UNQUALIFIED
 
 
 def _spend(amount: str | Column = "amount") -> Column:
-    return F.sum(amount).cast("double")
+    return as_double(total(amount))
 
 
 def _per_job_day(tracking: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _per_job_day(tracking: DataFrame) -> DataFrame:
             count_type(CONVERSION).alias("conversions"),
             count_type(QUALIFIED).alias("qualified"),
             count_type(UNQUALIFIED).alias("unqualified"),
-            F.sum("amount").alias("spend_exact"),
+            total("amount").alias("spend_exact"),
         )
     )
 
@@ -74,14 +75,14 @@ def top_jobs_by_spend(tracking: DataFrame, k: int = 10) -> DataFrame:
     spend = (
         timed_events(tracking, keep=["job_id", "bid"])
         .groupBy("dates", "job_id")
-        .agg(F.sum("amount").alias("spend_exact"))
-        .where(F.col("spend_exact").isNotNull())
+        .agg(total("amount").alias("spend_exact"))
+        .where(F.col("spend_exact.n") > 0)
     )
-    w = Window.partitionBy("dates").orderBy(F.col("spend_exact").desc(), F.col("job_id").asc())
+    w = Window.partitionBy("dates").orderBy(sort_key(F.col("spend_exact")).desc(), F.col("job_id").asc())
     return (
         spend.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("dates", F.col("rank").cast("int"), "job_id", F.col("spend_exact").cast("double").alias("spend"))
+        .select("dates", F.col("rank").cast("int"), "job_id", as_double(F.col("spend_exact")).alias("spend"))
     )
 
 

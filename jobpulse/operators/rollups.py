@@ -24,7 +24,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import BID_TYPE, DUCKDB_TIMED_EVENTS, count_type, duckdb_mean_bid, is_type
+from jobpulse.functions.amounts import as_double, bid_amount, mean, total
+from jobpulse.functions.events import DUCKDB_TIMED_EVENTS, count_type, duckdb_mean_bid, is_type
 from jobpulse.operators.events import ID_COLUMNS, timed_events
 from jobpulse.schemas import (
     CLICK,
@@ -56,12 +57,12 @@ KPI_COLUMNS = [
 def mean_bid(amount: Column) -> Column:
     """Aggregate: mean of the counted bids, half-up to 2 places, as DOUBLE.
     Rounding happens on the exact decimal mean; only the result is a double."""
-    return F.round(F.avg(amount), 2).cast("double")
+    return mean(total(amount))
 
 
 def total_bid(amount: Column) -> Column:
     """Aggregate: exact sum of the counted bids, as DOUBLE (NULL when none)."""
-    return F.sum(amount).cast("double")
+    return as_double(total(amount))
 
 
 def _funnel_counts(absent_as_null: bool = False) -> list[Column]:
@@ -220,16 +221,12 @@ def _zero_filled_events(tracking: DataFrame) -> DataFrame:
         F.col("custom_track").isin(KNOWN_TYPES)
     )
     ev = ev.fillna(0, subset=ID_COLUMNS)
-    return ev.withColumn(
-        "amount",
-        F.when(
-            is_type(CLICK) & F.col("bid").isNull(), F.lit(0).cast(BID_TYPE)
-        ).otherwise(F.col("amount")),
-    )
+    bid = F.when(is_type(CLICK), F.coalesce("bid", F.lit("0"))).otherwise(F.col("bid"))
+    return ev.withColumn("amount", bid_amount(bid))
 
 
 def _unrounded_mean(amount: Column) -> Column:
-    return F.try_divide(F.sum(amount).cast("double"), F.count(amount))
+    return F.try_divide(total_bid(amount), F.count(amount))
 
 
 def report_zero_filled(tracking: DataFrame, job: DataFrame) -> DataFrame:
@@ -249,8 +246,8 @@ def report_zero_filled(tracking: DataFrame, job: DataFrame) -> DataFrame:
 # Clicks per grain after zero-filling, as the SQL rollup states it.
 HOURLY_CLICKS_SPARK_SQL = """
 SELECT dates, hours, job_id, publisher_id, campaign_id, group_id,
-       try_divide(CAST(sum(amount) AS DOUBLE), count(amount)) AS bid_set,
-       CAST(sum(amount) AS DOUBLE) AS spend_hour,
+       struct(sum(amount.low) AS low, sum(amount.high) AS high, sum(amount.vast) AS vast) AS spend,
+       count(amount) AS bids,
        count(*) AS clicks
 FROM {clicks}
 GROUP BY dates, hours, job_id, publisher_id, campaign_id, group_id
@@ -270,7 +267,9 @@ def hourly_clicks_sql(tracking: DataFrame) -> DataFrame:
     """Zero-filled clicks per grain through Spark SQL: unrounded mean bid,
     total bid and click count, DATE ``dates``."""
     clicks = _zero_filled_events(tracking).where(is_type(CLICK))
-    return tracking.sparkSession.sql(HOURLY_CLICKS_SPARK_SQL, clicks=clicks)
+    rolled = tracking.sparkSession.sql(HOURLY_CLICKS_SPARK_SQL, clicks=clicks)
+    spend = as_double(F.col("spend"))
+    return rolled.select(*GRAIN, F.try_divide(spend, F.col("bids")).alias("bid_set"), spend.alias("spend_hour"), "clicks")
 
 
 def hourly_counts_sql(tracking: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobpulse.functions.amounts import as_double, bid_amount
 from jobpulse.functions.events import (
-    bid_amount,
     epoch_micros,
     event_date,
     event_date_text,
@@ -25,6 +25,7 @@ from jobpulse.functions.events import (
     timeuuid_time,
     valid_ts,
 )
+from jobpulse.functions.amounts import as_double, bid_amount
 from jobpulse.functions.events import mint_timeuuid as mint
 from jobpulse.functions.payload import decode_payload as decode_messages
 from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic
@@ -406,7 +407,7 @@ def time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bid_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored row's bid text with the amount it counts as (NULL when unreadable)."""
     t = _t(spark, tables_dir, "tracking")
-    return t.select("create_time", "bid", bid_amount("bid").alias("amount"))
+    return t.select("create_time", "bid", as_double(bid_amount("bid")).alias("amount"))
 
 
 def mint_timeuuid(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 TABLES = [
     "tracking",
@@ -21,6 +23,13 @@ TABLES = [
 ]
 
 
+def exact(amount: Column) -> Column:
+    """The parts of an amount below 10**18 as one decimal."""
+    unit = F.lit(10**12).cast("decimal(13,0)")
+    high = F.coalesce(amount["high"].cast("decimal(6,0)"), F.lit(0).cast("decimal(6,0)"))
+    return F.when(amount.isNotNull(), high * unit + amount["low"])
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from jobpulse.functions import events as E
+from jobpulse.functions.amounts import as_double, bid_amount
 from jobpulse.functions.payload import decode_messages, encode_payload
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -37,7 +38,7 @@ def test_bid_amount(spark):
         [("1",), (" 0.50",), ("1.20 ",), ("-0.10",), ("n/a",), ("1,25",), ("NaN",), ("",), (None,), ("free",)],
         "bid string",
     )
-    got = [r[0] for r in df.select(E.bid_amount("bid").cast("double")).collect()]
+    got = [r[0] for r in df.select(as_double(bid_amount("bid"))).collect()]
     assert got == [1.0, 0.5, 1.2, -0.1, None, None, None, None, None, None]
 
 

@@ -7,17 +7,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from jobpulse.functions import amounts
 from jobpulse.functions import events as fields
 from jobpulse.functions.payload import decode_columns_of
 from jobpulse.operators.synthetic import synthesize_events
 from jobpulse.plans import sync
 from jobpulse.schemas import STAMPED_REPORT_COLUMNS
 from jobpulse.sources.tables import read_table
+from tests.helpers import exact
 
 
 def test_large_and_fine_bids_count_in_full(spark):
     df = spark.createDataFrame([("12345678901234567",), ("0.123456789",), ("1\n2",)], "bid string")
-    got = [r[0] for r in df.select(fields.bid_amount("bid")).collect()]
+    got = [r[0] for r in df.select(exact(amounts.bid_amount("bid"))).collect()]
     assert got == [Decimal("12345678901234567"), Decimal("0.123456789"), None]
 
 

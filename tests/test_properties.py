@@ -6,9 +6,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import bid_amount, valid_ts
+from jobpulse.functions.amounts import bid_amount
+from jobpulse.functions.events import valid_ts
 from jobpulse.operators import cursor, rollups
 from tests import brute
+from tests.helpers import exact
 
 BID_ALPHABET = st.sampled_from(list("0123456789.,+- eE\tn/a"))
 
@@ -17,7 +19,7 @@ BID_ALPHABET = st.sampled_from(list("0123456789.,+- eE\tn/a"))
 @given(st.lists(st.text(BID_ALPHABET, max_size=8), min_size=1, max_size=200))
 def test_bid_amount_matches_plain_decimal_rule(spark, bids):
     df = spark.createDataFrame([(b,) for b in bids], "bid string")
-    got = [r[0] for r in df.select(bid_amount("bid")).collect()]
+    got = [r[0] for r in df.select(exact(bid_amount("bid"))).collect()]
     for b, g in zip(bids, got):
         want = brute.amount(b)
         assert (g is None) == (want is None), b
