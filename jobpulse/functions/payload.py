@@ -16,6 +16,8 @@ type checks are read from that one parse, inside the JVM.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,43 +45,29 @@ def _type_ok(t: Column, name: str, v: Column) -> Column:
     return absent_or_null | ok
 
 
-# An object or array that holds no other, and how deep values are unnested.
-_INNERMOST = r'[\{\[](?:[^\{\}\[\]"]++|"(?:[^"\\]++|\\.)*+")*+[\}\]]'
-_DEPTH = 8
+# Everything up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def _top_level(text: Column) -> Column:
-    """An object's text with the objects and arrays inside it blanked."""
-    inside = F.regexp_replace(text, r"^\s*\{", "")
-    for _ in range(_DEPTH):
-        inside = F.regexp_replace(inside, _INNERMOST, "0")
-    return inside
+def _quoted_numbers(text: Column) -> Column:
+    """A JSON text with its numbers as strings, so that a parser keeps them as
+    they are written."""
+    return F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
 
 
 def _field_value(name: str) -> Column:
-    """The decoded value of one field, read from the parsed VARIANT.
-
-    Text fields keep their text exactly.  A JSON number in a text field is
-    kept as written in the message: of the literals written after that key,
-    the first equal to the parsed number is used.  If there are several, those
-    inside nested objects and arrays are left out first.  Only if none matches
-    is the number printed from its parsed value."""
-    v = F.col("_v")
+    """The decoded value of one field, read from the parsed VARIANT.  A JSON
+    number in a text field is read from the parse with quoted numbers."""
     if name in INT32_FIELDS:
-        return F.try_variant_get(v, f"$.{name}", "int")
+        return F.try_variant_get("_v", f"$.{name}", "int")
     if name in INT64_FIELDS:
-        return F.try_variant_get(v, f"$.{name}", "bigint")
-    as_text = F.try_variant_get(v, f"$.{name}", "string")
-    number = F.try_variant_get(v, f"$.{name}", "double")
+        return F.try_variant_get("_v", f"$.{name}", "bigint")
+    as_text = F.try_variant_get("_v", f"$.{name}", "string")
+    return F.when(_is_number(name), F.try_variant_get("_written", f"$.{name}", "string")).otherwise(as_text)
 
-    def literals(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit('"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
 
-    everywhere = literals(F.col("_text"))
-    candidates = F.when(F.size(everywhere) > 1, literals(_top_level(F.col("_text")))).otherwise(everywhere)
-    literal = F.try_element_at(F.filter(candidates, lambda c: c.try_cast("double") == number), F.lit(1))
-    is_number = F.col(f"_t_{name}").rlike(_NUMBER_TYPES)
-    return F.when(is_number, F.coalesce(literal, as_text)).otherwise(as_text)
+def _is_number(name: str) -> Column:
+    return F.coalesce(F.col(f"_t_{name}").rlike(_NUMBER_TYPES), F.lit(False))
 
 
 def decode_messages(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
@@ -121,14 +109,13 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
             for name in EVENT_COLUMNS
         ],
     )
+    numbers = reduce(lambda a, b: a | b, [_is_number(name) for name in STRING_FIELDS])
+    typed = typed.withColumn("_written", F.try_parse_json(F.when(numbers, _quoted_numbers(F.col("_text")))))
     checks = {name: _type_ok(F.col(f"_t_{name}"), name, F.col("_v")) for name in EVENT_COLUMNS}
     checked = typed.select(
         *keep,
         "_empty",
         "_is_object",
-        "_text",
-        "_v",
-        *[F.col(f"_t_{name}") for name in STRING_FIELDS],
         *[_field_value(name).alias(f"_val_{name}") for name in EVENT_COLUMNS],
         *[checks[name].alias(f"_ok_{name}") for name in EVENT_COLUMNS],
     )

@@ -17,8 +17,9 @@ VERSION_ORDER = ["timestamp", "partition", "offset"]
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields, ``corrupt`` and ``reason`` (NULL
-    for a good message), keeping partition, offset, timestamp and value."""
-    return decode_messages(messages, ["partition", "offset", "timestamp", "value"])
+    for a good message), keeping topic, partition, offset, timestamp and value."""
+    kept = ["topic", "partition", "offset", "timestamp", "value"]
+    return decode_messages(messages, [c for c in kept if c in messages.columns])
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:

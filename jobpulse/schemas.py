@@ -28,6 +28,11 @@ MESSAGE_SCHEMA = (
     "timestamp TIMESTAMP, timestampType INT"
 )
 
+# Messages the ingest job rejects, with the reason and the batch that read them.
+QUARANTINE_SCHEMA = (
+    "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY, reason STRING, batch_id BIGINT"
+)
+
 # Event types the funnel counts, matched exactly (case and spaces matter).
 CLICK = "click"
 CONVERSION = "conversion"

@@ -178,6 +178,35 @@ def replace_partitions(
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def fold_folders(rows: DataFrame, path: str, outer: str, inner: str) -> None:
+    """In a table partitioned by ``outer`` and ``inner``, let ``rows`` take the
+    place of everything under their values of ``outer``.
+
+    ``rows`` must be stored elsewhere, and have one value of ``inner``.  Each
+    value of ``outer`` is replaced at once, by a static-partition ``INSERT
+    OVERWRITE`` through a temporary external table over ``path``."""
+    spark, name = rows.sparkSession, f"jobpulse_folded_{uuid.uuid4().hex}"
+    values = sorted(row[0] for row in rows.select(outer).distinct().collect())
+    columns = [f for f in rows.schema.fields if f.name not in (outer, inner)]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*columns, rows.schema[outer], rows.schema[inner]])
+    rows.createOrReplaceTempView(f"{name}_rows")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{outer}`, `{inner}`) LOCATION '{path}'")
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        picked = ", ".join(f"`{f.name}`" for f in columns)
+        for value in values:
+            literal = value.replace("'", "''")
+            spark.sql(
+                f"INSERT OVERWRITE {name} PARTITION (`{outer}` = '{literal}', `{inner}`) "
+                f"SELECT {picked}, `{inner}` FROM {name}_rows WHERE `{outer}` = '{literal}'"
+            )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(f"{name}_rows")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return a DataFrame reading it back.
 

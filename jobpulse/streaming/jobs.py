@@ -8,10 +8,9 @@
 * ``stream_hourly_type_counts``: per-hour type counts from the message stream.
 
 Stateful results are kept in tables, not in streaming state: each
-micro-batch upserts the partitions it touches and recomputes derived rows
-for the event dates it touched.  Every write replaces whole partitions
-chosen by the batch's content, so a retried batch writes the same files
-again and late or resent events are counted exactly once.  Run with
+micro-batch adds its rows and recomputes derived rows for the event dates it
+touched, from the folders that hold their events.  A retried batch writes the
+same files again, so late or resent events are counted exactly once.  Run with
 ``trigger(availableNow=True)`` for a catch-up run, or a processing-time
 trigger for a continuous one; both resume from the checkpoint.
 """
@@ -25,30 +24,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import event_date_text, event_hour, timeuuid_time, ts_on_dates, valid_ts
-from jobpulse.operators.messages import VERSION_ORDER, classify_messages, latest_versions
+from jobpulse.functions.events import event_date_text, event_hour, ts_on_dates, valid_ts
+from jobpulse.operators.messages import classify_messages
 from jobpulse.operators.rollups import report_single_pass
 from jobpulse.plans.sync import read_report, stamp, utc_now
-from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
-from jobpulse.sources.batch_plan import read_plan, record_plan
-from jobpulse.sources.tables import materialize, overwrite_partitions, path_exists, replace_partitions
-
-# Store rows are partitioned by the arrival time embedded in their event id,
-# cut to a day, an hour or a minute, so every version of one event lands in
-# the same partition and a batch rewrites only the periods it received.  A
-# live stream receives the current period, so a finer cut means less
-# rewriting per batch; a replay of history spreads over all periods, where
-# a coarser cut means fewer partitions.
-NO_ARRIVAL = "none"
-ARRIVAL_FORMATS = {"day": "yyyy-MM-dd", "hour": "yyyy-MM-dd'T'HH", "minute": "yyyy-MM-dd'T'HH:mm"}
-
-STORE_SCHEMA = (
-    "timestamp TIMESTAMP, partition INT, offset BIGINT, "
-    + EVENT_SCHEMA
-    + ", arrival_slot STRING"
-)
-STORE_SCHEMA_COLUMNS = [*VERSION_ORDER, *EVENT_COLUMNS, "arrival_slot"]
-
+from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, QUARANTINE_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
+from jobpulse.sources.tables import fold_folders, materialize, overwrite_partitions, path_exists, replace_partitions
+from jobpulse.sources.version_store import VersionStore
 
 def _run(query_builder, checkpoint: str, trigger: dict[str, object] | None):
     writer = query_builder.option("checkpointLocation", checkpoint)
@@ -93,79 +75,45 @@ def _scratch(base: str, batch_id: int, name: str) -> str:
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
-    store_path: str,
+    store: VersionStore | str,
     quarantine_path: str,
     scratch_dir: str,
     arrival_period: str = "hour",
 ) -> list[str]:
     """Apply one micro-batch of messages to the event store.
 
-    Rejected messages go to the quarantine table (partition per batch id).
-    Good messages are reduced to their latest version per event id, merged
-    with the stored versions of the same ids, and the affected arrival
-    partitions (cut by ``arrival_period``) are replaced.  Returns the event
-    dates whose content may have changed: those of the previous and of the
-    new winning versions.  A retried batch finishes what it had planned, so
-    it returns the same dates although the store has changed since."""
+    Rejected messages go to the quarantine table (partition per batch id), the
+    latest good version of each event to the store, an object or a path.  Returns
+    the event dates whose content may have changed.  A retried batch writes the
+    same rows again and names the same dates."""
     spark = batch.sparkSession
-    plan_path = os.path.join(scratch_dir, f"batch={batch_id}-plan")
-    if plan := read_plan(spark, plan_path):
-        overwrite_partitions(spark.read.parquet(plan["rows_path"]), store_path, ["arrival_slot"])
-        return plan["dates"]
-    classified = materialize(
-        classify_messages(batch).select(
-            *VERSION_ORDER, "value", "reason", *EVENT_COLUMNS
-        ),
-        _scratch(scratch_dir, batch_id, "classified"),
-    )
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "value", "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
-    )
-    overwrite_partitions(rejected, quarantine_path, ["batch_id"])
+    classified = materialize(classify_messages(batch), _scratch(scratch_dir, batch_id, "classified"))
+    rejected = classified.where(F.col("reason").isNotNull()).drop(*EVENT_COLUMNS, "corrupt")
+    overwrite_partitions(rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint")), quarantine_path, ["batch_id"])
+    good = classified.where(F.col("reason").isNull())
+    return _opened(spark, store, arrival_period).append(good, f"{batch_id:012d}")
 
-    arrival = F.coalesce(
-        F.date_format(timeuuid_time("create_time"), ARRIVAL_FORMATS[arrival_period]), F.lit(NO_ARRIVAL)
-    )
-    incoming = materialize(
-        latest_versions(
-            classified.where(F.col("reason").isNull()).select(*VERSION_ORDER, *EVENT_COLUMNS)
-        ).withColumn("arrival_slot", arrival),
-        _scratch(scratch_dir, batch_id, "incoming"),
-    )
-    periods = [r["arrival_slot"] for r in incoming.select("arrival_slot").distinct().collect()]
-    if not periods:
-        return []
-    if path_exists(spark, store_path):
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store_path).where(F.col("arrival_slot").isin(periods))
-    else:
-        stored = spark.createDataFrame([], STORE_SCHEMA)
-    keys = incoming.select("create_time")
-    previous = stored.join(keys, "create_time", "left_semi").select("ts")
-    merged = latest_versions(
-        stored.select(*VERSION_ORDER, *EVENT_COLUMNS).unionByName(incoming.drop("arrival_slot"))
-    ).withColumn("arrival_slot", arrival)
-    merged_path = _scratch(scratch_dir, batch_id, "merged")
-    merged = materialize(merged.select(*STORE_SCHEMA_COLUMNS), merged_path)
-    touched = (
-        previous.unionByName(incoming.select("ts"))
-        .select(event_date_text("ts").alias("dates"))
-        .where(F.col("dates").isNotNull())
-        .distinct()
-    )
-    dates = [r["dates"] for r in touched.collect()]
-    record_plan(spark, plan_path, dates, merged_path)
-    overwrite_partitions(merged, store_path, ["arrival_slot"])
-    return dates
+
+def _opened(spark: SparkSession, store: VersionStore | str, arrival_period: str = "hour") -> VersionStore:
+    return VersionStore(spark, store, arrival_period) if isinstance(store, str) else store
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     """The ingested event store as event rows (one per event id)."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*EVENT_COLUMNS)
+    return VersionStore(spark, store_path).read()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The rejected messages as they came, each with its reason and the batch
+    that read it."""
+    if not path_exists(spark, quarantine_path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
 
 
 def ingest_messages(
     messages: DataFrame,
-    store_path: str,
+    store: VersionStore | str,
     quarantine_path: str,
     checkpoint: str,
     on_dates: Callable[[SparkSession, list[str], int], None] | None = None,
@@ -182,7 +130,7 @@ def ingest_messages(
     scratch_dir = os.path.join(checkpoint, "scratch")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        dates = ingest_batch(batch, batch_id, store_path, quarantine_path, scratch_dir, arrival_period)
+        dates = ingest_batch(batch, batch_id, store, quarantine_path, scratch_dir, arrival_period)
         if on_dates is not None and dates:
             on_dates(batch.sparkSession, dates, batch_id)
 
@@ -227,7 +175,7 @@ def stream_report_from_messages(
         # The ingested store keeps one row per event id.
         refresh_report_dates(
             spark,
-            read_store(spark, store_path),
+            VersionStore(spark, store_path).read(dates),
             job,
             report_path,
             dates,
@@ -264,7 +212,7 @@ def stream_hourly_type_counts(
     resent messages count once and late ones in their event hour."""
 
     def on_dates(spark: SparkSession, dates: list[str], batch_id: int) -> None:
-        counts = hourly_type_counts(read_store(spark, store_path).where(ts_on_dates(dates)))
+        counts = hourly_type_counts(VersionStore(spark, store_path).read(dates))
         replace_partitions(
             counts, counts_path, "dates", dates, _scratch(os.path.join(checkpoint, "scratch"), batch_id, "counts")
         )
@@ -332,9 +280,7 @@ def compact_staged_dates(spark: SparkSession, staged_path: str, dates: list[str]
     table into one folder per date, replayed copies removed.
 
     Run it for dates that no longer receive events.  The folded rows are
-    staged first; then one static-partition ``INSERT OVERWRITE`` per date
-    replaces all of that date's batch folders at once, through a temporary
-    external table over ``staged_path`` (dropping it keeps the files)."""
+    staged first; then each date's batch folders are replaced at once."""
     if not dates:
         return
     schema = EVENT_SCHEMA + ", dates STRING, batch_id BIGINT"
@@ -343,27 +289,8 @@ def compact_staged_dates(spark: SparkSession, staged_path: str, dates: list[str]
         .parquet(staged_path)
         .where(F.col("dates").isin(dates))
         .select(*EVENT_COLUMNS, "dates")
-        .distinct(),
+        .distinct()
+        .withColumn("batch_id", F.lit(-1).cast("bigint")),
         os.path.join(work_dir, f"folded-{uuid.uuid4().hex[:8]}"),
     )
-    name = f"jobpulse_staged_{uuid.uuid4().hex}"
-    view = f"{name}_rows"
-    folded.createOrReplaceTempView(view)
-    spark.sql(
-        f"CREATE TABLE {name} ({EVENT_SCHEMA}, dates STRING, batch_id BIGINT) USING parquet "
-        f"PARTITIONED BY (dates, batch_id) LOCATION '{staged_path}'"
-    )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        columns = ", ".join(f"`{c}`" for c in EVENT_COLUMNS)
-        for d in sorted(set(dates)):
-            literal = d.replace("'", "''")
-            spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION (dates = '{literal}', batch_id) "
-                f"SELECT {columns}, CAST(-1 AS BIGINT) AS batch_id FROM {view} WHERE dates = '{literal}'"
-            )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(view)
+    fold_folders(folded, staged_path, "dates", "batch_id")

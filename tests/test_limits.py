@@ -42,6 +42,10 @@ def test_minted_ids_differ_for_large_node_numbers(spark):
     [
         ('{"create_time":"a","bid":1.50}', None, "1.50"),
         ('{"extra":{"bid":1.5},"create_time":"a","bid":1.50}', None, "1.50"),
+        ('{"create_time":"a","b\\u0069d":1.50}', None, "1.50"),
+        ('{"x":{"bid":1.5,"z":[[[[[[[[[[[[]]]]]]]]]]]]},"create_time":"a","bid":1.50}', None, "1.50"),
+        ('{"create_time":"a","x":"say \\"\\\\\\" :7, bid","bid" : -1.5E+03}', None, "-1.5E+03"),
+        ('{"create_time":"1","x":"' + "7 \\n" * 9000 + '","bid":0.10}', None, "0.10"),
         (' {"create_time":"a"} ', None, None),
         ('{"create_time":"a"} junk', "malformed", None),
         ('{"create_time":"a"}{"create_time":"b"}', "malformed", None),
