@@ -80,6 +80,30 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
     reason: 'empty', 'malformed', 'no_key' (no create_time) or NULL for a good
     message.
 
+    The decoded row leaves through a one-row generator.  A later filter on its
+    fields (say, rejected messages only) then stays above the parse; pushed
+    below, it would repeat every parse and check inside the filter."""
+    with_good = _checked(messages, keep, value)
+    corrupt = F.when(F.col("_empty"), F.lit(False)).otherwise(~F.col("_good"))
+    reason = (
+        F.when(F.col("_empty"), F.lit("empty"))
+        .when(~F.col("_good"), F.lit("malformed"))
+        .when(F.col("_val_create_time").isNull(), F.lit("no_key"))
+    )
+    decoded = F.struct(
+        *[
+            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), F.col(f"_val_{name}")).alias(name)
+            for name in EVENT_COLUMNS
+        ],
+        corrupt.alias("corrupt"),
+        reason.alias("reason"),
+    )
+    return with_good.select(*keep, F.inline(F.array(decoded)))
+
+
+def _checked(messages: DataFrame, keep: list[str], value: str) -> DataFrame:
+    """Every field's value, JSON type and whether it is acceptable.
+
     The text is parsed once as a VARIANT in one projection; the checks and
     values read that column in the next projections, so no parse is
     repeated per field."""
@@ -116,31 +140,38 @@ def decode_messages(messages: DataFrame, keep: list[str], value: str = "value")
         *keep,
         "_empty",
         "_is_object",
+        "_v",
+        *[F.col(f"_t_{name}") for name in EVENT_COLUMNS],
         *[_field_value(name).alias(f"_val_{name}") for name in EVENT_COLUMNS],
         *[checks[name].alias(f"_ok_{name}") for name in EVENT_COLUMNS],
     )
     fields_ok = F.col("_is_object")
     for name in EVENT_COLUMNS:
         fields_ok = fields_ok & F.col(f"_ok_{name}")
-    with_good = checked.withColumn("_good", fields_ok)
-    corrupt = F.when(F.col("_empty"), F.lit(False)).otherwise(~F.col("_good"))
-    reason = (
-        F.when(F.col("_empty"), F.lit("empty"))
-        .when(~F.col("_good"), F.lit("malformed"))
-        .when(F.col("_val_create_time").isNull(), F.lit("no_key"))
-    )
-    decoded = F.struct(
+    return checked.withColumn("_good", fields_ok)
+
+
+def _salvaged_id(name: str) -> Column:
+    """An id as sent or, sent as text, the number that its digits make."""
+    kind = "int" if name in INT32_FIELDS else "bigint"
+    text = F.when(F.col(f"_t_{name}") == "STRING", F.try_variant_get("_v", f"$.{name}", "string"))
+    return F.when(F.col(f"_ok_{name}"), F.col(f"_val_{name}")).when(text.rlike(r"^[0-9]+\z"), text.try_cast(kind))
+
+
+def salvage_messages(messages: DataFrame, keep: list[str], value: str = "value") -> DataFrame:
+    """The events in messages that hold one JSON object and name their event by
+    a string, each field judged alone: right ones keep their values, ids sent as
+    text become numbers, and all others are NULL.  Messages without such an
+    event are left out."""
+    checked = _checked(messages, keep, value)
+    event = F.struct(
         *[
-            F.when(F.col("_is_object") & F.col(f"_ok_{name}"), F.col(f"_val_{name}")).alias(name)
-            for name in EVENT_COLUMNS
-        ],
-        corrupt.alias("corrupt"),
-        reason.alias("reason"),
+            (_salvaged_id(c) if c in INT32_FIELDS + INT64_FIELDS else F.when(F.col(f"_ok_{c}"), F.col(f"_val_{c}"))).alias(c)
+            for c in EVENT_COLUMNS
+        ]
     )
-    # The decoded row leaves through a one-row generator.  A later filter on
-    # its fields (say, rejected messages only) then stays above the parse;
-    # pushed below, it would repeat every parse and check inside the filter.
-    return with_good.select(*keep, F.inline(F.array(decoded)))
+    named = F.col("_is_object") & (F.col("_t_create_time") == "STRING")
+    return checked.select(*keep, F.inline(F.when(named, F.array(event)).otherwise(F.array())))
 
 
 def decode_columns_of(messages: DataFrame, value: str = "value") -> DataFrame:

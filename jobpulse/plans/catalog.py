@@ -314,6 +314,15 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.read_store(spark, store)
 
 
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table after the whole message table went through the ingest stream."""
+    base = run_dir(spark, "stream_quarantine")
+    quarantine = os.path.join(base, "quarantine")
+    source = message_stream(spark, path=table_path(tables_dir, "tracking_messages"))
+    streams.ingest_messages(source, os.path.join(base, "tracking"), quarantine, os.path.join(base, "_checkpoint"), arrival_period="day")
+    return streams.read_quarantine(spark, quarantine)
+
+
 def stream_report_from_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_report_from_messages")
     report = os.path.join(base, "hourly_report")

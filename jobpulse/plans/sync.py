@@ -23,9 +23,9 @@ from jobpulse.operators.events import dedupe_events
 from jobpulse.operators.merge import latest_writes, touched_dates, upsert_events
 from jobpulse.operators.rollups import enrich_company, hourly_kpis, report_single_pass, report_split, tag_source
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
-from jobpulse.sources.batch_plan import read_plan, record_plan
+from jobpulse.sources.batch_plan import planned_dates, read_plan, record_plan
+from jobpulse.sources.bindings import EventRows, Events, ParquetReport, Report
 from jobpulse.sources.tables import (
-    append_table,
     has_flat_files,
     has_folders,
     materialize,
@@ -33,6 +33,7 @@ from jobpulse.sources.tables import (
     replace_partitions,
     replace_table,
     run_dir,
+    shared_dir,
 )
 
 
@@ -49,7 +50,7 @@ def stamp(now: str) -> Column:
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """The report table with its declared types (``dates`` stays text even
     when the table is partitioned by it)."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(path).select(*STAMPED_REPORT_COLUMNS)
+    return ParquetReport(spark, path).read()
 
 
 def empty_report(spark: SparkSession, stamped: bool = True) -> DataFrame:
@@ -58,10 +59,7 @@ def empty_report(spark: SparkSession, stamped: bool = True) -> DataFrame:
 
 
 def require_dated_report(spark: SparkSession, report_path: str) -> None:
-    """Refuse a report that is not laid out by date.  Spark would hide either
-    its flat files or its date folders from every later read."""
-    if has_flat_files(spark, report_path):
-        raise ValueError(f"{report_path} holds files outside its date folders; convert it with partition_report")
+    ParquetReport(spark, report_path).require_dated()
 
 
 def partition_report(spark: SparkSession, report_path: str) -> None:
@@ -76,10 +74,7 @@ def partition_report(spark: SparkSession, report_path: str) -> None:
 
 def append_report(rows: DataFrame, report_path: str, staging_path: str) -> DataFrame:
     """Stage ``rows`` once, append the staged rows to the report, and return them."""
-    require_dated_report(rows.sparkSession, report_path)
-    staged = materialize(rows.select(*STAMPED_REPORT_COLUMNS), staging_path)
-    append_table(staged, report_path, partition_by=["dates"])
-    return staged
+    return ParquetReport(rows.sparkSession, report_path).append(rows, staging_path)
 
 
 def run_report_single_pass(
@@ -98,26 +93,29 @@ def run_report_split(
     return append_report(rows, report_path, os.path.join(work_dir, "appended")).select(*REPORT_COLUMNS)
 
 
-def incremental_sync(
-    tracking: DataFrame, job: DataFrame, report_path: str, work_dir: str, now: str
-) -> DataFrame:
-    """One scheduled sync cycle.
+def sync_cycle(events: Events, job: DataFrame, report: Report, work_dir: str, now: str) -> DataFrame:
+    """One scheduled sync cycle between an event store and a report.
 
     Reads the cursor (latest ``updated_at``) from the report.  If the newest
     valid event time is strictly after it, rolls up the events whose ``ts``
     is at or after the cursor, stamps them with ``now`` and appends them;
     otherwise the report is left unchanged and no rows are returned."""
-    spark = tracking.sparkSession
-    cursor = read_cursor(read_report(spark, report_path))
+    cursor = report.cursor()
     # Only events at or after the cursor can decide the gate, so the check
-    # reads the increment alone (a range filter pushed to the scan) rather
-    # than the whole store.
-    increment = events_since(tracking, cursor)
+    # reads the increment alone rather than the whole store.
+    increment = events_since(events.read(since=cursor), cursor)
     latest = latest_event_time(increment).first()["latest_event"]
     if latest is None or latest <= cursor:
-        return empty_report(spark)
+        return empty_report(job.sparkSession)
     rows = report_single_pass(increment, job).withColumn("updated_at", stamp(now))
-    return append_report(rows, report_path, os.path.join(work_dir, "increment"))
+    return report.append(rows, os.path.join(work_dir, "increment"))
+
+
+def incremental_sync(
+    tracking: DataFrame, job: DataFrame, report_path: str, work_dir: str, now: str
+) -> DataFrame:
+    """``sync_cycle`` from a table of events to a report in files."""
+    return sync_cycle(EventRows(tracking), job, ParquetReport(tracking.sparkSession, report_path), work_dir, now)
 
 
 def correct_report(tracking: DataFrame, job: DataFrame, report_path: str, work_dir: str) -> DataFrame:
@@ -189,9 +187,15 @@ def refresh_touched_dates(
 
     The touched dates are few (bounded by the calendar), so they are brought
     to the driver and used as a filter that prunes both the recount and the
-    report overwrite."""
+    report overwrite.  Once the store has changed, the dates of replaced rows are
+    gone, so they are recorded first, under a print of the batch: a run that
+    stopped halfway can be repeated with the same writes."""
+    require_dated_report(spark, report_path)
     store = spark.read.parquet(store_path)
-    dates = [r["dates"] for r in touched_dates(store, writes).collect()]
+    size, batch = writes.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(writes.columns)).cast("decimal(38,0)"))).first()
+    plan_path = os.path.join(shared_dir(spark), "jobpulse", "touched_dates", f"{size}-{batch}")
+    dates = sorted({r["dates"] for r in touched_dates(store, writes).collect()} | planned_dates(spark, plan_path))
+    record_plan(spark, plan_path, dates, store_path)
     replace_table(upsert_events(store, writes), store_path)
     if not dates:
         return empty_report(spark, stamped=False)
@@ -200,7 +204,6 @@ def refresh_touched_dates(
     # The merged store holds one row per event id, so no de-duplication is needed.
     rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
     staging = os.path.join(run_dir(spark, "refresh_touched_dates"), "report_rows")
-    require_dated_report(spark, report_path)
     replace_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, staging)
     return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)
 

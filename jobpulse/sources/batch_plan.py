@@ -25,6 +25,13 @@ def read_plan(spark: SparkSession, folder: str) -> Row | None:
     return spark.read.schema(PLAN_SCHEMA).parquet(folder).orderBy("rows_path").first()
 
 
+def planned_dates(spark: SparkSession, folder: str) -> set[str]:
+    """The dates of all plans recorded under ``folder``."""
+    if not path_exists(spark, folder):
+        return set()
+    return {date for row in spark.read.schema(PLAN_SCHEMA).parquet(folder).collect() for date in row["dates"]}
+
+
 def record_plan(spark: SparkSession, folder: str, dates: list[str], rows_path: str) -> None:
     plan = spark.createDataFrame([(dates, rows_path)], PLAN_SCHEMA)
     plan.coalesce(1).write.mode("append").parquet(folder)

@@ -3,6 +3,8 @@
 * ``replicate_events``: mirror a table of events into another, exactly once.
 * ``ingest_messages``: decode broker messages into the event store, one row
   per event id (latest version wins), rejects to a quarantine table.
+* ``ingest_and_sync``: one run of the whole flow, from messages to the report.
+* ``recover_events``: add what can be read of quarantined messages to the store.
 * ``continuous_sync``: keep the hourly report current from an event stream.
 * ``stream_report_from_messages``: ingest plus report refresh in one stream.
 * ``stream_hourly_type_counts``: per-hour type counts from the message stream.
@@ -25,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobpulse.functions.events import event_date_text, event_hour, ts_on_dates, valid_ts
-from jobpulse.operators.messages import classify_messages
+from jobpulse.functions.payload import salvage_messages
+from jobpulse.operators.messages import VERSION_ORDER, classify_messages, latest_versions
 from jobpulse.operators.rollups import report_single_pass
-from jobpulse.plans.sync import read_report, stamp, utc_now
+from jobpulse.plans.sync import read_report, stamp, sync_cycle, utc_now
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, QUARANTINE_SCHEMA, REPORT_COLUMNS, STAMPED_REPORT_COLUMNS
+from jobpulse.sources.bindings import Report
 from jobpulse.sources.tables import fold_folders, materialize, overwrite_partitions, path_exists, replace_partitions
 from jobpulse.sources.version_store import VersionStore
 
@@ -138,6 +142,37 @@ def ingest_messages(
     return _await(query, wait)
 
 
+def ingest_and_sync(
+    messages: DataFrame,
+    store: VersionStore,
+    quarantine_path: str,
+    job: DataFrame,
+    report: Report,
+    checkpoint: str,
+    work_dir: str,
+    now: str | None = None,
+) -> DataFrame:
+    """The whole flow: read the messages that arrived since the last run into the
+    event store, then sync new events into the report.  Returns the report."""
+    ingest_messages(messages, store, quarantine_path, checkpoint)
+    sync_cycle(store, job, report, work_dir, now or utc_now())
+    return report.read()
+
+
+def recover_events(quarantine: DataFrame, store: VersionStore, work_dir: str) -> DataFrame:
+    """Add the events of quarantined messages whose only fault is a mistyped or
+    oversized field to the store, and return them.
+
+    An id that the store holds is left alone, so a second run adds nothing.  The
+    messages stay in the quarantine table; any good message replaces what was
+    recovered."""
+    faulty = quarantine.where(F.col("reason") == "malformed")
+    found = latest_versions(salvage_messages(faulty, VERSION_ORDER)).select(*EVENT_COLUMNS)
+    new = materialize(found.join(store.read().select("create_time"), "create_time", "left_anti"), os.path.join(work_dir, "recovered"))
+    store.append(new, f"recovered-{uuid.uuid4().hex}")
+    return new.select(*EVENT_COLUMNS)
+
+
 def refresh_report_dates(
     spark: SparkSession,
     events: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from jobpulse.__main__ import main
 from jobpulse.operators import audits, events, merge
 from jobpulse.operators.rollups import report_single_pass
-from jobpulse.plans import sync
+from jobpulse.plans import maintenance, sync
 from jobpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from jobpulse.streaming import jobs
 from tests.helpers import normalized
@@ -74,6 +74,36 @@ def test_refresh_finishes_after_a_stop(spark, workdir, monkeypatch):
     assert _rows(sync.read_report(spark, report), REPORT_COLUMNS) == _rows(expected, REPORT_COLUMNS)
 
 
+def test_merge_and_refresh_can_be_repeated_after_a_stop(spark, workdir, monkeypatch):
+    stored = spark.createDataFrame([EVENT], TRACKING_SCHEMA)
+    stored.write.parquet(f"{workdir}/tracking.parquet")
+    job = spark.createDataFrame([(1, 500, 100, 10)], JOB_SCHEMA)
+    job.write.parquet(f"{workdir}/job.parquet")
+    writes = stored.withColumn("ts", F.lit("2024-06-02 08:00:00")).withColumn(
+        "write_time", F.lit("2024-06-03 00:00:00").cast("timestamp")
+    )
+    writes.write.parquet(f"{workdir}/tracking_writes.parquet")
+    report = f"{workdir}/hourly_report.parquet"
+    report_single_pass(stored, job).withColumn("updated_at", F.lit(None).cast("timestamp")).write.parquet(report)
+
+    # A flat report is refused before anything changes.
+    with pytest.raises(ValueError, match="date folders"):
+        maintenance.merge_writes_and_refresh(spark, workdir)
+    assert [r["ts"] for r in spark.read.parquet(f"{workdir}/tracking.parquet").collect()] == [EVENT[-1]]
+    maintenance.lay_out_report(spark, workdir)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sync, "report_single_pass", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            maintenance.merge_writes_and_refresh(spark, workdir)
+    maintenance.merge_writes_and_refresh(spark, workdir)
+    expected = report_single_pass(merge.upsert_events(stored, writes), job)
+    assert _rows(sync.read_report(spark, report), REPORT_COLUMNS) == _rows(expected, REPORT_COLUMNS)
+
+
 def test_sync_from_the_command_line_appends_to_the_report(spark, workdir):
     spark.createDataFrame([EVENT], TRACKING_SCHEMA).write.parquet(f"{workdir}/tracking.parquet")
     spark.createDataFrame([(1, 500, 100, 10)], JOB_SCHEMA).write.parquet(f"{workdir}/job.parquet")
