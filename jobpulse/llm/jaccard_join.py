@@ -7,11 +7,13 @@ size of a set:
 * Light (small) sets enumerate subsets.  Sets of sizes n and m that are
   similar share at least c(n, m) elements, so they share a subset of that
   size; every such subset is one key.
-* Heavy (large) sets would have far too many subsets.  They are cut by hash
-  into one block more than the number of elements in which similar sets can
-  differ, so at least one block agrees as a whole.  The inverted lists of
-  blocks are scanned for sets that stand in the same list.  (Lists of single
-  elements would hold every text that shares a common phrase.)
+* Heavy (large) sets would have far too many subsets.  They stand in inverted
+  lists, which are scanned for sets that stand in the same one.  Of sets that
+  share all but a few elements, the first few in an order that holds for all
+  sets must include a shared one, so only these are listed, rare ones first.
+* The largest sets are cut by hash into blocks, of which similar sets share all
+  but a few too, and stand in the lists of blocks.  (Lists of single elements
+  would hold every text that shares a common phrase.)
 
 The boundary between the two is the size from which the subsets of a set
 outnumber its blocks by more than the price of scanning a list.
@@ -36,7 +38,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,8 @@ from jobpulse.sources.tables import materialize, run_dir
 
 # Scanning one inverted list costs about as much as this many subset keys.
 LIST_PRICE = 4
+# Sets from about this size on are listed by blocks, smaller ones by elements.
+BLOCKS_FROM = 64
 # Each size class of heavy sets is so many times as wide as it is high.
 CLASS_WIDTH = 1.5
 # So many times as many blocks as are listed: the least telling ones are left out.
@@ -96,19 +100,28 @@ class Plan:
         both = high - 1 + self.den * (high - 1) // self.num
         return (self.den - self.num) * both // (self.num + self.den) + 1
 
+    def differ(self, n: int, m: int) -> int:
+        """Elements in which similar sets of these sizes differ at most."""
+        return (self.den - self.num) * (n + m) // (self.num + self.den)
+
     @lru_cache(maxsize=4096)
-    def classes(self, n: int) -> list[tuple[int, int]]:
-        """(low size, blocks) of each class in which a set of n meets others."""
-        low, high = self.partners(n)
-        if high <= self.light:
+    def classes(self, n: int) -> list[tuple[int, int, int]]:
+        """(low size, blocks, blocks to list) of each class in which a set of n
+        meets others: smaller ones in theirs, larger ones in its own."""
+        least, most = self.partners(n)
+        if most <= self.light:
             return []
-        return [(c[0], self.blocks(*c)) for c in sorted({self.size_class(low), self.size_class(n)})]
+        found = []
+        for low, high in sorted({self.size_class(least), self.size_class(n)}):
+            found.append((low, int(SPARE * self.blocks(low, high)), self.differ(n, most if n < high else high - 1) + 1))
+        return found
 
     def keys(self, elements: np.ndarray, common: np.ndarray) -> np.ndarray:
-        """The keys of a set.  Of a class's blocks, similar sets disagree in
-        fewer than ``listed``; so if each set lists that many, taken from the
-        front of one order that holds for all sets, they list one in common.
-        Blocks with most elements that are not ``common`` stand in front."""
+        """The keys of a set.  Of their elements, or of a class's blocks, similar
+        sets disagree in fewer than each of them lists; so if they list them from
+        the front of one order that holds for all sets, they list one in common.
+        Elements that are not ``common``, and blocks with most of these, stand in
+        front."""
         n, found = len(elements), []
         if not n:
             return elements
@@ -121,8 +134,12 @@ class Plan:
         telling = np.ones(n, np.int64)
         if len(common):
             telling -= common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] == elements
-        for low, listed in self.classes(n):
-            blocks = int(SPARE * listed)
+        for low, blocks, listed in self.classes(n):
+            if low < BLOCKS_FROM:
+                names = mix(spread + mix(np.full(n, low, np.uint64)))
+                order = np.lexsort((names, -telling))
+                found.append(names[order[: n - self.partners(n)[0] + 1]])
+                continue
             block = ((elements >> np.uint64(32)) % np.uint64(blocks)).astype(np.intp)
             sums = np.zeros(blocks, np.uint64)
             np.add.at(sums, block, spread)
@@ -313,12 +330,13 @@ def similar_groups(
     sketched = named.mapInArrow(_sketches(width, num, den, common), columns)
     sketched = materialize(sketched, f"{folder}/sketches")
 
-    # Copies count once from here on.
+    # Copies count once from here on.  Most keys stand in one set only: in order of
+    # key and set, these are the ones without a neighbour, so keys move only once.
     keys = sketched.where("n_shingles > 0").select("set_id", "keys").dropDuplicates(["set_id"])
-    keys = keys.select("set_id", F.explode("keys").alias("key"))
-    lists = keys.groupBy(F.col("key").alias("list")).agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n"))
-    lists = lists.where("n > 1").select("list", "hub")
-    members = keys.join(lists, F.col("key") == F.col("list")).select("key", "hub", "set_id")
+    in_list = Window.partitionBy("key").orderBy("set_id")
+    placed = keys.select("set_id", F.explode("keys").alias("key"))
+    placed = placed.select("key", F.first("set_id").over(in_list).alias("hub"), "set_id", F.lead("set_id").over(in_list).alias("next"))
+    members = placed.where("next IS NOT NULL OR set_id <> hub").drop("next")
     members = materialize(members, f"{folder}/lists")
 
     wanted = members.select("set_id").distinct()
@@ -398,5 +416,5 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     equal in id and text one stays; blank texts stay."""
     groups = similar_groups(docs, id_col, text_col, **settings)
     chosen = groups.where("chosen").select(F.col("row_key").alias("_of")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64(id_col, text_col))
-    return keyed.join(chosen, F.col("_key") == F.col("_of"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(id_col, text_col).alias("_key"))
+    return keyed.join(chosen, F.col("_key") == F.col("_of"), "left_semi").dropDuplicates(["_key"]).select("row.*")

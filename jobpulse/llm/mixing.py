@@ -121,13 +121,9 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents of the mix, a document taken n times standing n times."""
     taken = mix_sources(docs, **settings).where(F.col("copies") > 0)
-    keys = taken.select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), F.col("copies").alias("_copies"))
-    tagged = docs.withColumn("_mark", F.xxhash64(docs[settings.get("id_col", "doc_id")], docs[settings.get("text_col", "text")]))
-    # Equal rows share one mark; their copies are added and the row kept once.
-    totals = keys.groupBy("_tie").agg(F.sum("_copies").alias("_copies"))
-    return (
-        tagged.dropDuplicates(["_mark"])
-        .join(totals, F.col("_mark") == F.col("_tie"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-        .select(*docs.columns)
-    )
+    same = F.xxhash64(settings.get("id_col", "doc_id"), settings.get("text_col", "text"))
+    mark = F.xxhash64(same, settings.get("source_col", "source")).alias("mark")
+    # Rows equal in id, text and source share one mark; their copies are added and the row kept once.
+    totals = taken.groupBy(F.xxhash64("tie", "source").alias("of")).agg(F.sum("copies").alias("copies"))
+    tagged = docs.select(F.struct(*docs.columns).alias("row"), mark).dropDuplicates(["mark"]).join(totals, F.col("mark") == F.col("of"))
+    return tagged.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")

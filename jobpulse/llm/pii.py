@@ -230,7 +230,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     order = F.sort_array(F.transform("_spans", lambda s: F.struct(s["begin"].alias("b"), (-s["end"]).alias("e"), s["kind"].alias("k"))))
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("upto"))
-    text = F.col(text_col)
+    text = F.col("_text")
 
     def step(a: Column, s: Column) -> Column:
         between = F.substring(text, (a["upto"] + 1).cast("int"), F.greatest(s["b"] - a["upto"], F.lit(0)).cast("int"))
@@ -239,6 +239,7 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         ).otherwise(F.struct(a["out"].alias("out"), F.greatest(a["upto"], -s["e"]).alias("upto")))
 
     masked = F.aggregate(order, start, step, lambda a: F.concat(a["out"], F.substring(text, (a["upto"] + 1).cast("int"), F.length(text))))
-    keyed = docs.withColumn("_key", F.xxhash64(text_col))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("_text"), F.xxhash64(text_col).alias("_key"))
     joined = keyed.join(found.withColumnsRenamed({"text_key": "_of", "spans": "_spans"}), F.col("_key") == F.col("_of"), "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked)).select(*docs.columns)
+    whole = F.when(F.col("_spans").isNull(), F.col("_text")).otherwise(masked)
+    return joined.select(*[whole.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
