@@ -16,9 +16,13 @@ from jobpulse.sources.tables import materialize, read_table, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts of no language; fill in the language where it is missing."""
+    """Drop texts of no language; fill in the language where it is missing.
+    If no text has a language to learn from, all documents stay as they are."""
+    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
+        return docs
     labelled = language.label_rows(docs, F.lit(True)).where(F.col("lang_pred") != language.UNKNOWN)
-    return labelled.select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    known = F.coalesce("row.lang", "lang_pred")
+    return labelled.select(*[known.alias(c) if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
