@@ -13,17 +13,19 @@ from jobpulse.schemas import EVENT_COLUMNS
 WRITE_TIE_BREAK = ["bid", "custom_track", "ts", "campaign_id", "group_id", "job_id", "publisher_id"]
 
 
-def latest_writes(writes: DataFrame) -> DataFrame:
+def latest_writes(writes: DataFrame, time_as: str | None = None) -> DataFrame:
     """One row per ``create_time`` of a batch of direct writes: the write with
     the latest ``write_time``, ties broken by the greatest bid, then
     custom_track, ts, campaign_id, group_id, job_id, publisher_id (NULL
     lowest, text by code point).  The max of an ordered struct, so repeated
-    writes of one id collapse map-side."""
+    writes of one id collapse map-side.  ``time_as`` names a column for the
+    winner's ``write_time``."""
     rest = [c for c in EVENT_COLUMNS if c not in WRITE_TIE_BREAK and c != "create_time"]
     order = ["write_time", *WRITE_TIE_BREAK, *rest]
     winners = writes.groupBy("create_time").agg(F.max(F.struct(*order)).alias("w"))
     return winners.select(
-        *[F.col("create_time") if c == "create_time" else F.col(f"w.{c}").alias(c) for c in EVENT_COLUMNS]
+        *[F.col("create_time") if c == "create_time" else F.col(f"w.{c}").alias(c) for c in EVENT_COLUMNS],
+        *([F.col("w.write_time").alias(time_as)] if time_as else []),
     )
 
 

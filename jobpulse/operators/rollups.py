@@ -167,11 +167,11 @@ def _split_projection(df: DataFrame, job: DataFrame) -> DataFrame:
     return tag_source(enrich_company(df, job)).select(*REPORT_COLUMNS)
 
 
-def report_split(tracking: DataFrame, job: DataFrame) -> DataFrame:
-    """The split report in one aggregate.
+def merged_metrics(tracking: DataFrame) -> DataFrame:
+    """The four per-type rollups, merged on the grain, in one aggregate.
 
     Equivalent to rolling up the four types separately and merging them with
-    full outer joins on the grain (``report_split_by_joins``): rows whose six
+    full outer joins on the grain (``merge_all_metrics``): rows whose six
     grain values are all non-NULL merge across types, while a grain holding a
     NULL keeps one row per type, because the event type joins the grouping
     key exactly for those rows.  Absent metrics are NULL.  One shuffle
@@ -179,7 +179,7 @@ def report_split(tracking: DataFrame, job: DataFrame) -> DataFrame:
     ev = timed_events(tracking).where(F.col("custom_track").isin(KNOWN_TYPES))
     has_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in GRAIN])
     click_amount = F.when(is_type(CLICK), F.col("amount"))
-    rolled = (
+    return (
         ev.groupBy(*GRAIN, F.when(has_null, F.col("custom_track")).alias("_split_type"))
         .agg(
             *_funnel_counts(absent_as_null=True),
@@ -188,7 +188,11 @@ def report_split(tracking: DataFrame, job: DataFrame) -> DataFrame:
         )
         .drop("_split_type")
     )
-    return _split_projection(rolled, job)
+
+
+def report_split(tracking: DataFrame, job: DataFrame) -> DataFrame:
+    """The split report: ``merged_metrics`` with the job's company."""
+    return _split_projection(merged_metrics(tracking), job)
 
 
 def report_split_by_joins(tracking: DataFrame, job: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from jobpulse.operators import events as events_ops
 from jobpulse.operators.enrichment import enriched_events as enriched
 from jobpulse.operators.merge import write_conflicts as conflicts
 from jobpulse.plans import sync
-from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, GRAIN
 from jobpulse.sources.event_store import read_event_store
 from jobpulse.sources.streams import file_stream, message_stream, write_messages
 from jobpulse.sources.tables import materialize, read_table, run_dir, table_path
@@ -431,16 +431,15 @@ def mint_timeuuid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_all_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four per-type hourly rollups merged by full outer joins on the grain."""
-    t = _t(spark, tables_dir, "tracking")
-    return rollups.merge_all_metrics(
-        [
-            rollups.hourly_clicks(t),
-            rollups.hourly_conversions(t),
-            rollups.hourly_qualified(t),
-            rollups.hourly_unqualified(t),
-        ]
-    )
+    """The four per-type hourly rollups merged on the grain, from one scan."""
+    names = {"disqualified_application": "unqualified", "qualified_application": "qualified", "conversion": "conversions"}
+    merged = rollups.merged_metrics(_t(spark, tables_dir, "tracking")).withColumnsRenamed(names)
+    return merged.select(*GRAIN, "bid_set", "spend_hour", "clicks", "conversions", "qualified", "unqualified")
+
+
+def dated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored rows that fall on a date, with that date and their hour."""
+    return events_ops.drop_null_date(time_buckets(spark, tables_dir))
 
 
 def enrich_company(spark: SparkSession, tables_dir: str) -> DataFrame:

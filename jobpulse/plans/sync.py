@@ -16,25 +16,24 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobpulse.functions.events import event_date_text, timeuuid_time, ts_on_dates, utc_instant, valid_ts
+from jobpulse.functions.events import event_date_text, ts_on_dates, utc_instant, valid_ts
 from jobpulse.operators.audits import metric_corrections
 from jobpulse.operators.cursor import latest_event_time, read_cursor, events_since
 from jobpulse.operators.events import dedupe_events
 from jobpulse.operators.merge import latest_writes, touched_dates, upsert_events
 from jobpulse.operators.rollups import enrich_company, hourly_kpis, report_single_pass, report_split, tag_source
-from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
-from jobpulse.sources.batch_plan import planned_dates, read_plan, record_plan
+from jobpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA, STAMPED_REPORT_COLUMNS
+from jobpulse.sources.batch_plan import planned_dates, record_plan
 from jobpulse.sources.bindings import EventRows, Events, ParquetReport, Report
 from jobpulse.sources.tables import (
     has_flat_files,
     has_folders,
-    materialize,
-    overwrite_partitions,
     replace_partitions,
     replace_table,
     run_dir,
     shared_dir,
 )
+from jobpulse.sources.version_store import VersionStore
 
 
 def utc_now() -> str:
@@ -195,7 +194,7 @@ def refresh_touched_dates(
     size, batch = writes.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(writes.columns)).cast("decimal(38,0)"))).first()
     plan_path = os.path.join(shared_dir(spark), "jobpulse", "touched_dates", f"{size}-{batch}")
     dates = sorted({r["dates"] for r in touched_dates(store, writes).collect()} | planned_dates(spark, plan_path))
-    record_plan(spark, plan_path, dates, store_path)
+    record_plan(spark, plan_path, dates)
     replace_table(upsert_events(store, writes), store_path)
     if not dates:
         return empty_report(spark, stamped=False)
@@ -214,96 +213,27 @@ def write_deduplicated(tracking: DataFrame, out_path: str) -> DataFrame:
     return tracking.sparkSession.read.parquet(out_path)
 
 
-# A store partitioned by the arrival day in each event id: every version of
-# an event lives in one partition, so merging a batch of writes rewrites
-# only the days its ids arrived on instead of the whole store.
-ARRIVAL_DAY = "arrival_day"
-PARTITIONED_STORE_SCHEMA = EVENT_SCHEMA + f", {ARRIVAL_DAY} STRING"
+def merge_writes(store: VersionStore, writes: DataFrame, batch: str) -> list[str]:
+    """Merge a batch of direct writes into the event store, which only takes the
+    rows that win.  Returns the event dates the batch touched: those of all its
+    writes and of the rows they replace.  The same batch may be merged again."""
+    dates = writes.select(event_date_text("ts").alias("dates")).where("dates IS NOT NULL").distinct()
+    replaced = store.append(latest_writes(writes, "timestamp"), batch)
+    return sorted({*replaced, *(r["dates"] for r in dates.collect())})
 
 
-def arrival_day(create_time: str = "create_time") -> Column:
-    """'yyyy-MM-dd' of the time in a version-1 UUID event id ('none' for other ids)."""
-    return F.coalesce(F.date_format(timeuuid_time(create_time), "yyyy-MM-dd"), F.lit("none"))
-
-
-def write_store_by_arrival(events: DataFrame, path: str) -> None:
-    """Load events into a store partitioned by arrival day, one row per
-    event id (stored copies are identical rows, so whole-row distinct)."""
-    (
-        events.select(*EVENT_COLUMNS)
-        .distinct()
-        .withColumn(ARRIVAL_DAY, arrival_day())
-        .write.mode("errorifexists")
-        .partitionBy(ARRIVAL_DAY)
-        .parquet(path)
-    )
-
-
-def read_store_by_arrival(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PARTITIONED_STORE_SCHEMA).parquet(path)
-
-
-def merge_writes_into_store(spark: SparkSession, store_path: str, writes: DataFrame, work_dir: str) -> list[str]:
-    """Merge a batch of direct writes into a store partitioned by arrival
-    day, rewriting only the days the batch's ids arrived on.  Returns the
-    event dates the batch touched: those of all its writes and of the rows
-    they replace.  The merged rows are staged and recorded under ``work_dir``
-    before any day is replaced: rerun with the same ``work_dir``, a run that
-    stopped halfway finishes with the same rows and dates."""
-    plan_path = os.path.join(work_dir, "merge-plan")
-    if plan := read_plan(spark, plan_path):
-        overwrite_partitions(spark.read.schema(PARTITIONED_STORE_SCHEMA).parquet(plan["rows_path"]), store_path, [ARRIVAL_DAY])
-        return plan["dates"]
-    # The batch is small next to the store; its winners are kept in memory
-    # for the four uses below rather than recomputed.
-    winners = latest_writes(writes).withColumn(ARRIVAL_DAY, arrival_day()).cache()
-    days = [r[ARRIVAL_DAY] for r in winners.select(ARRIVAL_DAY).distinct().collect()]
-    if not days:
-        winners.unpersist()
-        return []
-    stored = read_store_by_arrival(spark, store_path).where(F.col(ARRIVAL_DAY).isin(days))
-    keys = winners.select("create_time")
-    replaced = stored.join(keys, "create_time", "left_semi").select("ts")
-    touched = (
-        replaced.unionByName(writes.select("ts"))
-        .select(event_date_text("ts").alias("dates"))
-        .where(F.col("dates").isNotNull())
-        .distinct()
-    )
-    dates = [r["dates"] for r in touched.collect()]
-    merged = (
-        stored.select(*EVENT_COLUMNS, ARRIVAL_DAY)
-        .distinct()
-        .join(keys, "create_time", "left_anti")
-        .unionByName(winners.select(*EVENT_COLUMNS, ARRIVAL_DAY))
-    )
-    merged_path = os.path.join(work_dir, f"merged-{uuid.uuid4().hex[:8]}")
-    merged = materialize(merged, merged_path)
-    winners.unpersist()
-    record_plan(spark, plan_path, dates, merged_path)
-    # Every day holds one of the batch's rows, so none is left to be emptied.
-    overwrite_partitions(merged, store_path, [ARRIVAL_DAY])
-    return dates
-
-
-def refresh_touched_dates_by_arrival(
-    spark: SparkSession,
-    store_path: str,
-    writes: DataFrame,
-    job: DataFrame,
-    report_path: str,
-    work_dir: str,
-    now: str,
+def merge_and_refresh(
+    store: VersionStore, writes: DataFrame, job: DataFrame, report_path: str, work_dir: str, now: str, batch: str
 ) -> DataFrame:
-    """``refresh_touched_dates`` for a store partitioned by arrival day: the
-    merge rewrites only the arrival days of the batch's ids, and the recount
-    reads the store through ``ts`` ranges pushed to the Parquet reader."""
+    """Merge a batch of direct writes and recompute the report for the event
+    dates it touched, from the parts of the store that hold their events.  A run
+    that stopped halfway can be repeated with the same ``batch``."""
+    spark = writes.sparkSession
     require_dated_report(spark, report_path)
-    dates = merge_writes_into_store(spark, store_path, writes, work_dir)
+    dates = merge_writes(store, writes, batch)
     if not dates:
         return empty_report(spark, stamped=False)
-    in_scope = read_store_by_arrival(spark, store_path).where(ts_on_dates(dates)).select(*EVENT_COLUMNS)
-    rows = report_single_pass(in_scope, job, unique=True).withColumn("updated_at", stamp(now))
+    rows = report_single_pass(store.read(dates), job, unique=True).withColumn("updated_at", stamp(now))
     staging = os.path.join(work_dir, f"report-rows-{uuid.uuid4().hex[:8]}")
     replace_partitions(rows.select(*STAMPED_REPORT_COLUMNS), report_path, "dates", dates, staging)
     return read_report(spark, report_path).where(F.col("dates").isin(dates)).select(*REPORT_COLUMNS)

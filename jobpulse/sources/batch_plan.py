@@ -1,28 +1,16 @@
 """What a batch is about to change, recorded so that a retry can finish it.
 
 Once a batch has replaced rows of the event store, the dates those rows had
-are gone.  So a job first stages its merged rows and records where they are
-and which event dates are touched; a retry reads the record back, writes the
-same rows again and refreshes the same dates."""
+are gone.  So a job first records which event dates are touched; a retry adds
+them to those it finds."""
 
 from __future__ import annotations
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
 
 from jobpulse.sources.tables import path_exists
 
-PLAN_SCHEMA = "dates ARRAY<STRING>, rows_path STRING"
-
-
-def read_plan(spark: SparkSession, folder: str) -> Row | None:
-    """The plan recorded under ``folder``, if any.
-
-    Attempts that stopped right after recording one, before they changed
-    anything, may have left several; they were made from the same tables, so
-    any will do and the first by path is taken."""
-    if not path_exists(spark, folder):
-        return None
-    return spark.read.schema(PLAN_SCHEMA).parquet(folder).orderBy("rows_path").first()
+PLAN_SCHEMA = "dates ARRAY<STRING>"
 
 
 def planned_dates(spark: SparkSession, folder: str) -> set[str]:
@@ -32,6 +20,6 @@ def planned_dates(spark: SparkSession, folder: str) -> set[str]:
     return {date for row in spark.read.schema(PLAN_SCHEMA).parquet(folder).collect() for date in row["dates"]}
 
 
-def record_plan(spark: SparkSession, folder: str, dates: list[str], rows_path: str) -> None:
-    plan = spark.createDataFrame([(dates, rows_path)], PLAN_SCHEMA)
+def record_plan(spark: SparkSession, folder: str, dates: list[str]) -> None:
+    plan = spark.createDataFrame([(dates,)], PLAN_SCHEMA)
     plan.coalesce(1).write.mode("append").parquet(folder)

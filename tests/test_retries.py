@@ -16,6 +16,7 @@ from jobpulse.operators import audits, events, merge
 from jobpulse.operators.rollups import report_single_pass
 from jobpulse.plans import maintenance, sync
 from jobpulse.schemas import REPORT_COLUMNS, REPORT_SCHEMA
+from jobpulse.sources.version_store import VersionStore
 from jobpulse.streaming import jobs
 from tests.helpers import normalized
 from tests.test_sync import TRACKING_SCHEMA
@@ -50,16 +51,16 @@ def test_retried_message_batch_names_the_same_dates(spark, workdir):
 def test_refresh_finishes_after_a_stop(spark, workdir, monkeypatch):
     stored = spark.createDataFrame([EVENT], TRACKING_SCHEMA)
     job = spark.createDataFrame([(1, 500, 100, 10)], JOB_SCHEMA)
-    store, report = os.path.join(workdir, "store"), os.path.join(workdir, "report")
-    sync.write_store_by_arrival(stored, store)
+    store, report = VersionStore(spark, os.path.join(workdir, "store")), os.path.join(workdir, "report")
+    store.append(stored, "history")
     sync.full_rebuild_report(stored, job, report, "2024-06-01 09:00:00")
     writes = stored.withColumn("ts", F.lit("2024-06-02 08:00:00")).withColumn(
         "write_time", F.lit("2024-06-03 00:00:00").cast("timestamp")
     )
 
     def refresh():
-        return sync.refresh_touched_dates_by_arrival(
-            spark, store, writes, job, report, os.path.join(workdir, "run"), "2024-06-03 01:00:00"
+        return sync.merge_and_refresh(
+            store, writes, job, report, os.path.join(workdir, "run"), "2024-06-03 01:00:00", "writes"
         )
 
     def stop(*_, **__):

@@ -177,22 +177,21 @@ def test_refresh_empties_a_date_whose_events_moved(spark, tracking, job, workdir
     assert after.where("dates = '2024-01-01'").count() == 4
 
 
-def test_merge_into_store_by_arrival_equals_upsert(spark, odd_tables, workdir):
+def test_merge_into_the_version_store_equals_upsert(spark, odd_tables, workdir):
     from jobpulse.operators.rollups import report_single_pass
+    from jobpulse.sources.version_store import VersionStore
 
     tracking = spark.read.parquet(f"{odd_tables}/tracking.parquet")
     writes = spark.read.parquet(f"{odd_tables}/tracking_writes.parquet")
     job = spark.read.parquet(f"{odd_tables}/job.parquet")
-    store = os.path.join(workdir, "store")
-    sync.write_store_by_arrival(tracking, store)
+    store = VersionStore(spark, os.path.join(workdir, "store"), "day")
+    store.append(tracking, "history")
     report = os.path.join(workdir, "report")
     spark.read.parquet(f"{odd_tables}/hourly_report.parquet").write.partitionBy("dates").parquet(report)
-    out = sync.refresh_touched_dates_by_arrival(
-        spark, store, writes, job, report, os.path.join(workdir, "run"), "2025-07-05 00:00:00"
-    )
+    out = sync.merge_and_refresh(store, writes, job, report, os.path.join(workdir, "run"), "2025-07-05 00:00:00", "writes")
     merged = merge.upsert_events(tracking, writes)
     cols = ["create_time", "bid", "campaign_id", "custom_track", "group_id", "job_id", "publisher_id", "ts"]
-    got = sync.read_store_by_arrival(spark, store).select(*cols)
+    got = store.read().select(*cols)
     assert normalized(tuple(r) for r in got.collect()) == normalized(tuple(r) for r in merged.select(*cols).collect())
     dates = {r["dates"] for r in merge.touched_dates(tracking, writes).collect()}
     expected = report_single_pass(merged, job).where(F.col("dates").isin(sorted(dates)))
