@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, in whatever store Spark reads it from."""
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def _contents(spark: SparkSession, path: str) -> list:
     fs, hpath = _hadoop_fs(spark, path)
     found = fs.listStatus(hpath) if fs.exists(hpath) else []
