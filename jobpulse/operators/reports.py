@@ -315,6 +315,34 @@ def activity_trend(report: DataFrame, period: str = "hour") -> DataFrame:
     return _with_change(series)
 
 
+def live_report(
+    report: DataFrame, unsynced: DataFrame | None, job: DataFrame, company: DataFrame, publisher: DataFrame
+) -> DataFrame:
+    """The hourly report up to the newest event, one row per grain, with job,
+    company and publisher details.
+
+    ``unsynced`` holds what the next sync will append, if anything; ``live``
+    marks the grains it adds to.  Report rows that a retried append wrote twice
+    count once.  Details are joined to the sums, not to the appended rows."""
+    synced = report.distinct()
+    sums = ["clicks", "conversion", "qualified_application", "disqualified_application", "spend_hour"]
+    rows = synced.select(*GRAIN, *sums, F.lit(False).alias("live"))
+    if unsynced is not None:
+        rows = rows.unionByName(unsynced.select(*GRAIN, *sums, F.lit(True).alias("live")))
+    grains = rows.groupBy(*GRAIN).agg(*[F.sum(_z(c)).alias(c) for c in sums], F.bool_or("live").alias("live"))
+    companies = company.select(F.col("id").alias("company_id"), "company_name")
+    jobs = job.select(F.col("id").alias("job_id"), "title", "category", "company_id").join(companies, "company_id", "left")
+    publishers = publisher.select(F.col("id").alias("publisher_id"), "publisher_name")
+    return (
+        grains.join(jobs, "job_id", "left")
+        .join(publishers, "publisher_id", "left")
+        .select(
+            *("dates", "hours", "job_id", "publisher_id", "campaign_id", "group_id"),
+            *("title", "category", "company_id", "company_name", "publisher_name", *sums, "live"),
+        )
+    )
+
+
 def ad_schedule_profile(report: DataFrame, job: DataFrame) -> DataFrame:
     """At which weekday (1 is Monday) and hour each job category draws clicks
     and qualified applications, and at what cost.

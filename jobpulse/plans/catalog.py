@@ -25,15 +25,15 @@ from jobpulse.functions.events import (
     timeuuid_time,
     valid_ts,
 )
-from jobpulse.functions.amounts import as_double, bid_amount
 from jobpulse.functions.events import mint_timeuuid as mint
 from jobpulse.functions.payload import decode_payload as decode_messages
-from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic
+from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic, traffic
 from jobpulse.operators import events as events_ops
 from jobpulse.operators.enrichment import enriched_events as enriched
 from jobpulse.operators.merge import write_conflicts as conflicts
 from jobpulse.plans import sync
 from jobpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA, GRAIN
+from jobpulse.sources.bindings import EventRows, ParquetReport
 from jobpulse.sources.event_store import read_event_store
 from jobpulse.sources.streams import file_stream, message_stream, write_messages
 from jobpulse.sources.tables import materialize, read_table, run_dir, table_path
@@ -226,6 +226,20 @@ def ad_schedule_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ad_schedule_profile(_t(spark, tables_dir, "hourly_report"), _t(spark, tables_dir, "job"))
 
 
+def live_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tracking, job, company, publisher = [_t(spark, tables_dir, name) for name in ("tracking", "job", "company", "master_publisher")]
+    report = ParquetReport(spark, table_path(tables_dir, "hourly_report"))
+    return reports.live_report(report.read(), sync.unsynced_rows(EventRows(tracking), job, report), job, company, publisher)
+
+
+def click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.click_bursts(_t(spark, tables_dir, "tracking"))
+
+
+def publisher_traffic_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.publisher_traffic_shifts(_t(spark, tables_dir, "tracking"), _t(spark, tables_dir, "master_publisher"))
+
+
 def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched event table and return it."""
     tables = [_t(spark, tables_dir, name) for name in ("tracking", "job", "company", "master_publisher")]

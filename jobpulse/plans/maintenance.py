@@ -8,10 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobpulse.plans import sync
+from jobpulse.operators.cursor import read_cursor
+from jobpulse.plans import archive, sync
 from jobpulse.sources.tables import read_table, run_dir, table_path
 
 
+def _all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive.all_events(spark, table_path(tables_dir, "tracking"), table_path(tables_dir, "tracking_archive"))
+
+
+def archive_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move events of long-synced days from ``tracking`` to ``tracking_archive``."""
+    cursor = read_cursor(sync.read_report(spark, table_path(tables_dir, "hourly_report")))
+    return archive.archive_events(spark, table_path(tables_dir, "tracking"), table_path(tables_dir, "tracking_archive"), cursor)
+
+
 def lay_out_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert a report of flat files to the layout by date, once."""
     report = table_path(tables_dir, "hourly_report")
@@ -33,7 +44,7 @@ def sync_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correct_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append rows that bring the report's sums to the stored events."""
     return sync.correct_report(
-        read_table(spark, tables_dir, "tracking"),
+        _all_events(spark, tables_dir),
         read_table(spark, tables_dir, "job"),
         table_path(tables_dir, "hourly_report"),
         run_dir(spark, "correct_report"),
@@ -43,7 +54,7 @@ def correct_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the report by one made from all stored events."""
     return sync.full_rebuild_report(
-        read_table(spark, tables_dir, "tracking"),
+        _all_events(spark, tables_dir),
         read_table(spark, tables_dir, "job"),
         table_path(tables_dir, "hourly_report"),
         sync.utc_now(),
@@ -77,18 +88,20 @@ def append_split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge ``tracking_writes`` into the event store."""
-    return sync.run_upsert_events(
-        spark, table_path(tables_dir, "tracking"), read_table(spark, tables_dir, "tracking_writes")
-    )
+    writes = read_table(spark, tables_dir, "tracking_writes")
+    archive.require_open_days(writes, table_path(tables_dir, "tracking_archive"))
+    return sync.run_upsert_events(spark, table_path(tables_dir, "tracking"), writes)
 
 
 def merge_writes_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge ``tracking_writes`` into the event store and recompute the report
     for the event dates they touch."""
+    writes = read_table(spark, tables_dir, "tracking_writes")
+    archive.require_open_days(writes, table_path(tables_dir, "tracking_archive"))
     return sync.refresh_touched_dates(
         spark,
         table_path(tables_dir, "tracking"),
-        read_table(spark, tables_dir, "tracking_writes"),
+        writes,
         read_table(spark, tables_dir, "job"),
         table_path(tables_dir, "hourly_report"),
         sync.utc_now(),

@@ -92,6 +92,17 @@ def run_report_split(
     return append_report(rows, report_path, os.path.join(work_dir, "appended")).select(*REPORT_COLUMNS)
 
 
+def unsynced_rows(events: Events, job: DataFrame, report: Report) -> DataFrame | None:
+    """What the next sync cycle would append, without its time; None if the
+    newest valid event time is not after the report's cursor."""
+    cursor = report.cursor()
+    # Only events at or after the cursor can decide the gate, so the check
+    # reads the increment alone rather than the whole store.
+    increment = events_since(events.read(since=cursor), cursor)
+    latest = latest_event_time(increment).first()["latest_event"]
+    return None if latest is None or latest <= cursor else report_single_pass(increment, job)
+
+
 def sync_cycle(events: Events, job: DataFrame, report: Report, work_dir: str, now: str) -> DataFrame:
     """One scheduled sync cycle between an event store and a report.
 
@@ -99,15 +110,10 @@ def sync_cycle(events: Events, job: DataFrame, report: Report, work_dir: str, no
     valid event time is strictly after it, rolls up the events whose ``ts``
     is at or after the cursor, stamps them with ``now`` and appends them;
     otherwise the report is left unchanged and no rows are returned."""
-    cursor = report.cursor()
-    # Only events at or after the cursor can decide the gate, so the check
-    # reads the increment alone rather than the whole store.
-    increment = events_since(events.read(since=cursor), cursor)
-    latest = latest_event_time(increment).first()["latest_event"]
-    if latest is None or latest <= cursor:
+    rows = unsynced_rows(events, job, report)
+    if rows is None:
         return empty_report(job.sparkSession)
-    rows = report_single_pass(increment, job).withColumn("updated_at", stamp(now))
-    return report.append(rows, os.path.join(work_dir, "increment"))
+    return report.append(rows.withColumn("updated_at", stamp(now)), os.path.join(work_dir, "increment"))
 
 
 def incremental_sync(

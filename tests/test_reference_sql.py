@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from jobpulse.operators import audits, enrichment, events, merge, reports, rollups, synthetic
+from jobpulse.operators import audits, enrichment, events, merge, reports, rollups, synthetic, traffic
 from tests.helpers import assert_same_rows, duck_rows
 
 
@@ -102,6 +102,11 @@ CASES = {
         lambda s, d: enrichment.enriched_events(*[_t(s, d, name) for name in ("tracking", "job", "company", "master_publisher")]),
         enrichment.ENRICHED_EVENTS_DUCKDB,
     ),
+    "click_bursts": (lambda s, d: traffic.click_bursts(_t(s, d, "tracking")), traffic.CLICK_BURSTS_DUCKDB),
+    "publisher_traffic_shifts": (
+        lambda s, d: traffic.publisher_traffic_shifts(_t(s, d, "tracking"), _t(s, d, "master_publisher")),
+        traffic.PUBLISHER_TRAFFIC_SHIFTS_DUCKDB,
+    ),
     "dedupe_events": (lambda s, d: events.dedupe_events(_t(s, d, "tracking")), None),
     "upsert_events": (
         lambda s, d: merge.upsert_events(_t(s, d, "tracking"), _t(s, d, "tracking_writes")),
