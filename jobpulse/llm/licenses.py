@@ -3,17 +3,17 @@
 Every template's words are cut into k-grams and winnowed: of each few
 neighbouring k-gram hashes the least is kept.  An inverted index leads from
 these fingerprints to templates.  A text's k-grams are looked up in it; where
-they hit, the template is aligned with the words around the hit within a band,
-and the match is reported with how much of the template it covers and where it
-stands.  Full licence texts are too long for that: their k-grams are chained in
-the order of the template instead.  Words that tell licences apart, such as
-name and version, must agree exactly.  Texts are read in parallel and as a
-whole; the templates are a short fixed list."""
+enough of a template's fingerprints hit at about the right distances, the template is
+aligned with the words there within a band, and the match is reported with how
+much of the template it covers and where it stands.  Short notices and full
+licence texts are found alike.  Words that tell licences apart, such as name and
+version, must agree exactly.  Texts are read in parallel and as a whole; the
+templates are a short fixed list."""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect, bisect_left
+from bisect import bisect
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -26,8 +26,9 @@ from jobpulse.llm.words import located_words, mix, utf8_texts
 
 GRAM = 3
 WINDOW = 2
-# Templates of more words are chained, not aligned.
-LONG = 100
+# Share of a template's fingerprints that must hit.  With every fifth word
+# changed, two of five k-grams are still whole.
+HITS = 0.25
 
 # Notices as their licences word them.  What stands in braces must occur in a
 # match word for word, or else one of the forms after a bar.
@@ -44,7 +45,8 @@ TEMPLATES = {
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
         " Software, and to permit persons to whom the Software is furnished to do so",
     ),
-    "BSD-3-Clause": (
+    # All BSD licences begin so.
+    "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
     ),
@@ -91,6 +93,7 @@ FULL_TEXTS = {
     "Apache-2.0": "Apache License Version 2.0, January 2004",
     "BSD-2-Clause": "",
     "BSD-3-Clause": "Neither the name",
+    "BSD-4-Clause": "All advertising materials mentioning features",
     "CC0-1.0": "CC0 1.0 Universal",
     "GPL-1.0": "GNU General Public License Version 1, February 1989",
     "GPL-2.0": "GNU General Public License Version 2, June 1991",
@@ -136,40 +139,29 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
     return np.unique(np.argmin(windows, axis=1) + np.arange(len(windows)))
 
 
-def align(template: np.ndarray, words: np.ndarray, band: int) -> tuple[int, int, int]:
-    """Align ``template`` with ``words``, shifted against it by 0 to 2 * band
-    places.  Returns how many words agree, and the first and last that do."""
-    width, none = 2 * band + 1, (0, -1, -1)
-    row = [none] * (width + 1)
+_PLACE = 1 << 21  # more than the words of any template and its band
+
+
+def align(template: np.ndarray, words: np.ndarray, width: int) -> tuple[int, int, int]:
+    """Align ``template`` with ``words``, shifted against it by less than
+    ``width`` places.  Returns how many words agree, and the first and last that do."""
+    padded = np.zeros(len(template) + width, np.uint64)
+    padded[: len(words)] = words[: len(padded)]
+    # The best alignment up to each place, as one number: words that agree, then
+    # where the first stands, then where the last stands, counted backwards.
+    best = np.zeros(width + 1, np.int64)
+    places = np.arange(width, dtype=np.int64)
     for i, word in enumerate(template):
-        below, row = row, [none] * (width + 1)
-        for k in range(width):
-            j = i + k
-            best = max(below[k + 1], row[k - 1] if k else none, below[k], key=lambda x: (x[0], x[1]))
-            if j < len(words) and words[j] == word:
-                n, first, _ = below[k]
-                best = max(best, (n + 1, first if n else j, j), key=lambda x: (x[0], x[1]))
-            row[k] = best
-    return max(row, key=lambda x: (x[0], x[1]))
-
-
-def chain(places: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:
-    """Like ``align``, from k-grams shared by a template (at ``places``) and a
-    text (at ``hits``): the longest chain of them that rises in both."""
-    order = np.lexsort((-places, hits))
-    places, hits = places[order].tolist(), hits[order].tolist()
-    lowest: list[int] = []
-    ends: list[int] = []
-    before = []
-    for i, place in enumerate(places):
-        k = bisect_left(lowest, place)
-        before.append(ends[k - 1] if k else -1)
-        lowest[k : k + 1], ends[k : k + 1] = [place], [i]
-    i, last, words = ends[-1], hits[ends[-1]] + GRAM - 1, set()
-    while i >= 0:
-        words.update(range(places[i], places[i] + GRAM))
-        first, i = hits[i], before[i]
-    return len(words), first, last
+        row = np.maximum(best[:-1], best[1:])
+        agree = np.flatnonzero(padded[i : i + width] == word)
+        if len(agree):
+            before, at = best[agree], places[agree] + i
+            first = np.where(before > 0, before // _PLACE, at)
+            row[agree] = np.maximum(row[agree], (first + _PLACE) * _PLACE + _PLACE - 1 - at)
+            row = np.maximum.accumulate(row)
+        best[:-1] = row
+    top = int(best.max())
+    return top // _PLACE**2, top // _PLACE % _PLACE, _PLACE - 1 - top % _PLACE
 
 
 def _hashed(text: str) -> np.ndarray:
@@ -190,46 +182,40 @@ class Index:
             for text in texts:
                 self.templates.append((name, _hashed(re.sub(r"\{([^|}]*)[^}]*\}", r"\1", text))))
                 self.needed.append([[_hashed(form) for form in forms.split("|")] for forms in re.findall(r"\{([^}]*)\}", text)])
-        marks = [(_grams(w), t) for t, (_, w) in enumerate(self.templates)]
-        found = sorted((int(g[p]), t, int(p)) for g, t in marks if len(g) <= LONG for p in winnow(g))
-        self.hashes = np.array([f[0] for f in found], np.uint64)
-        self.places = [f[1:] for f in found]
-        # Of long templates every k-gram, by template.
-        self.long = [(t, np.sort(g), np.argsort(g)) for g, t in marks if len(g) > LONG]
-        self.long_hashes = np.unique(np.concatenate([np.empty(0, np.uint64), *[g for _, g, _ in self.long]]))
+        marks = [(g := _grams(words), winnow(g)) for _, words in self.templates]
+        hashes = np.concatenate([g[p] for g, p in marks])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.owners = np.repeat(np.arange(len(marks)), [len(p) for _, p in marks])[order]
+        self.places = np.concatenate([p for _, p in marks])[order]
+        self.least_hits = np.array([max(1, int(HITS * len(p))) for _, p in marks])
 
     def _agrees(self, t: int, words: np.ndarray) -> bool:
         """Whether the words that tell template ``t`` from others are there."""
         return all(any(_holds(words, form) for form in forms) for forms in self.needed[t])
 
-    def _long_matches(self, words: np.ndarray, grams: np.ndarray, least: float) -> Iterator[tuple]:
-        if not len(self.long_hashes) or len(grams) < LONG // 4:
-            return
-        low = np.minimum(np.searchsorted(self.long_hashes, grams), len(self.long_hashes) - 1)
-        shared = np.flatnonzero(self.long_hashes[low] == grams)
-        if len(shared) < LONG // 4:
-            return
-        for t, own, places in self.long:
-            start, end = (np.searchsorted(own, grams[shared], side) for side in ("left", "right"))
-            n = end - start
-            hits = np.repeat(shared, n)
-            if len(hits) < len(own) // 4:
-                continue
-            at = places[np.arange(len(hits)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start, n)]
-            order = np.argsort(hits - at, kind="stable")
-            hits, at = hits[order], at[order]
-            begins, band = hits - at, 2 + len(own) // 8
-            # Copies of the template stand where many hits agree on its begin.
-            upto = np.searchsorted(begins, begins + 2 * band, "right")
-            many, i = upto - np.arange(len(begins)) >= len(own) // 4, 0
-            while i < len(begins) and many[i:].any():
-                i += int(np.argmax(many[i:]))
-                i += int(np.argmax((upto - np.arange(len(begins)))[i : upto[i]]))
-                agree, first, last = chain(at[i : upto[i]], hits[i : upto[i]])
-                size = len(self.templates[t][1])
-                if agree >= least * size and self._agrees(t, words[first : last + 1]):
-                    yield agree, agree / size, self.templates[t][0], first, last
-                i = int(upto[i])
+    def _candidates(self, grams: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Templates, and about where in the text each may begin."""
+        low, high = (np.searchsorted(self.hashes, grams, side) for side in ("left", "right"))
+        hits = np.flatnonzero(high > low)
+        n = (high - low)[hits]
+        found = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[hits], n)
+        owners, begins = self.owners[found], np.repeat(hits, n) - self.places[found]
+        for t in np.flatnonzero(np.bincount(owners, minlength=len(self.templates)) >= self.least_hits).tolist():
+            own, width = np.sort(begins[owners == t]), self.width(t)
+            near = np.searchsorted(own, own + width, "left") - np.arange(len(own))
+            enough, i = np.flatnonzero(near >= self.least_hits[t]), 0
+            while (k := np.searchsorted(enough, i)) < len(enough):
+                i = int(enough[k])
+                # Of the places nearby, the one with most hits.
+                i += int(np.argmax(near[i : i + near[i]]))
+                last = int(own[i + near[i] - 1])
+                yield t, (int(own[i]) + last - width) // 2
+                i += int(near[i])
+
+    def width(self, t: int) -> int:
+        """How far words of template ``t`` may be shifted against each other."""
+        return 5 + len(self.templates[t][1]) // 4
 
     def matches(self, text: memoryview | None, least: float) -> list[tuple[str, float, int, int]]:
         """(licence, coverage, start, end) of each notice, in characters."""
@@ -237,29 +223,15 @@ class Index:
         grams = _grams(words)
         if not len(grams):
             return []
-        low = np.searchsorted(self.hashes, grams)
-        hits = np.flatnonzero(self.hashes[np.minimum(low, len(self.hashes) - 1)] == grams)
-        tried, found = {}, list(self._long_matches(words, grams, least))
-        for hit in hits.tolist():
-            k = int(low[hit])
-            while k < len(self.hashes) and self.hashes[k] == grams[hit]:
-                t, place = self.places[k]
-                k += 1
-                name, template = self.templates[t]
-                band = 2 + len(template) // 8
-                begin = hit - place
-                if begin - tried.get(t, -len(words) - band) <= band:
-                    continue  # the same notice as the last hit
-                tried[t] = begin
-                near = max(0, begin - band)
-                around = words[near : begin + len(template) + band]
-                # Words before the text's first one do not exist.
-                shift = near - (begin - band)
-                padded = np.concatenate([np.zeros(shift, np.uint64), around])
-                agree, first, last = align(template, padded, band)
-                begun, ended = near + first - shift, near + last - shift
-                if agree >= least * len(template) and self._agrees(t, words[begun : ended + 1]):
-                    found.append((agree, agree / len(template), name, begun, ended))
+        found = []
+        for t, begin in self._candidates(grams):
+            name, template = self.templates[t]
+            # Words before the text's first one do not exist.
+            shift = max(0, -begin)
+            around = np.concatenate([np.zeros(shift, np.uint64), words[begin + shift : begin + len(template) + self.width(t)]])
+            agree, first, last = align(template, around, self.width(t) + 1)
+            if agree >= least * len(template) and self._agrees(t, words[begin + first : begin + last + 1]):
+                found.append((agree, agree / len(template), name, begin + first, begin + last))
         # Sorted by place: a match can only overlap its neighbours there.
         chosen: list[tuple] = []
         for match in sorted(found, key=lambda m: (-m[0], -m[1], m[3], m[2])):
