@@ -27,7 +27,7 @@ from jobpulse.functions.events import (
 )
 from jobpulse.functions.events import mint_timeuuid as mint
 from jobpulse.functions.payload import decode_payload as decode_messages
-from jobpulse.operators import audits, cursor, messages, reports, rollups, synthetic, traffic
+from jobpulse.operators import audits, cursor, messages, planning, reports, rollups, synthetic, traffic
 from jobpulse.operators import events as events_ops
 from jobpulse.operators.enrichment import enriched_events as enriched
 from jobpulse.operators.merge import write_conflicts as conflicts
@@ -240,6 +240,14 @@ def publisher_traffic_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.publisher_traffic_shifts(_t(spark, tables_dir, "tracking"), _t(spark, tables_dir, "master_publisher"))
 
 
+def forecast_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.forecast_clicks(_t(spark, tables_dir, "tracking"), _t(spark, tables_dir, "job"))
+
+
+def recommend_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return planning.recommend_publishers(*[_t(spark, tables_dir, name) for name in ("tracking", "job", "master_publisher")])
+
+
 def enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the enriched event table and return it."""
     tables = [_t(spark, tables_dir, name) for name in ("tracking", "job", "company", "master_publisher")]
