@@ -4,9 +4,9 @@ A document's ids are cut into full windows; what is left of each is shared out
 by Karmarkar-Karp differencing: every remainder starts as a partition of its
 own, and the two partitions with the largest imbalance merge again and again,
 the fullest windows of one with the emptiest of the other, until near-equal
-windows are left.  There are as many windows as the ids need; one more whenever
-capacity would be exceeded.  Documents may be cut anywhere, so the few ids by
-which a window still stands over its share move to windows with room.
+windows are left.  There are as many windows as the ids need.  Documents may be
+cut anywhere, so the few ids by which a window still stands over its share move
+to windows with room, and no window has to be added.
 
 A task handles its documents in groups of ``GROUP`` windows, so memory does not
 grow with the input, and only a task's last group has padding."""
