@@ -21,7 +21,8 @@ outnumber its blocks by more than the price of scanning a list.
 Copies with the same set are one entry.  Within a list the sets are first
 compared with the list's least set only.  Sets that turn out connected need no
 further comparison; the rest of a list is compared across the components found,
-where a parity bitmap bounds the difference before any set is fetched.  So a
+where a parity bitmap bounds the difference before any set is fetched, and two
+sets that share many lists are compared in the first of them.  So a
 group of n near copies costs about n comparisons, and no link between
 components is missed.
 
@@ -58,6 +59,8 @@ SPARE = 1.3
 COMMON = 0.002
 CHUNK_ROWS = 2000
 PARITY_WORDS = 4
+# So many of a set's lists are known to each of its rows when lists are compared.
+FIRST_LISTS = 16
 # Size of the bitmap that tells which texts are read again, whatever the input.
 # With far more candidates than bits it lets every text through.
 FILTER_BITS = 1 << 27
@@ -302,6 +305,51 @@ def _near(num: int, den: int) -> Column:
     return (den * F.least(n, m) >= num * F.greatest(n, m)) & ((num + den) * flips <= (den - num) * (n + m))
 
 
+def _both() -> Column:
+    return (F.col("l.n_shingles") + F.col("r.n_shingles")).alias("both")
+
+
+def open_lists(placed: DataFrame, info: DataFrame) -> DataFrame:
+    """Members of the lists that span several components, with what ``info``
+    holds on them.  Of lists with the same members one is kept.  ``main`` is the
+    component of a list's hub, ``first_lists`` the set's least keys."""
+    spanning = (
+        placed.groupBy(F.col("key").alias("list"))
+        .agg(
+            F.min("root").alias("low"),
+            F.max("root").alias("high"),
+            F.max(F.expr("if(set_id = hub, root, null)")).alias("main"),
+            F.bit_xor("set_id").alias("members"),
+            F.bit_xor(F.xxhash64("set_id")).alias("members_again"),
+        )
+        .where("low <> high")
+        .groupBy("members", "members_again")
+        .agg(F.min("list").alias("list"), F.max("main").alias("main"))
+    )
+    kept = placed.join(spanning.select("list", "main"), F.col("key") == F.col("list"))
+    by_set = kept.groupBy("set_id", "root").agg(F.sort_array(F.collect_list(F.struct("key", "main"))).alias("lists"))
+    known = [c for c in info.columns if c != "set_id"]
+    return by_set.join(info, "set_id").select(
+        "set_id", "root", *known, F.slice("lists.key", 1, FIRST_LISTS).alias("first_lists"), F.inline("lists")
+    )
+
+
+def pairs_across(rest: DataFrame, num: int, den: int) -> DataFrame:
+    """Pairs of ``open_lists`` that may be similar and lie in different components.
+
+    Sets that share much stand in many lists together.  Their pair is left to the
+    least of these as far as ``first_lists`` tell, so few pairs come twice."""
+    met_before = F.array_min(F.array_intersect("l.first_lists", "r.first_lists")) < F.col("key")
+    return (
+        rest.where("root <> main").alias("l")
+        .join(rest.alias("r"), "key")
+        .where("l.root <> r.root AND (r.root = r.main OR l.set_id < r.set_id)")
+        .where(_near(num, den))
+        .where(~F.coalesce(met_before, F.lit(False)))
+        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"), _both())
+    )
+
+
 def similar_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -361,13 +409,12 @@ def similar_groups(
         return materialize(exact, f"{folder}/{name}")
 
     info = sets.select("set_id", *meta)
-    both = (F.col("l.n_shingles") + F.col("r.n_shingles")).alias("both")
     stars = members.where("hub <> set_id").select("hub", "set_id").distinct()
     stars = (
         stars.join(info.alias("r"), "set_id")
         .join(info.withColumnRenamed("set_id", "hub").alias("l"), "hub")
         .where(_near(num, den))
-        .select(F.col("hub").alias("a"), F.col("set_id").alias("b"), both)
+        .select(F.col("hub").alias("a"), F.col("set_id").alias("b"), _both())
     )
     found = links(stars, "star-links")
     roots = connected_components(found, f"{folder}/first")
@@ -375,22 +422,8 @@ def similar_groups(
     # Lists that still span several components: compare across them.
     placed = members.join(roots, F.col("set_id") == F.col("node"), "left")
     placed = placed.select("key", "hub", "set_id", F.coalesce("root", "set_id").alias("root"))
-    open_lists = (
-        placed.groupBy(F.col("key").alias("list"))
-        .agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.expr("if(set_id = hub, root, null)")).alias("main"))
-        .where("low <> high")
-        .select("list", "main")
-    )
-    rest = placed.join(open_lists, F.col("key") == F.col("list")).join(info, "set_id").select("key", "set_id", "root", "main", *meta)
-    rest = materialize(rest, f"{folder}/open-lists")
-    across = (
-        rest.where("root <> main").alias("l")
-        .join(rest.alias("r"), "key")
-        .where("l.root <> r.root AND (r.root = r.main OR l.set_id < r.set_id)")
-        .where(_near(num, den))
-        .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"), both)
-        .distinct()
-    )
+    rest = materialize(open_lists(placed, info), f"{folder}/open-lists")
+    across = pairs_across(rest, num, den).distinct()
     more = links(across, "cross-links")
     if not more.isEmpty():
         roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more), f"{folder}/second")

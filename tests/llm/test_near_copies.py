@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from jobpulse.llm.jaccard_join import Plan, one_of_each_group
+from jobpulse.llm.jaccard_join import Plan, one_of_each_group, open_lists, pairs_across
 from jobpulse.llm.mixing import mixed_documents
 from jobpulse.llm.pii import mask_personal_data
 
@@ -70,3 +70,26 @@ def test_documents_stay_when_no_language_can_be_learned(spark):
     some_known = spark.createDataFrame([*rows("en")[:6], *rows(None)[6:], (60, "12 34", None, "a", "k", 1, 1, 1, "x", 0)], NAMES)
     found = corpus_pipeline.known_language(spark, some_known, "").collect()
     assert len(found) == 12 and {(row["lang"], row["lang_pred"]) for row in found} == {("en", "x")}
+
+
+def test_sets_that_share_many_lists_are_compared_once(spark):
+    # Sets 1 to 4 stand in 40 lists together, 3 and 4 in further ones; 1 and 2 are already connected.
+    lists = {key: [1, 2, 3, 4, 100 + key] for key in range(40)} | {key: [3, 4, 100 + key] for key in range(40, 60)} | {60: [1, 2]}
+    placed = [(key, min(sets), s, 1 if s == 2 else s) for key, sets in lists.items() for s in sets]
+    info = [(s, 50 if s < 100 else 5000, 0, 0, 0, 0) for s in {row[2] for row in placed}]
+    rest = open_lists(
+        spark.createDataFrame(placed, "key long, hub long, set_id long, root long"),
+        spark.createDataFrame(info, "set_id long, n_shingles long, p0 long, p1 long, p2 long, p3 long"),
+    )
+    found = Counter((row["a"], row["b"]) for row in pairs_across(rest, 4, 5).collect() if row["a"] < 100 > row["b"])
+    assert found == dict.fromkeys([(1, 3), (1, 4), (2, 3), (2, 4), (3, 4)], 1)
+
+
+def test_lists_with_the_same_members_count_once(spark):
+    placed = [(key, 1, s, s) for key in range(30) for s in (1, 2, 3)]
+    info = [(s, 9, 0, 0, 0, 0) for s in (1, 2, 3)]
+    rest = open_lists(
+        spark.createDataFrame(placed, "key long, hub long, set_id long, root long"),
+        spark.createDataFrame(info, "set_id long, n_shingles long, p0 long, p1 long, p2 long, p3 long"),
+    )
+    assert sorted((row["key"], row["set_id"], row["main"]) for row in rest.collect()) == [(0, 1, 1), (0, 2, 1), (0, 3, 1)]
