@@ -45,10 +45,11 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     """One row per ``create_time``: the version that wins by latest
     timestamp, then greatest partition, then greatest offset.
 
-    A single hash aggregate taking the max of an ordered struct, so resent
-    copies collapse in the map-side partial aggregate; no sort and no
-    window.  The order columns are kept so later versions can be compared."""
-    keyed = versions.groupBy("create_time").agg(
+    An aggregate taking the max of an ordered struct.  It sorts its rows, so
+    they are dealt out by event id first: then they are sorted once, in shuffle
+    partitions and not in whole input splits as well.  The order columns are
+    kept so later versions can be compared."""
+    keyed = versions.repartition("create_time").groupBy("create_time").agg(
         F.max(F.struct(*VERSION_ORDER, *[c for c in EVENT_COLUMNS if c != "create_time"])).alias("w")
     )
     return keyed.select(
