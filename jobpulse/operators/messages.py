@@ -14,6 +14,9 @@ from jobpulse.schemas import EVENT_COLUMNS
 # greatest partition, then the greatest offset.
 VERSION_ORDER = ["timestamp", "partition", "offset"]
 
+# The events of one folder are dealt out to so many tasks, and files, at most.
+FOLDER_SHARES = 16
+
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded fields, ``corrupt`` and ``reason`` (NULL
@@ -41,20 +44,29 @@ def good_versions(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, folder: str | None = None) -> DataFrame:
     """One row per ``create_time``: the version that wins by latest
     timestamp, then greatest partition, then greatest offset.
 
     An aggregate taking the max of an ordered struct.  It sorts its rows, so
     they are dealt out by event id first: then they are sorted once, in shuffle
     partitions and not in whole input splits as well.  The order columns are
-    kept so later versions can be compared."""
-    keyed = versions.repartition("create_time").groupBy("create_time").agg(
+    kept so later versions can be compared.
+
+    ``folder`` names a column to keep that follows from the event id.  Rows of
+    a folder then end up in at most ``FOLDER_SHARES`` tasks, so they can be
+    written by folder without another shuffle."""
+    dealt = ["create_time"]
+    if folder:
+        share = F.pmod(F.xxhash64("create_time"), F.lit(FOLDER_SHARES))
+        versions, dealt = versions.withColumn("share", share), [folder, "share"]
+    keyed = versions.repartition(*dealt).groupBy(*dict.fromkeys([*dealt, "create_time"])).agg(
         F.max(F.struct(*VERSION_ORDER, *[c for c in EVENT_COLUMNS if c != "create_time"])).alias("w")
     )
     return keyed.select(
         *[F.col(f"w.{c}").alias(c) for c in VERSION_ORDER],
         *[F.col("create_time") if c == "create_time" else F.col(f"w.{c}").alias(c) for c in EVENT_COLUMNS],
+        *([folder] if folder else []),
     )
 
 

@@ -61,9 +61,9 @@ class VersionStore:
         for column, kind in zip(VERSION_ORDER, ("timestamp", "int", "long")):
             if column not in events.columns:
                 events = events.withColumn(column, F.lit(None).cast(kind))
-        rows = latest_versions(events.select(*VERSION_ORDER, *EVENT_COLUMNS))
-        rows = rows.withColumn("arrival", self._arrival()).withColumn("batch", F.lit(batch))
-        overwrite_partitions(rows, self.versions_path, ["arrival", "batch"])
+        rows = events.select(*VERSION_ORDER, *EVENT_COLUMNS, self._arrival().alias("arrival"))
+        rows = latest_versions(rows, folder="arrival").withColumn("batch", F.lit(batch))
+        overwrite_partitions(rows, self.versions_path, ["arrival", "batch"], gather=False)
 
         added = self.versions().where(F.col("batch") == batch)
         dated = added.select(event_date_text("ts").alias("event_date"), "arrival", "batch").where("event_date IS NOT NULL")
