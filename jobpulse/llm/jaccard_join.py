@@ -58,7 +58,9 @@ SPARE = 1.3
 # A shingle is common if this share of a chunk of documents, and of all, has it.
 COMMON = 0.002
 CHUNK_ROWS = 2000
-PARITY_WORDS = 4
+# Bitmaps of so many times 64 bits tell sets of up to about a thousand elements apart.
+# Edited copies of one text share many lists; shorter bitmaps would let most pairs of them pass.
+PARITY_WORDS = 16
 # So many of a set's lists are known to each of its rows when lists are compared.
 FIRST_LISTS = 16
 # Size of the bitmap that tells which texts are read again, whatever the input.
@@ -298,10 +300,10 @@ def _similar(num: int, den: int):
     return run
 
 
-def _near(num: int, den: int) -> Column:
-    """Whether sizes and bitmaps of rows ``l`` and ``r`` allow similarity."""
+def _near(num: int, den: int, words: int) -> Column:
+    """Whether sizes and bitmaps of ``words`` words of rows ``l`` and ``r`` allow similarity."""
     n, m = F.col("l.n_shingles"), F.col("r.n_shingles")
-    flips = sum((F.bit_count(F.col(f"l.p{k}").bitwiseXOR(F.col(f"r.p{k}"))) for k in range(PARITY_WORDS)), F.lit(0))
+    flips = sum((F.bit_count(F.col(f"l.p{k}").bitwiseXOR(F.col(f"r.p{k}"))) for k in range(words)), F.lit(0))
     return (den * F.least(n, m) >= num * F.greatest(n, m)) & ((num + den) * flips <= (den - num) * (n + m))
 
 
@@ -339,12 +341,13 @@ def pairs_across(rest: DataFrame, num: int, den: int) -> DataFrame:
 
     Sets that share much stand in many lists together.  Their pair is left to the
     least of these as far as ``first_lists`` tell, so few pairs come twice."""
+    words = sum(f"p{k}" in rest.columns for k in range(PARITY_WORDS))
     met_before = F.array_min(F.array_intersect("l.first_lists", "r.first_lists")) < F.col("key")
     return (
         rest.where("root <> main").alias("l")
         .join(rest.alias("r"), "key")
         .where("l.root <> r.root AND (r.root = r.main OR l.set_id < r.set_id)")
-        .where(_near(num, den))
+        .where(_near(num, den, words))
         .where(~F.coalesce(met_before, F.lit(False)))
         .select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"), _both())
     )
@@ -413,7 +416,7 @@ def similar_groups(
     stars = (
         stars.join(info.alias("r"), "set_id")
         .join(info.withColumnRenamed("set_id", "hub").alias("l"), "hub")
-        .where(_near(num, den))
+        .where(_near(num, den, PARITY_WORDS))
         .select(F.col("hub").alias("a"), F.col("set_id").alias("b"), _both())
     )
     found = links(stars, "star-links")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from jobpulse.llm.jaccard_join import Plan, one_of_each_group, open_lists, pairs_across
+from jobpulse.llm.jaccard_join import PARITY_WORDS, Plan, _parity, one_of_each_group, open_lists, pairs_across
 from jobpulse.llm.mixing import mixed_documents
 from jobpulse.llm.pii import mask_personal_data
 
@@ -93,3 +93,18 @@ def test_lists_with_the_same_members_count_once(spark):
         spark.createDataFrame(info, "set_id long, n_shingles long, p0 long, p1 long, p2 long, p3 long"),
     )
     assert sorted((row["key"], row["set_id"], row["main"]) for row in rest.collect()) == [(0, 1, 1), (0, 2, 1), (0, 3, 1)]
+
+
+def test_edited_copies_that_are_not_similar_are_told_apart_in_their_lists(spark):
+    # Copies of one set, each with a tenth of its elements replaced: any two share about two thirds of all their elements.
+    rng = np.random.default_rng(6)
+    base, columns = some(rng, 400), ", ".join(f"p{k} long" for k in range(PARITY_WORDS))
+    copies = [np.concatenate([rng.permutation(base)[:360], some(rng, 40)]) for _ in range(60)]
+    info = [(s, 400, *_parity(copy).tolist()) for s, copy in enumerate(copies, 1)]
+    info += [(100, 400, *_parity(np.concatenate([copies[7][:380], some(rng, 20)])).tolist())]
+    rest = open_lists(
+        spark.createDataFrame([(1, 1, row[0], row[0]) for row in info], "key long, hub long, set_id long, root long"),
+        spark.createDataFrame(info, f"set_id long, n_shingles long, {columns}"),
+    )
+    found = {(row["a"], row["b"]) for row in pairs_across(rest, 4, 5).collect()}
+    assert (8, 100) in found and len(found) < 20
